@@ -71,3 +71,17 @@ def drop_redelivered(stacked: DataFrame) -> DataFrame:
         .select(*delivery, "_first.ingest_ts", "_first.raw")
     )
     return direct.unionByName(brokered).select(*stacked.columns)
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+
+DROP_REDELIVERED_SQL = """
+WITH s AS (""" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS feed, ingest_ts, kafka_topic, kafka_partition, kafka_offset, kafka_ts, raw FROM {t}"
+    for t in ("browser_raw", "location_raw", "device_raw", "geo_raw")) + """)
+SELECT * FROM s WHERE kafka_offset = -1
+UNION ALL
+SELECT feed, m.ingest_ts, kafka_topic, kafka_partition, kafka_offset, kafka_ts, m.raw FROM (
+  SELECT feed, kafka_topic, kafka_partition, kafka_offset, kafka_ts, min({'ingest_ts': ingest_ts, 'raw': raw}) AS m
+  FROM s WHERE kafka_offset <> -1 GROUP BY ALL)
+"""
