@@ -40,16 +40,32 @@ EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
 _INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def _wrapped(raw: Column, fields: Sequence[str]) -> Column:
+    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">>"
+    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), schema, JSON_OPTIONS)
+
+
 def json_object(raw: Column, fields: Sequence[str]) -> Column:
     """Parse ``raw`` as one JSON object; a struct of VARIANT fields, or NULL.
 
     Fields missing from the object are NULL; unknown fields are ignored.
     """
-    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">>"
-    wrapped = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), schema, JSON_OPTIONS)
+    wrapped = _wrapped(raw, fields)
     return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
+def json_object_fields(raw: Column, fields: Sequence[str]) -> Column:
+    """Generator form of :func:`json_object`: one output row per input row whose
+    columns are the VARIANT fields (all NULL when ``raw`` is not one object).
+
+    Used with ``select``; as a generator the parse is a plan boundary, so a
+    later filter on a typed field is not pushed below it and the text is
+    parsed once per row.
+    """
+    wrapped = _wrapped(raw, fields)
+    return F.inline_outer(F.when(F.size(wrapped) == 1, wrapped))
+
+
 def json_type(value: Column) -> Column:
     """Type name of a VARIANT value: STRING, BIGINT, BOOLEAN, VOID (null), ..."""
     return F.schema_of_variant(value)

@@ -150,10 +150,17 @@ SPECS = {spec.feed: spec for spec in (BROWSER, LOCATION, DEVICE, GEO)}
 LANDING_VERSION = ("src_ingest_ts", "src_partition", "src_offset", "src_raw")
 
 
-def _typed_value(field: Field, value: Column, blank_as_null: bool) -> Column:
+def _text_of(field: Field, value: Column, blank_as_null: bool) -> Column:
+    """First stage: the field's text (flags keep their JSON value)."""
     if field.kind == FLAG:
-        return J.flag_value(value)
-    text = J.text_value(value, blank_as_null and field.kind == TEXT)
+        return value
+    return J.text_value(value, blank_as_null and field.kind == TEXT)
+
+
+def _typed_of(field: Field, text: Column) -> Column:
+    """Second stage: the typed value from the field's text."""
+    if field.kind == FLAG:
+        return J.flag_value(text)
     if field.kind == TEXT:
         return text
     if field.kind == ID:
@@ -165,28 +172,56 @@ def _typed_value(field: Field, value: Column, blank_as_null: bool) -> Column:
     raise ValueError(f"unknown field kind {field.kind!r}")
 
 
+_STAGE_CACHE: dict[tuple, tuple[list[Column], ...]] = {}
+
+
+def _stages(spec: FeedSpec, blank_as_null: bool) -> tuple[list[Column], ...]:
+    """The three projections of :func:`parse_feed` for one feed.
+
+    The expressions only name columns, so they are built once per Spark
+    context and reused by every parse of the feed instead of being rebuilt
+    through the JVM gateway for each query.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), spec.feed, blank_as_null)
+    if key not in _STAGE_CACHE:
+        keys = [f.key for f in spec.fields]
+        parsed = [*LANDING_COLUMNS, J.json_object_fields(F.col("raw"), keys).alias(*[f"_json_{i}" for i in range(len(keys))])]
+        texts = [*LANDING_COLUMNS, *[
+            _text_of(f, F.col(f"_json_{i}"), blank_as_null).alias(f"_text_{i}") for i, f in enumerate(spec.fields)
+        ]]
+        typed_values = [*LANDING_COLUMNS, *[_typed_of(f, F.col(f"_text_{i}")).alias(f.name) for i, f in enumerate(spec.fields)]]
+        if spec.month_from_event:
+            event_date = F.coalesce(utc_date(F.col("event_ts")), utc_date(F.col("ingest_ts")))
+            outputs = {name: F.col(name) for name in spec.data_columns}
+            outputs["event_date"] = event_date
+            month = month_key(event_date)
+        else:
+            outputs = {name: F.col(name) for name in spec.data_columns}
+            month = month_key(utc_date(F.col("ingest_ts")))
+        tags = J.error_tags([(f.tag, F.col(f.name).isNull()) for f in spec.fields if f.tag])
+        final = [*LANDING_COLUMNS, *[c.alias(n) for n, c in outputs.items()], tags.alias("parse_errors"),
+                 month.alias("part_month")]
+        _STAGE_CACHE[key] = (parsed, texts, typed_values, final)
+    return _STAGE_CACHE[key]
+
+
 def parse_feed(landing: DataFrame, spec: FeedSpec, blank_as_null: bool = False) -> DataFrame:
     """Type and tag every landed row of one feed, before any deduplication.
 
     Output: the six landing columns, the typed data columns,
     ``parse_errors`` (tags in field order) and ``part_month``.
-    """
-    obj = J.json_object(F.col("raw"), [f.key for f in spec.fields])
-    with_obj = landing.select(*LANDING_COLUMNS, obj.alias("_obj"))
-    typed = {f.name: _typed_value(f, F.col("_obj").getField(f.key), blank_as_null) for f in spec.fields}
-    step = with_obj.select(*LANDING_COLUMNS, *[expr.alias(name) for name, expr in typed.items()])
 
-    if spec.month_from_event:
-        step = step.withColumn(
-            "event_date", F.coalesce(utc_date(F.col("event_ts")), utc_date(F.col("ingest_ts")))
-        )
-        month = month_key(F.col("event_date"))
-    else:
-        month = month_key(utc_date(F.col("ingest_ts")))
-    tags = J.error_tags([(f.tag, F.col(f.name).isNull()) for f in spec.fields if f.tag])
-    return step.select(
-        *LANDING_COLUMNS, *spec.data_columns, tags.alias("parse_errors"), month.alias("part_month")
-    )
+    The work is staged: the JSON parse is a generator (a plan boundary that
+    filters on typed fields are not pushed below, so each message is parsed
+    once), then each field's text, then typed values, then tags and the
+    partition month. A typed value tests its text in several ``CASE``
+    branches; as a column of the previous projection the text is computed
+    once per row, not once per branch.
+    """
+    parsed, texts, typed_values, final = _stages(spec, blank_as_null)
+    return landing.select(*parsed).select(*texts).select(*typed_values).select(*final)
 
 
 def typed_rows(parsed: DataFrame, spec: FeedSpec, deduplicate: bool = True) -> DataFrame:

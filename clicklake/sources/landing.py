@@ -51,9 +51,23 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which then parses every message alone. Such a scan is redistributed
+    round-robin over all cores. Large tables already split into many more
+    partitions than cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """The landing table of ``feed`` with its six columns in their usual order."""
-    return read_table(spark, root, LANDING_TABLES[feed]).select(*LANDING_COLUMNS)
+    return spread(read_table(spark, root, LANDING_TABLES[feed]).select(*LANDING_COLUMNS))
 
 
 def read_all_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
