@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import fresh_folder
-from clicklake.operators import dashboard, marts, metrics, quality, typed, versions
+from clicklake.operators import dashboard, entities, marts, metrics, quality, typed, versions
 from clicklake.plans import batch
 from clicklake.plans.layers import Layers
 from clicklake.sources.landing import FEEDS, read_all_landing, read_landing, read_table, with_feed_name
@@ -232,6 +232,15 @@ def filtered_marts(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.apply_filters(mart, FILTER_START, FILTER_END, FILTER_COUNTRIES, FILTER_DEVICES, ())
 
 
+CHART_QUERY_SQL = (
+    "WITH events_enriched AS (" + entities.EVENTS_ENRICHED_SQL + ")\n"
+    "SELECT to_timestamp(floor(epoch_us(event_ts) / 86400000000) * 86400) AS __time, device_type, "
+    "count(*) AS events, count(DISTINCT click_id) AS visits, count(DISTINCT user_domain_id) AS users "
+    "FROM events_enriched WHERE event_type = 'pageview' AND event_ts IS NOT NULL GROUP BY 1, 2 "
+    "ORDER BY __time ASC NULLS LAST, events DESC NULLS LAST, device_type ASC NULLS LAST LIMIT 10000"
+)
+
+
 def chart_query(spark: SparkSession, root: str) -> DataFrame:
     """A user-defined chart: daily events, visits and users per device type on pageviews."""
     return dashboard.metric_query(

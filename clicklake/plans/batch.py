@@ -291,3 +291,29 @@ def storage_profile(layers: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
 def landing_layer(spark: SparkSession, root: str) -> list[DataFrame]:
     """The four landing tables as Parquet scans (for the storage profile)."""
     return [spark.read.parquet(f"{root.rstrip('/')}/{LANDING_TABLES[f]}.parquet") for f in FEEDS]
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+# Rows per table written by the batch run: the ods and dds tables, and the
+# summary only when no event is an orphan.
+
+BATCH_ETL_RUN_SQL = quality.WAREHOUSE_CTES + "\nUNION ALL ".join(
+    [f"SELECT 'ods' AS layer, '{typed.SPECS[f].typed_table}' AS table_name, count(*) AS rows FROM {typed.SPECS[f].typed_table}"
+     for f in FEEDS]
+    + [f"SELECT 'ods', '{typed.SPECS[f].errors_table}', count(*) FROM {typed.SPECS[f].errors_table}" for f in FEEDS]
+    + ["SELECT 'dds', 'event', count(*) FROM event", "SELECT 'dds', 'click', count(*) FROM click",
+       "SELECT 'dm', 'dq_summary', 20 WHERE (SELECT count(*) FROM event_without_click) = 0"]
+)
+
+_MART_SQL = {
+    "daily_traffic": marts.DAILY_TRAFFIC_SQL,
+    "top_pages_daily": marts.TOP_PAGES_DAILY_SQL,
+    "dq_errors_daily": marts.DQ_ERRORS_DAILY_SQL,
+    "session_overview": marts.SESSION_OVERVIEW_SQL,
+    "utm_effectiveness": marts.UTM_EFFECTIVENESS_SQL,
+}
+
+MATERIALIZE_MARTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(*) AS rows, count(DISTINCT coalesce(CAST(event_date AS VARCHAR), 'null')) AS days "
+    f"FROM ({sql})" for name, sql in _MART_SQL.items()
+)
