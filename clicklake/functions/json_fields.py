@@ -40,6 +40,15 @@ EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
 _INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def wrapped_object(raw: Column, fields: Sequence[str]) -> Column:
+    """``raw`` parsed inside ``[...]`` as an array of structs of VARIANT fields.
+
+    Exactly one element means ``raw`` is one JSON object; any other length
+    or NULL means it is not.
+    """
+    return _wrapped(raw, fields)
+
+
 def _wrapped(raw: Column, fields: Sequence[str]) -> Column:
     schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">>"
     return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), schema, JSON_OPTIONS)
@@ -54,15 +63,14 @@ def json_object(raw: Column, fields: Sequence[str]) -> Column:
     return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
-def json_object_fields(raw: Column, fields: Sequence[str]) -> Column:
-    """Generator form of :func:`json_object`: one output row per input row whose
-    columns are the VARIANT fields (all NULL when ``raw`` is not one object).
+def object_fields(wrapped: Column) -> Column:
+    """Generator over a :func:`wrapped_object` column: one output row per input
+    row whose columns are the VARIANT fields (all NULL when the message is not
+    one object).
 
-    Used with ``select``; as a generator the parse is a plan boundary, so a
-    later filter on a typed field is not pushed below it and the text is
-    parsed once per row.
+    As a generator it is a plan boundary, so a later filter on a typed field
+    is not pushed below it into the parse.
     """
-    wrapped = _wrapped(raw, fields)
     return F.inline_outer(F.when(F.size(wrapped) == 1, wrapped))
 
 

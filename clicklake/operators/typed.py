@@ -187,7 +187,8 @@ def _stages(spec: FeedSpec, blank_as_null: bool) -> tuple[list[Column], ...]:
     key = (id(SparkContext._active_spark_context), spec.feed, blank_as_null)
     if key not in _STAGE_CACHE:
         keys = [f.key for f in spec.fields]
-        parsed = [*LANDING_COLUMNS, J.json_object_fields(F.col("raw"), keys).alias(*[f"_json_{i}" for i in range(len(keys))])]
+        wrapped = [*LANDING_COLUMNS, J.wrapped_object(F.col("raw"), keys).alias("_wrapped")]
+        parsed = [*LANDING_COLUMNS, J.object_fields(F.col("_wrapped")).alias(*[f"_json_{i}" for i in range(len(keys))])]
         texts = [*LANDING_COLUMNS, *[
             _text_of(f, F.col(f"_json_{i}"), blank_as_null).alias(f"_text_{i}") for i, f in enumerate(spec.fields)
         ]]
@@ -203,7 +204,7 @@ def _stages(spec: FeedSpec, blank_as_null: bool) -> tuple[list[Column], ...]:
         tags = J.error_tags([(f.tag, F.col(f.name).isNull()) for f in spec.fields if f.tag])
         final = [*LANDING_COLUMNS, *[c.alias(n) for n, c in outputs.items()], tags.alias("parse_errors"),
                  month.alias("part_month")]
-        _STAGE_CACHE[key] = (parsed, texts, typed_values, final)
+        _STAGE_CACHE[key] = (wrapped, parsed, texts, typed_values, final)
     return _STAGE_CACHE[key]
 
 
@@ -213,15 +214,17 @@ def parse_feed(landing: DataFrame, spec: FeedSpec, blank_as_null: bool = False)
     Output: the six landing columns, the typed data columns,
     ``parse_errors`` (tags in field order) and ``part_month``.
 
-    The work is staged: the JSON parse is a generator (a plan boundary that
-    filters on typed fields are not pushed below, so each message is parsed
-    once), then each field's text, then typed values, then tags and the
-    partition month. A typed value tests its text in several ``CASE``
+    The work is staged: the JSON parse, then a generator over its fields (a
+    plan boundary that filters on typed fields are not pushed below, so each
+    message is parsed once), then each field's text, then typed values, then
+    tags and the partition month. A typed value tests its text in several ``CASE``
     branches; as a column of the previous projection the text is computed
     once per row, not once per branch.
     """
-    parsed, texts, typed_values, final = _stages(spec, blank_as_null)
-    return landing.select(*parsed).select(*texts).select(*typed_values).select(*final)
+    out = landing
+    for stage in _stages(spec, blank_as_null):
+        out = out.select(*stage)
+    return out
 
 
 def typed_rows(parsed: DataFrame, spec: FeedSpec, deduplicate: bool = True) -> DataFrame:
