@@ -160,6 +160,11 @@ def sessionize_inactivity(spark: SparkSession, root: str) -> DataFrame:
     return marts.sessionize(_layers(spark, root).enriched)
 
 
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive page steps within visits per day, ranked by how often they were taken."""
+    return marts.page_transitions(_layers(spark, root).enriched)
+
+
 def approx_daily_uniques(spark: SparkSession, root: str) -> DataFrame:
     """Sketched distinct users and visits per day."""
     return marts.approx_daily_uniques(_layers(spark, root).enriched)
@@ -321,6 +326,17 @@ def drop_redelivered(spark: SparkSession, root: str) -> DataFrame:
     return versions.drop_redelivered(with_feed_name(read_all_landing(spark, root)))
 
 
+def landing_delay_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Broker-to-landing delay quantiles per feed and load day, to size watermarks and redelivery windows."""
+    return quality.delivery_delay(with_feed_name(read_all_landing(spark, root)))
+
+
+def late_context_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, events whose visit context landed after them, and how long it took."""
+    layers = _layers(spark, root)
+    return quality.late_context(layers.event, {f: layers.parsed(f) for f in FEEDS})
+
+
 # -- whole runs ------------------------------------------------------------------------------
 
 def batch_etl_run(spark: SparkSession, root: str) -> DataFrame:

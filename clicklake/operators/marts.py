@@ -182,6 +182,50 @@ def sessionize(enriched: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
     )
 
 
+def page_transitions(enriched: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Two-step page transitions within visits, counted per day and ranked.
+
+    A visit's pageviews (with a time and a path) are ordered by (time, event
+    id); each pageview after the first forms the step (previous path, path),
+    dated by the later pageview. Per day and step: how often it was taken and
+    in how many visits; ``rank`` orders a day's steps by count (ties by path),
+    so a funnel view can take the head of each day without a limit here.
+
+    As in :func:`sessionize`, a visit's pageviews are cut into time chunks so
+    that one very long visit (a crawler) is ordered chunk by chunk; the first
+    pageview of a chunk takes its previous path from the last pageview of the
+    visit's previous non-empty chunk (one summary row per visit and chunk).
+    """
+    views = enriched.filter(
+        (F.col("event_type") == "pageview") & F.col("click_id").isNotNull()
+        & F.col("event_ts").isNotNull() & F.col("page_url_path").isNotNull()
+    ).select(
+        "click_id", "event_id", "event_date", "page_url_path",
+        F.unix_micros("event_ts").alias("_us"),
+        floor_micros(F.col("event_ts"), chunk_seconds * 1_000_000).alias("_chunk"),
+    )
+    in_chunk = Window.partitionBy("click_id", "_chunk").orderBy("_us", "event_id")
+    marked = views.withColumn("_prev_in_chunk", F.lag("page_url_path").over(in_chunk)).withColumn(
+        "_first_in_chunk", F.row_number().over(in_chunk) == 1)
+    chunks = views.groupBy("click_id", "_chunk").agg(
+        F.max_by("page_url_path", F.struct("_us", "event_id")).alias("_last_path"))
+    by_visit = Window.partitionBy("click_id").orderBy("_chunk")
+    chunks = chunks.select("click_id", "_chunk", F.lag("_last_path").over(by_visit).alias("_prev_chunk_path"))
+    steps = (
+        marked.join(chunks, ["click_id", "_chunk"])
+        .select(
+            "event_date", "click_id",
+            F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_path")).otherwise(F.col("_prev_in_chunk")).alias("from_path"),
+            F.col("page_url_path").alias("to_path"),
+        )
+        .filter(F.col("from_path").isNotNull())
+    )
+    counted = steps.groupBy("event_date", "from_path", "to_path").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("click_id").alias("visits"))
+    day = Window.partitionBy("event_date").orderBy(F.col("transitions").desc(), "from_path", "to_path")
+    return counted.withColumn("rank", F.row_number().over(day).cast("int"))
+
+
 def approx_daily_uniques(enriched: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Events per day with sketched distinct users and visits.
 
@@ -272,3 +316,18 @@ FROM (
   )
 ) GROUP BY user_domain_id, session_index
 """
+
+PAGE_TRANSITIONS_SQL = _ENRICHED + """
+SELECT event_date, from_path, to_path, transitions, visits,
+       CAST(row_number() OVER (PARTITION BY event_date ORDER BY transitions DESC, from_path, to_path) AS INTEGER) AS rank
+FROM (
+  SELECT event_date, from_path, to_path, count(*) AS transitions, count(DISTINCT click_id) AS visits
+  FROM (
+    SELECT event_date, click_id, page_url_path AS to_path,
+           lag(page_url_path) OVER (PARTITION BY click_id ORDER BY event_ts, event_id) AS from_path
+    FROM events_enriched
+    WHERE event_type = 'pageview' AND click_id IS NOT NULL AND event_ts IS NOT NULL AND page_url_path IS NOT NULL
+  ) WHERE from_path IS NOT NULL
+  GROUP BY ALL
+)
+"""

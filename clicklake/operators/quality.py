@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicklake.config import utc_date
 from clicklake.functions import json_fields as J
-from clicklake.functions.scalars import percent_half_even
+from clicklake.functions.scalars import percent_half_even, utc_date as utc_day
 from clicklake.operators import entities as _E
 from clicklake.operators import typed as _T
 from clicklake.operators.frames import one_row, stacked as _stacked
@@ -231,6 +231,97 @@ def first_messages(stacked: DataFrame, per_partition: int = 5) -> DataFrame:
 
 
 
+# Quantiles of the delivery delay report, in output column order.
+DELAY_QUANTILES = (("p50_delay_ms", 0.5), ("p90_delay_ms", 0.9), ("p99_delay_ms", 0.99))
+
+
+def delivery_delay(stacked: DataFrame, quantiles: tuple[tuple[str, float], ...] = DELAY_QUANTILES) -> DataFrame:
+    """Per feed and load day: how long brokered messages took from broker to landing.
+
+    The delay is ``ingest_ts - kafka_ts`` floored to whole milliseconds
+    (negative when the clocks disagree). Direct inserts (offset -1) never
+    passed the broker and are left out. Quantiles are exact nearest-rank
+    values: the smallest delay whose running count reaches ``ceil(q * n)``.
+
+    Rows are first counted per distinct (feed, day, delay) with map-side
+    partial aggregation; the ordered running count then runs over those
+    counts, so one task holds a feed-day's distinct delays, never its rows.
+    The mean is taken from the exact microsecond delays.
+    """
+    delays = (
+        stacked.filter((F.col("kafka_offset") >= 0) & F.col("kafka_ts").isNotNull() & F.col("ingest_ts").isNotNull())
+        .select(
+            "feed",
+            utc_day(F.col("ingest_ts")).alias("ingest_date"),
+            (F.unix_micros("ingest_ts") - F.unix_micros("kafka_ts")).alias("_us"),
+        )
+        .withColumn("_ms", F.floor(F.col("_us") / F.lit(1000)))
+    )
+    per_value = delays.groupBy("feed", "ingest_date", "_ms").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_us").alias("_sum_us"))
+    group = Window.partitionBy("feed", "ingest_date")
+    running = (
+        per_value.withColumn("_upto", F.sum("_n").over(group.orderBy("_ms").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_total", F.sum("_n").over(group))
+    )
+    picks = [
+        F.min(F.when(F.col("_upto") >= F.greatest(F.ceil(F.col("_total") * F.lit(q)), F.lit(1)), F.col("_ms"))).alias(name)
+        for name, q in quantiles
+    ]
+    return running.groupBy("feed", "ingest_date").agg(
+        F.sum("_n").alias("messages"),
+        F.min("_ms").alias("min_delay_ms"),
+        *picks,
+        F.max("_ms").alias("max_delay_ms"),
+        (F.sum("_sum_us") / F.sum("_n") / F.lit(1000.0)).alias("mean_delay_ms"),
+    )
+
+
+
+def late_context(event: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per event day: events whose visit context landed after the event did.
+
+    An event landed with its first browser or location message; its visit's
+    context is complete once both a device and a geo message for the visit
+    have landed. ``late_context_events`` counts events whose context became
+    complete later than the event landed, with the mean and longest wait in
+    seconds; ``incomplete_context_events`` counts events whose visit is
+    unknown or still lacks device or geo messages.
+
+    Landing times are reduced per event id and per visit id before the
+    joins; the event table joins its own key first (same partitioning) and
+    the visit side on ``click_id``, where adaptive execution splits the
+    partitions of very frequent visits.
+    """
+    def first_landing(feeds: tuple[str, ...], key: str) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, [
+            parsed[f].select(key, F.lit(f).alias("_feed"), "ingest_ts") for f in feeds])
+        return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
+            *[F.min(F.when(F.col("_feed") == f, F.col("ingest_ts"))).alias(f"_{f}_landed") for f in feeds])
+
+    landed = first_landing(("browser", "location"), "event_id").select(
+        "event_id", F.least("_browser_landed", "_location_landed").alias("_event_landed"))
+    context = first_landing(("device", "geo"), "click_id").select(
+        "click_id",
+        F.when(F.col("_device_landed").isNotNull() & F.col("_geo_landed").isNotNull(),
+               F.greatest("_device_landed", "_geo_landed")).alias("_context_ready"))
+    events = (
+        event.select("event_id", "event_date", "click_id")
+        .join(landed, "event_id", "left")
+        .join(context, "click_id", "left")
+    )
+    late = F.col("_context_ready") > F.col("_event_landed")
+    wait = F.when(late, (F.unix_micros("_context_ready") - F.unix_micros("_event_landed")) / F.lit(1_000_000.0))
+    return events.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(late).alias("late_context_events"),
+        F.count_if(F.col("_context_ready").isNull()).alias("incomplete_context_events"),
+        F.avg(wait).alias("mean_wait_seconds"),
+        F.max(wait).alias("max_wait_seconds"),
+    )
+
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 # Every warehouse table as a CTE over the landing tables.
@@ -319,3 +410,48 @@ FIRST_MESSAGES_PER_TOPIC_SQL = "SELECT feed, kafka_partition, kafka_offset, m.ka
     "FROM (SELECT *, dense_rank() OVER (PARTITION BY feed, kafka_partition ORDER BY kafka_offset) AS r FROM (" \
     + "\nUNION ALL ".join(f"SELECT '{t}' AS feed, * FROM {t}" for t in ("browser_raw", "location_raw", "device_raw", "geo_raw")) \
     + ") WHERE kafka_offset >= 0) WHERE r <= 5 GROUP BY ALL)"
+
+DELIVERY_DELAY_SQL = """
+SELECT feed, ingest_date, count(*) AS messages, min(ms) AS min_delay_ms,
+""" + ",\n".join(
+    f"       min(ms) FILTER (WHERE rn >= greatest(CAST(ceil(n * {q}) AS BIGINT), 1)) AS {name}" for name, q in DELAY_QUANTILES
+) + """,
+       max(ms) AS max_delay_ms, avg(us) / 1000.0 AS mean_delay_ms
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed, ingest_date ORDER BY ms) AS rn,
+         count(*) OVER (PARTITION BY feed, ingest_date) AS n
+  FROM (
+    SELECT feed, CAST(ingest_ts AS DATE) AS ingest_date, epoch_us(ingest_ts) - epoch_us(kafka_ts) AS us,
+           CAST(floor((epoch_us(ingest_ts) - epoch_us(kafka_ts)) / 1000) AS BIGINT) AS ms
+    FROM (""" + "\nUNION ALL ".join(f"SELECT '{t}' AS feed, * FROM {t}" for t in ("browser_raw", "location_raw", "device_raw", "geo_raw")) + """)
+    WHERE kafka_offset >= 0
+  )
+) GROUP BY feed, ingest_date
+"""
+
+LATE_CONTEXT_SQL = f"""
+WITH event AS ({_E.EVENT_SQL}),
+landed AS (
+  SELECT event_id, min(ingest_ts) AS event_landed FROM (
+    SELECT event_id, ingest_ts FROM ({_T.parsed_feed_sql(SPECS["browser"])})
+    UNION ALL SELECT event_id, ingest_ts FROM ({_T.parsed_feed_sql(SPECS["location"])})
+  ) WHERE event_id IS NOT NULL GROUP BY event_id),
+context AS (
+  SELECT click_id, CASE WHEN min(ingest_ts) FILTER (WHERE feed = 'device') IS NOT NULL
+                         AND min(ingest_ts) FILTER (WHERE feed = 'geo') IS NOT NULL
+                        THEN greatest(min(ingest_ts) FILTER (WHERE feed = 'device'),
+                                      min(ingest_ts) FILTER (WHERE feed = 'geo')) END AS context_ready
+  FROM (
+    SELECT 'device' AS feed, click_id, ingest_ts FROM ({_T.parsed_feed_sql(SPECS["device"])})
+    UNION ALL SELECT 'geo' AS feed, click_id, ingest_ts FROM ({_T.parsed_feed_sql(SPECS["geo"])})
+  ) WHERE click_id IS NOT NULL GROUP BY click_id)
+SELECT event_date, count(*) AS events,
+       count(*) FILTER (WHERE context_ready > event_landed) AS late_context_events,
+       count(*) FILTER (WHERE context_ready IS NULL) AS incomplete_context_events,
+       avg((epoch_us(context_ready) - epoch_us(event_landed)) / 1000000.0) FILTER (WHERE context_ready > event_landed)
+         AS mean_wait_seconds,
+       max((epoch_us(context_ready) - epoch_us(event_landed)) / 1000000.0) FILTER (WHERE context_ready > event_landed)
+         AS max_wait_seconds
+FROM event LEFT JOIN landed USING (event_id) LEFT JOIN context USING (click_id)
+GROUP BY event_date
+"""

@@ -37,6 +37,8 @@ MARTS = [
     (M.utm_effectiveness, M.UTM_EFFECTIVENESS_SQL),
     (M.sessionize, M.SESSIONIZE_INACTIVITY_SQL),
     (lambda e: M.sessionize(e, chunk_seconds=300), M.SESSIONIZE_INACTIVITY_SQL),
+    (M.page_transitions, M.PAGE_TRANSITIONS_SQL),
+    (lambda e: M.page_transitions(e, chunk_seconds=60), M.PAGE_TRANSITIONS_SQL),
     (D.kpis, D.DASHBOARD_KPIS_SQL),
     (D.events_over_time, D.EVENTS_OVER_TIME_SQL),
     (lambda e: D.events_over_time(e, 3600), D.EVENTS_OVER_TIME_HOURLY_SQL),
@@ -70,6 +72,8 @@ QUALITY = [
     (lambda l: Q.freshness(l.landing), Q.FRESHNESS_REPORT_SQL),
     (lambda l: Q.first_messages(with_feed_name(l.landing)), Q.FIRST_MESSAGES_PER_TOPIC_SQL),
     (lambda l: drop_redelivered(with_feed_name(l.landing)), DROP_REDELIVERED_SQL),
+    (lambda l: Q.delivery_delay(with_feed_name(l.landing)), Q.DELIVERY_DELAY_SQL),
+    (lambda l: Q.late_context(l.event, {f: l.parsed(f) for f in FEEDS}), Q.LATE_CONTEXT_SQL),
 ]
 
 
@@ -139,3 +143,47 @@ def test_metric_query_runs_a_user_chart(spark):
                          dimensions=["device_type"], filters=["page_url_path = '/home'"], time_column="event_ts",
                          grain_seconds=86400, order_by=[("events", True)], limit=5).collect()
     assert [(r["device_type"], r["events"]) for r in out] == [("mobile", 1), (None, 1)]
+
+
+def test_page_steps_link_across_empty_chunks_and_skip_unknown_pages(spark):
+    # one visit over three hours with an empty hour, a pageview without a path and a click in between
+    rows = [
+        ("e1", _ts(10, 5, 0), dt.date(2026, 3, 5), "pageview", "v1", "/home", "u1", "DE", "mobile", "", "", "", []),
+        ("e2", _ts(10, 6, 0), dt.date(2026, 3, 5), "click", "v1", "/promo", "u1", "DE", "mobile", "", "", "", []),
+        ("e3", _ts(10, 7, 0), dt.date(2026, 3, 5), "pageview", "v1", None, "u1", "DE", "mobile", "", "", "", []),
+        ("e4", _ts(12, 1, 0), dt.date(2026, 3, 5), "pageview", "v1", "/cart", "u1", "DE", "mobile", "", "", "", []),
+        ("e5", _ts(12, 1, 0), dt.date(2026, 3, 5), "pageview", "v1", "/home", "u1", "DE", "mobile", "", "", "", []),
+        ("e6", _ts(23, 59, 0), dt.date(2026, 3, 5), "pageview", "v1", "/cart", "u1", "DE", "mobile", "", "", "", []),
+        ("e7", _ts(0, 1, 0, day=6), dt.date(2026, 3, 6), "pageview", "v1", "/confirmation", "u1", "DE", "mobile", "", "", "", []),
+        ("e8", _ts(0, 2, 0, day=6), dt.date(2026, 3, 6), "pageview", None, "/home", "u1", "DE", "mobile", "", "", "", []),
+        ("e9", _ts(9, 0, 0), dt.date(2026, 3, 5), "pageview", "v2", "/home", "u2", "JP", "desktop", "", "", "", []),
+        ("e10", _ts(9, 1, 0), dt.date(2026, 3, 5), "pageview", "v2", "/cart", "u2", "JP", "desktop", "", "", "", []),
+    ]
+    got = {(r["event_date"], r["from_path"], r["to_path"]): (r["transitions"], r["visits"], r["rank"])
+           for r in M.page_transitions(_enriched(spark, rows)).collect()}
+    day5, day6 = dt.date(2026, 3, 5), dt.date(2026, 3, 6)
+    assert got == {
+        (day5, "/home", "/cart"): (3, 2, 1),
+        (day5, "/cart", "/home"): (1, 1, 2),
+        (day6, "/cart", "/confirmation"): (1, 1, 1),
+    }
+
+
+def _landing_row(ingest, offset, kafka, raw="{}"):
+    return (ingest, "t", 0, offset, kafka, raw)
+
+
+def test_delivery_delay_quantiles_are_nearest_rank(spark):
+    base = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=UTC)
+    delays_ms = [5, 1, 3, 2, 4, 4, 1000, -20, 7, 9]   # -20: broker clock ahead of the loader
+    rows = [_landing_row(base + dt.timedelta(milliseconds=d, microseconds=700), i, base) for i, d in enumerate(delays_ms)]
+    rows.append(_landing_row(base + dt.timedelta(hours=5), -1, base))   # direct insert, not brokered
+    frame = spark.createDataFrame(rows, LANDING_SCHEMA)
+    out = Q.delivery_delay(with_feed_name({f: frame.limit(0) if f != "geo" else frame for f in FEEDS})).collect()
+    assert len(out) == 1
+    r = out[0]
+    ordered = sorted(delays_ms)
+    assert r["feed"] == "geo_raw" and r["messages"] == 10
+    assert (r["min_delay_ms"], r["max_delay_ms"]) == (-20, 1000)
+    assert r["p50_delay_ms"] == ordered[4] and r["p90_delay_ms"] == ordered[8] and r["p99_delay_ms"] == ordered[9]
+    assert r["mean_delay_ms"] == pytest.approx(sum(delays_ms) / 10 + 0.7)
