@@ -1,4 +1,5 @@
-"""Helpers that combine small DataFrames without joins."""
+"""Helpers that combine small DataFrames without joins, and a
+materialization point for plans that read one input twice."""
 
 from __future__ import annotations
 
@@ -7,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklake.config import scratch_root
+
 
 def one_row(*parts: DataFrame) -> DataFrame:
     """Put single-row aggregates with distinct columns side by side in one row.
@@ -22,3 +25,17 @@ def one_row(*parts: DataFrame) -> DataFrame:
 def stacked(parts: list[DataFrame]) -> DataFrame:
     """Union DataFrames with the same columns by name."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written as a reliable checkpoint.
+
+    For operators that read one input in two branches (rows, and a per-key
+    summary joined back): without it each branch would recompute the whole
+    upstream plan (for the enriched view: four parses, deduplications and
+    joins). The checkpoint lives under the session's checkpoint directory
+    (a shared folder on a cluster), so it survives lost executors and cuts
+    the lineage. Only the few columns the operator needs are written.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklake.functions.scalars import floor_micros, minutes_crossed
+from clicklake.operators.frames import checkpointed
 
 TRAFFIC_DIMENSIONS = ("event_date", "geo_country", "device_type", "browser_name", "utm_source", "utm_medium")
 CAMPAIGN_DIMENSIONS = ("event_date", "utm_source", "utm_medium", "utm_campaign")
@@ -143,6 +144,7 @@ def sessionize(enriched: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
                 F.unix_micros("event_ts").alias("_us"),
                 floor_micros(F.col("event_ts"), chunk_seconds * 1_000_000).alias("_chunk"))
     )
+    events = checkpointed(events)
     in_chunk = Window.partitionBy("user_domain_id", "_chunk").orderBy("_us", "event_id")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_us = F.lag("_us").over(in_chunk)
@@ -204,6 +206,7 @@ def page_transitions(enriched: DataFrame, chunk_seconds: int = 3600) -> DataFram
         F.unix_micros("event_ts").alias("_us"),
         floor_micros(F.col("event_ts"), chunk_seconds * 1_000_000).alias("_chunk"),
     )
+    views = checkpointed(views)
     in_chunk = Window.partitionBy("click_id", "_chunk").orderBy("_us", "event_id")
     marked = views.withColumn("_prev_in_chunk", F.lag("page_url_path").over(in_chunk)).withColumn(
         "_first_in_chunk", F.row_number().over(in_chunk) == 1)
