@@ -272,7 +272,7 @@ def _tables(layers: Layers) -> list[quality.TableRef]:
 
 def dq_summary(spark: SparkSession, root: str) -> DataFrame:
     """The 20-row quality summary, written as the summary table."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, materialize=True)
     summary = quality.dq_summary(_tables(layers), layers.orphans, layers.as_of)
     store = _store(spark, "dq-summary")
     return store.write(summary, batch.SUMMARY_TABLE)
@@ -280,29 +280,29 @@ def dq_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ods_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, error rows and error percentage of the typed and error tables."""
-    return quality.ods_quality(_tables(_layers(spark, root)))
+    return quality.ods_quality(_tables(_layers(spark, root, materialize=True)))
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and error rows per table and per layer."""
-    return quality.layer_counts(_tables(_layers(spark, root)))
+    return quality.layer_counts(_tables(_layers(spark, root, materialize=True)))
 
 
 def error_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Rows per quality tag in the typed, event and visit tables."""
-    return quality.error_histogram(_tables(_layers(spark, root)))
+    return quality.error_histogram(_tables(_layers(spark, root, materialize=True)))
 
 
 def run_gates(spark: SparkSession, root: str) -> DataFrame:
     """The three batch gates with their values."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, materialize=True)
     summary = quality.dq_summary(_tables(layers), layers.orphans, layers.as_of)
     return quality.run_gates(layers.landing, layers.orphans, summary)
 
 
 def rows_by_layer(spark: SparkSession, root: str) -> DataFrame:
     """Event-grain row lineage through the layers."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, materialize=True)
     return dashboard.rows_by_layer(quality.dq_summary(_tables(layers), layers.orphans, layers.as_of))
 
 
@@ -333,7 +333,7 @@ def landing_delay_by_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def late_context_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event day, events whose visit context landed after them, and how long it took."""
-    layers = _layers(spark, root)
+    layers = _layers(spark, root, materialize=True)
     return quality.late_context(layers.event, {f: layers.parsed(f) for f in FEEDS})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clicklake.functions.scalars import bucket_start, nulls_last, ratio_or_null, ratio_or_zero
 from clicklake.operators import marts as _M
 from clicklake.operators.entities import EVENTS_ENRICHED_SQL
-from clicklake.operators.frames import one_row
+from clicklake.operators.frames import checkpointed, one_row
 from clicklake.operators.quality import DQ_SUMMARY_SQL
 
 
@@ -157,7 +157,8 @@ def rows_by_layer(summary: DataFrame) -> DataFrame:
 
 def visit_profile(enriched: DataFrame) -> DataFrame:
     """Visits, bounces, visit conversion to ``/confirmation`` and dimension counts."""
-    with_visit = enriched.filter(F.col("click_id").isNotNull())
+    with_visit = checkpointed(enriched.filter(F.col("click_id").isNotNull()).select(
+        "click_id", "page_url_path", "geo_country", "device_type", "utm_source", "utm_medium"))
     per_visit = with_visit.groupBy("click_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max((F.col("page_url_path") == "/confirmation").cast("int")).alias("_converted"),

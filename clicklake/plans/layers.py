@@ -3,7 +3,11 @@
 :class:`Layers` wires the operators together: landing tables to parsed rows,
 typed and error tables, the event and visit tables and the enriched view.
 Nothing is computed until a DataFrame is used; every property is built once
-per object, so reports that share a layer share its plan.
+per object, so reports that share a layer share its plan. Reports that read
+many tables at once (quality counts over every layer) ask for materialized
+layers: each parsed feed and the event and visit tables are then checkpointed
+once, so the JSON parse and the snapshots are not redone for every table
+derived from them.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import to_utc
 from clicklake.operators import entities, typed
+from clicklake.operators.frames import checkpointed
 from clicklake.sources.landing import FEEDS, read_all_landing
 
 
@@ -22,22 +27,26 @@ class Layers:
     """Landing, typed, error, event, visit and enriched tables of one run."""
 
     def __init__(self, landing: dict[str, DataFrame], as_of: datetime | None = None,
-                 blank_as_null: bool = False):
+                 blank_as_null: bool = False, materialize: bool = False):
         self.landing = landing
         self.as_of = to_utc(as_of)
         self.blank_as_null = blank_as_null
+        self.materialize = materialize
         self._parsed: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, as_of: datetime | None = None,
-                    blank_as_null: bool = False) -> Layers:
+                    blank_as_null: bool = False, materialize: bool = False) -> Layers:
         """Layers over the landing tables stored in ``root``."""
-        return cls(read_all_landing(spark, root), as_of, blank_as_null)
+        return cls(read_all_landing(spark, root), as_of, blank_as_null, materialize)
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        return checkpointed(df) if self.materialize else df
 
     def parsed(self, feed: str) -> DataFrame:
         """Every landed row of ``feed``, typed and tagged."""
         if feed not in self._parsed:
-            self._parsed[feed] = typed.parse_feed(self.landing[feed], typed.SPECS[feed], self.blank_as_null)
+            self._parsed[feed] = self._kept(typed.parse_feed(self.landing[feed], typed.SPECS[feed], self.blank_as_null))
         return self._parsed[feed]
 
     def typed(self, feed: str) -> DataFrame:
@@ -50,11 +59,11 @@ class Layers:
 
     @cached_property
     def event(self) -> DataFrame:
-        return entities.build_events(self.typed("browser"), self.typed("location"), self.as_of)
+        return self._kept(entities.build_events(self.typed("browser"), self.typed("location"), self.as_of))
 
     @cached_property
     def click(self) -> DataFrame:
-        return entities.build_clicks(self.typed("device"), self.typed("geo"), self.as_of)
+        return self._kept(entities.build_clicks(self.typed("device"), self.typed("geo"), self.as_of))
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -187,3 +187,9 @@ def test_delivery_delay_quantiles_are_nearest_rank(spark):
     assert (r["min_delay_ms"], r["max_delay_ms"]) == (-20, 1000)
     assert r["p50_delay_ms"] == ordered[4] and r["p90_delay_ms"] == ordered[8] and r["p99_delay_ms"] == ordered[9]
     assert r["mean_delay_ms"] == pytest.approx(sum(delays_ms) / 10 + 0.7)
+
+
+def test_materialized_layers_give_the_same_quality_counts(spark, small_dir, small_duck):
+    kept = Layers.from_folder(spark, small_dir, materialize=True)
+    assert_same(Q.layer_counts(_tables(kept)), small_duck, Q.LAYER_COUNTS_SQL)
+    assert_same(Q.late_context(kept.event, {f: kept.parsed(f) for f in FEEDS}), small_duck, Q.LATE_CONTEXT_SQL)
