@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from clicklake.llm.text_arrays import Block, SpanTable, blocks
+from clicklake.llm.text_arrays import Block, SpanTable, blocks, values
 
 _MARK = "▁"
 _NARROW = 1024
@@ -47,9 +49,12 @@ class PieceBpe:
             parts, steps = self._merges(piece)
             if len(parts) == 1:  # other pieces never come out of an encoding
                 self.steps[piece] = steps
-                self.matches.add_word(piece, piece)
+                self.matches.add_word(piece, (piece, len(piece)))
         self.matches.make_automaton()
-        self.compatible: dict[tuple[str, str], bool] = {}
+        self.alone = {piece: self.ids[piece].to_bytes(4, "little") for piece in self.steps}
+        self.signs = {piece for piece in self.steps if len(piece) == 1}
+        self.partners: dict[str, dict[str, bool]] = {piece: {} for piece in ("", *self.steps)}
+        self.tested = 0
         self.joined = self._joined_signs()
         self.spans = SpanTable(self.encode_spans)
 
@@ -117,44 +122,53 @@ class PieceBpe:
 
     def encode_spans(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.compatible) > _PAIRS_KEPT:
-            self.compatible.clear()
-        return [np.array(self._encode(t), "<u4").tobytes() for t in texts]
-
-    def _encode(self, text: str) -> list[int]:
-        if text in self.steps:
-            return [self.ids[text]]
-        known = self.compatible
-        last: list[str | None] = [None] * (len(text) + 1)
-        for end, piece in self.matches.iter(text):
-            if last[end + 1] is not None:  # a position has one last token
+        if self.tested > _PAIRS_KEPT:
+            self.partners = {piece: {} for piece in self.partners}
+            self.tested = 0
+        whole, known = self.alone, self.signs.issuperset
+        return [whole.get(t) or (self._encode(t) if known(t) else self._encode_mixed(t)) for t in texts]
+
+    def _encode_mixed(self, text: str) -> bytes:
+        """A text with characters outside the vocabulary: these fall back to bytes and part the rest."""
+        parts = []
+        for known, run in groupby(text, self.signs.__contains__):
+            part = "".join(run)
+            parts.append(self._encode(part) if known else np.array([self.fallback[b] for b in part.encode()], "<u4").tobytes())
+        return b"".join(parts)
+
+    def _encode(self, text: str) -> bytes:
+        """Fill the table of last tokens from left to right, then read the ids off from the end.
+
+        ``right[i]`` holds what is known of the pairs that the last token of the
+        first i characters starts: right partner to whether they are compatible.
+        """
+        last: list[str | None] = [None] * len(text)
+        right: list[dict[str, bool] | None] = [None] * (len(text) + 1)
+        right[0] = self.partners[""]
+        for end, (piece, size) in self.matches.iter(text):
+            if last[end] is not None:  # a position has one last token
                 continue
-            start = end + 1 - len(piece)
-            before = last[start]
-            if before is None:  # the text's start, or a character outside the vocabulary
-                if start == 0 or text[start - 1] not in self.steps:
-                    last[end + 1] = piece
+            pairs = right[end + 1 - size]
+            if pairs is None:
                 continue
-            fits = known.get((before, piece))
+            fits = pairs.get(piece)
             if fits is None:
-                fits = known[before, piece] = self._compatible(before, piece)
+                fits = pairs[piece] = end + 1 == size or self._compatible(last[end - size], piece)
+                self.tested += 1
             if fits:
-                last[end + 1] = piece
-        ids: list[int] = []
+                last[end] = piece
+                right[end + 1] = self.partners[piece]
+        ids = []
         at = len(text)
         while at:
-            piece = last[at]
-            if piece is None:
-                ids.extend(self.fallback[b] for b in reversed(text[at - 1].encode()))
-                at -= 1
-            else:
-                ids.append(self.ids[piece])
-                at -= len(piece)
-        return ids[::-1]
+            piece = last[at - 1]
+            ids.append(self.alone[piece])
+            at -= len(piece)
+        return b"".join(reversed(ids))
 
-    def token_ids(self, texts: list[str | None]) -> list[bytes]:
+    def token_ids(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids of each text (none for a null) as little-endian unsigned 32-bit integers."""
-        marked = [self.prefix + t if t else "" for t in texts]
+        marked = (self.prefix + t if t else "" for t in values(texts))
         return [ids for block in blocks(marked) for ids in self._block_ids(block)]
 
     def _block_ids(self, block: Block) -> list[bytes]:

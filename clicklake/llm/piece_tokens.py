@@ -17,7 +17,7 @@ def encode(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        found = piece_bpe.load(model).token_ids(texts.to_pylist())
+        found = piece_bpe.load(model).token_ids(texts)
         bounds = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(ids) // 4 for ids in found], out=bounds[1:])
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(found), "<i4")))
