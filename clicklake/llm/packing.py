@@ -11,19 +11,22 @@ and memory holds one pool.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clicklake.llm import word_bpe
 from clicklake.llm.text_arrays import blocks
 
-_ROWS_PER_BATCH = 4_000
+_ROWS_PER_BATCH = 2_000
 _SEQUENCES_PER_TASK = 1 << 33
 
 
@@ -143,73 +146,51 @@ class Packer:
         self.sequence += 1
 
 
-def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Pack examples (key, ids, loss_from) into sequences.
+def pack(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Example]], key: str, limits: Limits = Limits()) -> DataFrame:
+    """Pack the examples that ``read`` makes of each batch of ``rows``.
 
-    ``ids`` is binary, little-endian unsigned 32-bit token ids; tokens from
-    ``loss_from`` on bear loss. Gives one row per piece: key, start, length,
-    ids (the piece's own), total (tokens of the example), sequence_id, offset.
-    Examples without tokens (null or empty ids) give no row; a null key or
-    repeated keys are packed like any others; a null loss_from counts as 0.
+    Gives one row per piece: ``key`` (the example's, of that column's type),
+    start, length, ids (the piece's own, little-endian unsigned 32-bit), total
+    (tokens of the example), sequence_id and offset. Examples without tokens
+    give no row; null or repeated keys are packed like any others.
     """
-    key = examples.schema["key"]
-    schema = pa.schema(
-        [("key", _arrow_type(key.dataType.simpleString())), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
-         ("total", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
-    )
+    kind = rows.schema[key].dataType
+    schema = to_arrow_schema(StructType().add("key", kind)).append(pa.field("start", pa.int64()))
+    for name, of in (("length", pa.int64()), ("ids", pa.binary()), ("total", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())):
+        schema = schema.append(pa.field(name, of))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         packer = Packer(limits)
+        examples = (example for batch in batches for example in read(batch))
+        pieces = chain(chain.from_iterable(map(packer.add, examples)), packer.finish())
+        while part := [
+            (p.example.key, p.start, p.length, p.example.ids[4 * p.start : 4 * (p.start + p.length)], p.example.total, first + p.sequence, p.offset)
+            for p in islice(pieces, _ROWS_PER_BATCH)
+        ]:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
 
-        def pieces() -> Iterator[Piece]:
-            for batch in batches:
-                for one, ids, loss_from in zip(*(batch.column(c).to_pylist() for c in ("key", "ids", "loss_from"))):
-                    yield from packer.add(Example(one, ids or b"", loss_from or 0))
-            yield from packer.finish()
-
-        rows: list[tuple] = []
-        for p in pieces():
-            own = p.example.ids[4 * p.start : 4 * (p.start + p.length)]
-            rows.append((p.example.key, p.start, p.length, own, p.example.total, first + p.sequence, p.offset))
-            if len(rows) == _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    spark_schema = f"key {key.dataType.simpleString()}, start long, length long, ids binary, total long, sequence_id long, offset long"
-    return examples.select("key", "ids", "loss_from").mapInArrow(run, spark_schema)
-
-
-def _arrow_type(name: str) -> pa.DataType:
-    return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[name]
-
-
-def token_ids(text: Column, spec: str, end_id: int | None = None) -> Column:
-    """Token ids of each text as binary (little-endian unsigned 32-bit), followed by ``end_id`` if given."""
-    tail = b"" if end_id is None else end_id.to_bytes(4, "little")
-
-    @F.arrow_udf("binary")
-    def to_ids(texts: pa.Array) -> pa.Array:
-        encoder = word_bpe.load(spec)
-        return pa.array([ids + tail for block in blocks(texts.to_pylist()) for ids in encoder.token_ids(block)], pa.binary())
-
-    return to_ids(text)
+    out = StructType().add("key", kind).add("start", "long").add("length", "long").add("ids", "binary")
+    return rows.mapInArrow(run, out.add("total", "long").add("sequence_id", "long").add("offset", "long")).withColumnRenamed("key", key)
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 2, limits: Limits = Limits()) -> DataFrame:
     """Tokenize and pack documents (doc_id, text); every token bears loss.
 
-    Columns: doc_id, start, length, ids_crc32 (of the piece's ids), doc_tokens,
-    sequence_id, offset. A null text counts as empty and still has its end id.
+    Each document is followed by ``end_id``. Columns: doc_id, start, length,
+    ids_crc32 (of the piece's ids), doc_tokens, sequence_id, offset. A null text
+    counts as empty and still has its end id.
     """
-    examples = docs.select(
-        F.col("doc_id").alias("key"), token_ids(F.col("text"), spec, end_id).alias("ids"), F.lit(0).alias("loss_from")
-    )
-    return pack(examples, limits).select(
-        F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
-        F.col("total").alias("doc_tokens"), "sequence_id", "offset",
+    end = end_id.to_bytes(4, "little")
+
+    def read(batch: pa.RecordBatch) -> Iterator[Example]:
+        encoder = word_bpe.load(spec)
+        ids = (own + end for block in blocks(batch.column("text")) for own in encoder.token_ids(block))
+        return map(Example, batch.column("doc_id").to_pylist(), ids)
+
+    packed = pack(docs.select("doc_id", "text"), read, "doc_id", limits)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("total").alias("doc_tokens"), "sequence_id", "offset"
     )
 
 

@@ -7,15 +7,17 @@ of words, and its size is bounded except where one text alone is longer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 
-BLOCK_CHARS = 1 << 20
-_STRIDE = 1 << 20
+BLOCK_CHARS = 1 << 18
+_STRIDE = 1 << 18
+_ROWS_AT_ONCE = 64
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -30,20 +32,34 @@ class Block:
     bounds: np.ndarray
 
 
-def blocks(texts: Sequence[str | None], limit: int = BLOCK_CHARS) -> Iterator[Block]:
+def values(column: pa.Array | Iterable) -> Iterator:
+    """The column's Python values; an Arrow array is converted a few rows at a time."""
+    if not isinstance(column, pa.Array):
+        yield from column
+        return
+    for at in range(0, len(column), _ROWS_AT_ONCE):
+        yield from column.slice(at, _ROWS_AT_ONCE).to_pylist()
+
+
+def blocks(texts: pa.Array | Iterable[str | None], limit: int = BLOCK_CHARS) -> Iterator[Block]:
     """Cut a batch's texts into blocks of about ``limit`` characters; a null counts as empty."""
     held: list[str] = []
-    size = 0
-    row = 0
-    for at, text in enumerate(texts):
+    size = row = 0
+    for text in values(texts):
         held.append(text or "")
         size += len(held[-1])
-        if size >= limit or at == len(texts) - 1:
-            bounds = np.zeros(len(held) + 1, np.int64)
-            np.cumsum([len(t) for t in held], out=bounds[1:])
-            points = np.frombuffer("".join(held).encode("utf-32-le", "surrogatepass"), np.uint32)
-            yield Block(row, held, points, bounds)
-            held, size, row = [], 0, at + 1
+        if size >= limit:
+            yield _block(row, held)
+            row += len(held)
+            held, size = [], 0
+    if held:
+        yield _block(row, held)
+
+
+def _block(row: int, texts: list[str]) -> Block:
+    bounds = np.zeros(len(texts) + 1, np.int64)
+    np.cumsum([len(t) for t in texts], out=bounds[1:])
+    return Block(row, texts, np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32), bounds)
 
 
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +114,7 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
         base = int(start[at])
         upto = max(at + 1, int(np.searchsorted(end, base + _STRIDE, "right")))
         part = values[base : int(end[upto - 1])].astype(np.uint64) + np.uint64(1)
-        power, inverse = _powers(max(20, len(part).bit_length()))
+        power, inverse = _powers(max(18, len(part).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * power[: len(part)], out=sums[1:])
         left, right = start[at:upto] - base, end[at:upto] - base
@@ -135,7 +151,7 @@ class SpanTable:
     costs time, never results.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
         self.compute = compute
         self.limit = limit
         self.known: dict[int, object] = {}

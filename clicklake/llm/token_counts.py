@@ -29,7 +29,7 @@ def token_count(text: Column, spec: str) -> Column:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         encoder = word_bpe.load(spec)
-        return pa.array([n for block in blocks(texts.to_pylist()) for n in encoder.token_counts(block).tolist()], pa.int64())
+        return pa.array([n for block in blocks(texts) for n in encoder.token_counts(block).tolist()], pa.int64())
 
     return count(text)
 

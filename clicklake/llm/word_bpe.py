@@ -80,7 +80,7 @@ class WordBpe:
         self.merged = np.array([vocab[a + b] for a, b in merges])
         self.to_byte = {c: b for b, c in enumerate(letters)}
         self.whole = self._whole_tokens(vocab, suffix)
-        self.ids = SpanTable(self.encode_words)
+        self.ids = SpanTable(self.merge_words)
         self.counts = SpanTable(self.count_words)
 
     def _whole_tokens(self, vocab: dict[str, int], suffix: str) -> dict[str, int]:
@@ -94,7 +94,7 @@ class WordBpe:
                 except UnicodeDecodeError:  # part of a character: never a pre-token
                     continue
         found = self.merge_words(list(strings))
-        return {word: token for (word, token), ids in zip(strings.items(), found) if ids.tolist() == [token]}
+        return {word: token for (word, token), ids in zip(strings.items(), found) if ids == token.to_bytes(4, "little")}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair; ``_NO_MERGE`` where there is none or a side is missing (-1)."""
@@ -103,8 +103,11 @@ class WordBpe:
         good = (self.pairs[at] == keys) & (left >= 0) & (right >= 0)
         return np.where(good, self.ranks[at], _NO_MERGE)
 
-    def merge_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each pre-token by repeated merging of its best-ranked pair, leftmost first."""
+    def merge_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each pre-token by repeated merging of its best-ranked pair, leftmost first.
+
+        Ids are little-endian unsigned 32-bit integers.
+        """
         raw = [w.encode() for w in words]
         out: list = [None] * len(raw)
         length = np.array([len(r) for r in raw], np.int64)
@@ -115,7 +118,7 @@ class WordBpe:
                     self._merge(raw, part, length[part], high, out)
         alphabet = byte_alphabet()
         for i in np.flatnonzero(length > _LONGEST_MERGED).tolist():
-            out[i] = np.array([t.id for t in self.library.model.tokenize("".join(alphabet[b] for b in raw[i]))])
+            out[i] = np.array([t.id for t in self.library.model.tokenize("".join(alphabet[b] for b in raw[i]))], "<u4").tobytes()
         return out
 
     def _merge(self, raw: list[bytes], part: np.ndarray, length: np.ndarray, width: int, out: list) -> None:
@@ -133,8 +136,11 @@ class WordBpe:
             value = rank[here, best]
             go = value != _NO_MERGE
             if not go.all():
-                for i, ids in zip(part[live[~go]].tolist(), tokens[~go]):
-                    out[i] = ids[ids >= 0]
+                done = tokens[~go]
+                flat = done[done >= 0].astype("<u4").tobytes()
+                ends = np.cumsum((done >= 0).sum(axis=1) * 4).tolist()
+                for i, start, end in zip(part[live[~go]].tolist(), [0, *ends], ends):
+                    out[i] = flat[start:end]
                 live, tokens, rank, best, value = live[go], tokens[go], rank[go], best[go], value[go]
                 here = np.arange(len(live))
                 if not len(live):
@@ -148,14 +154,10 @@ class WordBpe:
             before = self._rank(np.where(best > 0, tokens[here, left], -1), tokens[here, best])
             rank[here, left] = np.where(best > 0, before, rank[here, left])
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each pre-token as little-endian unsigned 32-bit integers."""
-        return [ids.astype("<u4").tobytes() for ids in self.merge_words(words)]
-
     def count_words(self, words: list[str]) -> list[int]:
         """Tokens of each pre-token: one for whole tokens, by merging for the rest."""
         rest = [w for w in words if w not in self.whole]
-        merged = dict(zip(rest, map(len, self.merge_words(rest))))
+        merged = {w: len(ids) // 4 for w, ids in zip(rest, self.merge_words(rest))}
         return [merged.get(w, 1) for w in words]
 
     def pre_tokens(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
