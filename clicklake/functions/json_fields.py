@@ -1,10 +1,10 @@
 """Typing of JSON feed messages with native column expressions.
 
 A message is accepted only when it is exactly one JSON object, apart from
-surrounding white space. The raw text is wrapped in ``[`` and ``]`` and parsed
-once by ``from_json`` as an array of structs whose fields are VARIANT: an
+surrounding white space. The raw text is put into an array before a known last
+element and parsed once by ``from_json`` as structs whose fields are VARIANT. An
 object followed by anything else, an array, a scalar or broken text then fails
-to parse or yields an array of the wrong length. Variant fields keep the JSON
+to parse, or the array does not consist of one element and the known last one. Variant fields keep the JSON
 type of each value, so a string can be told from a number without a second
 parse.
 
@@ -40,18 +40,27 @@ EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
 _INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# Name of the field that only the added last element has.
+_END = "\u0001end"
+
+
 def wrapped_object(raw: Column, fields: Sequence[str]) -> Column:
-    """``raw`` parsed inside ``[...]`` as an array of structs of VARIANT fields.
+    """``raw`` parsed in front of a known last element, as an array of structs of VARIANT fields.
 
-    Exactly one element means ``raw`` is one JSON object; any other length
-    or NULL means it is not.
+    :func:`is_one_object` tells whether ``raw`` is one JSON object.
     """
-    return _wrapped(raw, fields)
+    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in (*fields, _END)) + ">>"
+    return F.from_json(F.concat(F.lit("["), raw, F.lit(',{"\\u0001end":1}]')), schema, JSON_OPTIONS)
 
 
-def _wrapped(raw: Column, fields: Sequence[str]) -> Column:
-    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">>"
-    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), schema, JSON_OPTIONS)
+def is_one_object(wrapped: Column) -> Column:
+    """Whether a :func:`wrapped_object` column holds one object and the added last element.
+
+    A bracket inside the message that closes the array early leaves the last
+    element out, as the parser ignores what follows the array.
+    """
+    first, last = F.get(wrapped, 0), F.get(wrapped, 1)
+    return (F.size(wrapped) == 2) & first.isNotNull() & first[_END].isNull() & last[_END].isNotNull()
 
 
 def json_object(raw: Column, fields: Sequence[str]) -> Column:
@@ -59,19 +68,19 @@ def json_object(raw: Column, fields: Sequence[str]) -> Column:
 
     Fields missing from the object are NULL; unknown fields are ignored.
     """
-    wrapped = _wrapped(raw, fields)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    wrapped = wrapped_object(raw, fields)
+    return F.when(is_one_object(wrapped), F.get(wrapped, 0))
 
 
 def object_fields(wrapped: Column) -> Column:
     """Generator over a :func:`wrapped_object` column: one output row per input
     row whose columns are the VARIANT fields (all NULL when the message is not
-    one object).
+    one object) and, last, the field of the added element, which is always NULL.
 
     As a generator it is a plan boundary, so a later filter on a typed field
     is not pushed below it into the parse.
     """
-    return F.inline_outer(F.when(F.size(wrapped) == 1, wrapped))
+    return F.inline_outer(F.when(is_one_object(wrapped), F.slice(wrapped, 1, 1)))
 
 
 def json_type(value: Column) -> Column:

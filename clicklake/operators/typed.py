@@ -188,7 +188,7 @@ def _stages(spec: FeedSpec, blank_as_null: bool) -> tuple[list[Column], ...]:
     if key not in _STAGE_CACHE:
         keys = [f.key for f in spec.fields]
         wrapped = [*LANDING_COLUMNS, J.wrapped_object(F.col("raw"), keys).alias("_wrapped")]
-        parsed = [*LANDING_COLUMNS, J.object_fields(F.col("_wrapped")).alias(*[f"_json_{i}" for i in range(len(keys))])]
+        parsed = [*LANDING_COLUMNS, J.object_fields(F.col("_wrapped")).alias(*[f"_json_{i}" for i in range(len(keys))], "_json_end")]
         texts = [*LANDING_COLUMNS, *[
             _text_of(f, F.col(f"_json_{i}"), blank_as_null).alias(f"_text_{i}") for i, f in enumerate(spec.fields)
         ]]

@@ -57,20 +57,26 @@ def drop_redelivered(stacked: DataFrame) -> DataFrame:
     """Remove repeated deliveries of one broker message.
 
     ``stacked`` holds landing rows with a ``feed`` column. Direct inserts
-    (offset -1) are all kept. Other rows keep one row per (feed, topic,
+    (offset -1, or none) are all kept. Other rows keep one row per (feed, topic,
     partition, offset, broker time): the earliest load, ties broken by the
     smallest raw text. A message resent under a new offset is a different
     message and stays.
     """
-    delivery = ["feed", "kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts"]
-    direct = stacked.filter(F.col("kafka_offset") == -1)
-    brokered = (
-        stacked.filter(F.col("kafka_offset") != -1)
-        .groupBy(*delivery)
-        .agg(F.min(F.struct("ingest_ts", "raw")).alias("_first"))
-        .select(*delivery, "_first.ingest_ts", "_first.raw")
-    )
-    return direct.unionByName(brokered).select(*stacked.columns)
+    return stacked.filter(is_direct()).unionByName(first_deliveries(stacked.filter(~is_direct()))).select(*stacked.columns)
+
+
+DELIVERY = ("feed", "kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts")
+
+
+def is_direct() -> Column:
+    """Whether a landing row was inserted directly, without a broker."""
+    return F.coalesce(F.col("kafka_offset"), F.lit(-1)) == -1
+
+
+def first_deliveries(brokered: DataFrame) -> DataFrame:
+    """The earliest load of each broker message, ties broken by the smallest raw text."""
+    first = brokered.groupBy(*DELIVERY).agg(F.min(F.struct("ingest_ts", "raw")).alias("_first"))
+    return first.select(*DELIVERY, "_first.ingest_ts", "_first.raw").select(*brokered.columns)
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------

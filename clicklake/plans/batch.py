@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from clicklake.sources.tables import TableStore
 
 EVENT_TABLE, CLICK_TABLE, SUMMARY_TABLE = "event", "click", "dq_summary"
 WATERMARK_TABLE = "_landing_watermarks"
+MART_SOURCE_TABLE = "_mart_source"
 
 
 class GateFailed(RuntimeError):
@@ -173,21 +174,30 @@ def _watermarks(store: TableStore) -> dict[str, object]:
     return {r["feed"]: r["mark"] for r in store.read(WATERMARK_TABLE).collect()}
 
 
+def merge_typed(store: TableStore, spec: typed.FeedSpec, fresh: DataFrame) -> DataFrame:
+    """Merge new typed rows into the stored table, newest per (key, month); the distinct keys they touch."""
+    store.upsert(fresh, spec.typed_table, [spec.key, "part_month"], ["part_month"], lambda rows: typed.compact(rows, spec))
+    return fresh.select(spec.key).distinct()
+
+
 def refresh_incremental(
     spark: SparkSession,
     landing: Mapping[str, DataFrame],
     store: TableStore,
     as_of: datetime | None = None,
+    reread: timedelta = timedelta(days=1),
 ) -> None:
-    """Refresh typed, event and visit tables from landing rows newer than the last run.
-
-    Each feed keeps a high-water mark of landing ``ingest_ts``. Only rows
-    above it are parsed; they name the keys that changed. Typed tables are
-    upserted on (key, month) with the newest of old and new rows, then each
-    touched event or visit is rebuilt from the full typed history of both of
-    its feeds and upserted on its key alone. Untouched rows survive. A rerun
-    with no new rows changes nothing. The marks are written last, so a run
-    that dies midway is simply repeated.
+    """Refresh typed, error, event and visit tables from landing rows since the last run.
+
+    Each feed keeps a high-water mark of landing ``ingest_ts``. Rows from
+    ``reread`` before the mark onwards are read, so rows that became visible
+    after others with a later load time are not lost; reading a row again
+    changes nothing. These rows name the keys that changed. Typed tables are
+    upserted on (key, month) with the newest of old and new rows, error tables
+    on the load time, then each touched event or visit is rebuilt from the full
+    typed history of both of its feeds and upserted on its key alone. Untouched
+    rows survive. The marks are written last, so a run that dies midway is
+    simply repeated.
     """
     as_of = to_utc(as_of)
     marks = _watermarks(store)
@@ -196,21 +206,15 @@ def refresh_incremental(
     for feed in FEEDS:
         spec = typed.SPECS[feed]
         rows = landing[feed]
-        if feed in marks and marks[feed] is not None:
-            rows = rows.filter(F.col("ingest_ts") > F.lit(marks[feed]))
+        if marks.get(feed) is not None:
+            rows = rows.filter(F.col("ingest_ts") >= F.lit(marks[feed] - reread))
         parsed = typed.parse_feed(rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh = typed.typed_rows(parsed, spec, deduplicate=False)
-            keys = fresh.select(spec.key, "part_month").distinct()
-            if store.exists(spec.typed_table):
-                old = store.read(spec.typed_table).select(*spec.typed_columns)
-                touched_old = old.join(keys, [spec.key, "part_month"], "left_semi")
-                merged = typed.compact(touched_old.unionByName(fresh), spec)
-                store.upsert(merged, spec.typed_table, [spec.key, "part_month"], ["part_month"])
-            else:
-                store.write(typed.compact(fresh, spec), spec.typed_table, ["part_month"], [spec.key])
-            touched[feed] = keys.select(spec.key).distinct()
-            new_marks.append(parsed.agg(F.max("ingest_ts").alias("mark")).select(F.lit(feed).alias("feed"), "mark"))
+            merge_typed(store, spec, typed.typed_rows(parsed, spec, deduplicate=False))
+            store.upsert(typed.quarantine(parsed), spec.errors_table, ["ingest_ts"])
+            touched[feed] = typed.typed_rows(parsed, spec, deduplicate=False).select(spec.key).distinct()
+            mark = parsed.agg(F.max("ingest_ts").alias("mark")).first()["mark"] or marks.get(feed)
+            new_marks.append((feed, mark))
         finally:
             parsed.unpersist()
 
@@ -222,12 +226,7 @@ def refresh_incremental(
     geo = store.read("geo_by_click").join(click_keys, "click_id", "left_semi")
     store.upsert(stored_event(entities.build_events(browser, location, as_of)), EVENT_TABLE, ["event_id"], ["part_month"])
     store.upsert(entities.build_clicks(device, geo, as_of), CLICK_TABLE, ["click_id"])
-
-    marks_now = stacked(new_marks)
-    if marks:
-        previous = spark.createDataFrame(list(marks.items()), "feed string, mark timestamp")
-        marks_now = previous.unionByName(marks_now).groupBy("feed").agg(F.max("mark").alias("mark"))
-    store.write(marks_now, WATERMARK_TABLE)
+    store.write(spark.createDataFrame(new_marks, "feed string, mark timestamp"), WATERMARK_TABLE)
 
 
 # -- marts ----------------------------------------------------------------------
@@ -244,14 +243,16 @@ MARTS = {
 def materialize_marts(store: TableStore, enriched: DataFrame, days: Sequence[date] = ()) -> DataFrame:
     """Store the five marts partitioned by ``event_date``; with ``days``, replace only those days.
 
-    Returns one row per mart: its name, stored rows and stored days (a NULL
-    date counts as one day).
+    A requested day without events ends up empty, and a full refresh leaves no
+    earlier day behind. The enriched rows are written once and read by every
+    mart. Returns one row per mart: its name, stored rows and stored days (a
+    NULL date counts as one day).
     """
-    source = enriched.filter(F.col("event_date").isin(*days)) if days else enriched
+    source = store.write(enriched.filter(F.col("event_date").isin(*days)) if days else enriched, MART_SOURCE_TABLE)
     for name, build in MARTS.items():
-        store.replace_partitions(build(source), name, "event_date")
+        store.replace_parts(build(source), name, "event_date", days)
     parts = [
-        store.read_folder(name).agg(
+        store.read(name).agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct(F.coalesce(F.col("event_date").cast("string"), F.lit("null"))).alias("days"),
         ).select(F.lit(name).alias("mart"), "rows", "days")

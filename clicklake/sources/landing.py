@@ -51,23 +51,30 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
+def read_landing(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The landing table of ``feed`` with its six columns in their usual order."""
+    return read_table(spark, root, LANDING_TABLES[feed]).select(*LANDING_COLUMNS)
 
-    A small table stored as one Parquet row group is read by a single task,
-    which then parses every message alone. Such a scan is redistributed
-    round-robin over all cores. Large tables already split into many more
-    partitions than cores and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+# A landing table that grows has one folder per writer: Spark reads a folder that
+# a stream writes through the stream's own log, which knows no other files.
+STREAMED, DIRECT = "streamed", "direct"
 
-def read_landing(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """The landing table of ``feed`` with its six columns in their usual order."""
-    return spread(read_table(spark, root, LANDING_TABLES[feed]).select(*LANDING_COLUMNS))
+
+def landed_path(root: str, feed: str, writer: str) -> str:
+    """Folder of one writer's rows in a growing landing table."""
+    return f"{root.rstrip('/')}/{LANDING_TABLES[feed]}/{writer}"
+
+
+def read_landed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """All rows of a growing landing table, streamed and loaded directly."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    parts = [spark.createDataFrame([], LANDING_SCHEMA)]
+    for writer in (STREAMED, DIRECT):
+        path = landed_path(root, feed, writer)
+        if hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop(path)):
+            parts.append(spark.read.schema(f"{LANDING_SCHEMA}, ingest_month int").parquet(path).select(*LANDING_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_all_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicklake.config import timestamp_lit
 from clicklake.sources.landing import (
-    DIRECT_OFFSET, DIRECT_PARTITION, DIRECT_TOPIC, LANDING_COLUMNS, TOPICS,
+    DIRECT, DIRECT_OFFSET, DIRECT_PARTITION, DIRECT_TOPIC, LANDING_COLUMNS, TOPICS, landed_path,
 )
 from clicklake.functions.scalars import month_key, utc_date
 
@@ -57,10 +57,14 @@ def load_raw(lines: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-def append_landing(rows: DataFrame, path: str) -> None:
-    """Append landing rows to a landing table folder, partitioned by month of load."""
+def append_landing(rows: DataFrame, root: str, feed: str) -> None:
+    """Append rows to a feed's growing landing table, partitioned by month of load.
+
+    They stand beside the rows that a stream lands there; :func:`~clicklake.sources.landing.read_landed`
+    reads both.
+    """
     (rows.select(*LANDING_COLUMNS, month_key(utc_date(F.col("ingest_ts"))).alias("ingest_month"))
-     .write.mode("append").partitionBy("ingest_month").parquet(path))
+     .write.mode("append").partitionBy("ingest_month").parquet(landed_path(root, feed, DIRECT)))
 
 
 def topic_messages(lines: DataFrame, feed: str) -> DataFrame:
@@ -72,20 +76,35 @@ def topic_messages(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def with_positions(messages: DataFrame) -> DataFrame:
+    """Messages of one topic with the position a broker would give them.
+
+    Adds ``partition`` 0, gapless ``offset`` from 0 and ``timestamp``. Each task
+    counts its rows and numbers them from where the tasks before it end, so the
+    messages are never sorted or gathered.
+    """
+    numbered = messages.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    sizes = sorted(numbered.groupBy("_task").count().collect())  # one row per task
+    before = [(task, sum(n for _, n in sizes[:i])) for i, (task, _) in enumerate(sizes)]
+    starts = messages.sparkSession.createDataFrame(before, "_task int, _start long")
+    return numbered.join(F.broadcast(starts), "_task").select(
+        *messages.columns, F.lit(0).alias("partition"), (F.col("_start") + F.col("_row")).alias("offset"), F.current_timestamp().alias("timestamp")
+    )
+
+
 def publish(messages: DataFrame, sink: dict[str, str]) -> None:
     """Write messages to a topic sink.
 
     ``sink`` holds writer options. With ``format='kafka'`` they go to the
     broker (``kafka.bootstrap.servers`` and friends); any other format, such
-    as ``parquet`` with a ``path``, stores the same columns as files, which
-    is what a broker-less deployment and the tests use.
+    as ``parquet`` with a ``path``, stores them as files of a topic with one
+    partition, which is what a broker-less deployment and the tests use. Such a
+    folder takes one call per topic, as offsets start at 0.
     """
     options = dict(sink)
     fmt = options.pop("format", "kafka")
-    writer = messages.write.format(fmt)
-    if fmt != "kafka":
-        writer = writer.mode("append")
-    writer.options(**options).save()
+    rows = messages if fmt == "kafka" else with_positions(messages)
+    rows.write.format(fmt).options(**options).save()
 
 
 def message_counts(messages: DataFrame) -> DataFrame:
@@ -131,6 +150,6 @@ def append_conformed(spark: SparkSession, df: DataFrame, path: str, defaults: di
     New columns, when allowed, are added to the table; older files read them
     as NULL through schema merging.
     """
-    current = spark.read.parquet(path)
+    current = spark.read.option("mergeSchema", "true").parquet(path)
     conform(df, current, defaults=defaults, add_new_columns=add_new_columns).write.mode("append").parquet(path)
     return spark.read.option("mergeSchema", "true").parquet(path)

@@ -1,119 +1,223 @@
-"""Warehouse tables stored as Parquet folders.
-
-Each table is a folder of immutable versions ``<root>/<table>/v000001/``,
-``v000002/`` ... A version is visible once Spark's job commit has written its
-``_SUCCESS`` marker, and readers always take the newest visible version, so
-a refresh or an upsert never exposes a half-written table and never
-overwrites the files it is reading. Listing uses the Hadoop file system of
-the path, so the same code runs on HDFS, object stores and local disks.
-
-Mart tables that refresh single days use a plain folder and Spark's dynamic
-partition overwrite instead (:meth:`TableStore.replace_partitions`).
+"""Warehouse tables stored as Parquet parts, published by small commit files.
+
+A table is a folder with ``data/`` and ``commits/``. Each write puts its rows
+into a new folder under ``data/``, one subfolder per part (a month, a day or a
+bucket of keys), and then publishes a commit file that names the folder of
+every part and the table's schema. Readers follow the newest commit, so they
+never see a half-written table; an upsert rewrites the parts it touches and the
+new commit names the others where they are; and an empty table can be read.
+
+Commits carry the tag of the batch that made them. A stream that repeats a
+batch after a failure first goes back to the state before it (:meth:`rewind`).
+File access uses the Hadoop file system of the path, so the same code runs on
+HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import time
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pyspark.sql import DataFrame, SparkSession
+_PART = "_part"
+_KEY_BUCKETS = 16
 
-_VERSION_PREFIX = "v"
-_SUCCESS = "_SUCCESS"
+
+@dataclass
+class Commit:
+    """State of a table: its schema, the folder of each part, and the batch it comes from."""
+
+    schema: dict
+    split_by: list[str] = field(default_factory=list)
+    parts: dict[str, str] = field(default_factory=dict)
+    tag: str = ""
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Parquet tables under one root folder.
+
+    ``retain_seconds`` is how long data that this store wrote and then replaced
+    stays readable; after that a later write to the same table removes it.
+    Data written by others is never removed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, retain_seconds: float = 86_400):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.retain_seconds = retain_seconds
+        self.tag = ""
+        self._written: dict[str, set[str]] = {}
+        self._replaced: dict[str, float] = {}
 
     # -- file system -----------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hpath
-
-    def _versions(self, table: str) -> list[tuple[int, bool]]:
-        fs, folder = self._fs_path(self.location(table))
-        if not fs.exists(folder):
-            return []
-        out = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-                committed = fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS))
-                out.append((int(name[1:]), bool(committed)))
-        return sorted(out)
-
-    # -- tables ----------------------------------------------------------
+    def _fs(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._fs(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _commits(self, table: str) -> list[str]:
+        return [n for n in self._names(f"{self.location(table)}/commits") if n.endswith(".json")]
+
+    def _load(self, table: str, name: str) -> Commit:
+        fs, path = self._fs(f"{self.location(table)}/commits/{name}")
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return Commit(**json.loads(text))
+
+    def _head(self, table: str) -> Commit | None:
+        names = self._commits(table)
+        return self._load(table, names[-1]) if names else None
+
+    def _publish(self, table: str, commit: Commit) -> None:
+        """Make a commit visible in one step: written aside, then renamed into place."""
+        names = self._commits(table)
+        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        folder = f"{self.location(table)}/commits"
+        fs, aside = self._fs(f"{folder}/{uuid.uuid4().hex}.tmp")
+        out = fs.create(aside, False)
+        out.write(bytearray(json.dumps(asdict(commit)).encode()))
+        out.close()
+        if not fs.rename(aside, self._fs(f"{folder}/{number:09d}.json")[1]):
+            raise RuntimeError(f"another writer changed table {table!r}")
+        self._remove_replaced(table, set(commit.parts.values()))
+
+    def _remove_replaced(self, table: str, used: set[str]) -> None:
+        now = time.time()
+        for path in self._written.get(table, set()) - used:
+            self._replaced.setdefault(path, now)
+            if now - self._replaced[path] >= self.retain_seconds:
+                fs, folder = self._fs(path)
+                fs.delete(folder, True)
+                self._written[table].discard(path)
+                del self._replaced[path]
+
+    # -- reading -----------------------------------------------------------
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def current_path(self, table: str) -> str | None:
-        """Folder of the newest committed version, or None for a missing table."""
-        committed = [v for v, ok in self._versions(table) if ok]
-        if not committed:
-            return None
-        return f"{self.location(table)}/{_VERSION_PREFIX}{committed[-1]:06d}"
-
     def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None
+        head = self._head(table)
+        return head is not None and bool(head.schema)
+
+    def _frame(self, commit: Commit, parts: Sequence[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        paths = [path for part, path in commit.parts.items() if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, table: str) -> DataFrame:
-        """The newest committed version of ``table``."""
-        path = self.current_path(table)
-        if path is None:
-            raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def write(
-        self,
-        df: DataFrame,
-        table: str,
-        partition_by: Sequence[str] = (),
-        sort_within: Sequence[str] = (),
-    ) -> DataFrame:
-        """Write ``df`` as the next version of ``table`` and return the stored table.
-
-        Rows are sorted within each output file by ``sort_within`` so Parquet
-        min/max statistics can skip row groups on those keys.
+        """The newest state of ``table``."""
+        head = self._head(table)
+        if head is None or not head.schema:
+            raise FileNotFoundError(f"table {table!r} does not exist under {self.root}")
+        return self._frame(head)
+
+    # -- writing -----------------------------------------------------------
+    @staticmethod
+    def _part_of(split_by: Sequence[str]) -> Column:
+        """Name of a row's part. ``#column`` splits by buckets of that key."""
+        names = [
+            F.pmod(F.xxhash64(c[1:]), F.lit(_KEY_BUCKETS)).cast("string") if c.startswith("#") else F.coalesce(F.col(c).cast("string"), F.lit("none"))
+            for c in split_by
+        ]
+        return F.concat_ws("-", F.lit("p"), *names)
+
+    def _store(self, df: DataFrame, table: str, split_by: Sequence[str], sort_within: Sequence[str]) -> dict[str, str]:
+        """Write rows into a new data folder; the path of each part."""
+        folder = f"{self.location(table)}/data/{uuid.uuid4().hex}"
+        # Sorting each task's rows by part makes every task write one file per
+        # part; no shuffle concentrates a large month or day in one task.
+        out = df.withColumn(_PART, self._part_of(split_by)).sortWithinPartitions(_PART, *sort_within)
+        out.write.partitionBy(_PART).parquet(folder)
+        parts = {n.removeprefix(f"{_PART}="): f"{folder}/{n}" for n in self._names(folder) if n.startswith(f"{_PART}=")}
+        self._written.setdefault(table, set()).update(parts.values())
+        return parts
+
+    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> DataFrame:
+        """Replace the whole table by ``df`` and return the stored table.
+
+        Rows are sorted within each file by ``sort_within``, so Parquet's
+        minimum and maximum can skip row groups on those keys.
+        """
+        commit = Commit(_schema(df), list(partition_by), self._store(df, table, partition_by, sort_within), self.tag)
+        self._publish(table, commit)
+        return self._frame(commit)
+
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Add rows to a table, creating it where it is missing."""
+        head = self._head(table)
+        fresh = self._store(df, table, (), ())
+        known = head.parts if head else {}
+        commit = Commit(_schema(df), [], known | {f"{part}-{len(known)}": path for part, path in fresh.items()}, self.tag)
+        self._publish(table, commit)
+        return self._frame(commit)
+
+    def upsert(self, changed: DataFrame, table: str, key: Sequence[str], partition_by: Sequence[str] = (),
+               merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Replace the rows whose key appears in ``changed``; keep the others.
+
+        Only parts that hold such a key, or get rows, are read and rewritten.
+        Tables without partition columns are split by buckets of the key.
+        ``merge`` makes the new rows of these keys from the old and changed ones.
         """
-        existing = self._versions(table)
-        version = (existing[-1][0] + 1) if existing else 1
-        path = f"{self.location(table)}/{_VERSION_PREFIX}{version:06d}"
-        # Sorting each task's rows by the partition columns first makes every
-        # task write one file per partition value; no shuffle concentrates a
-        # large month or day in a single task.
-        order = [*partition_by, *sort_within]
-        out = df.sortWithinPartitions(*order) if order else df
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def upsert(self, changed: DataFrame, table: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace rows of ``table`` whose key appears in ``changed``; keep the others.
-
-        Rows missing from ``changed`` survive. The result is written as a new
-        version, so readers of the old version are not disturbed.
+        split_by = list(partition_by) or [f"#{key[0]}"]
+        head = self._head(table)
+        if head is None or not head.schema:
+            return self.write(merge(changed) if merge else changed, table, split_by, key)
+        part = self._part_of(split_by).alias(_PART)
+        keys = changed.select(*key).distinct()
+        touched = changed.select(part)
+        if not {c.lstrip("#") for c in split_by} <= {*key}:
+            touched = touched.union(self._frame(head).select(*key, part).join(keys, list(key), "left_semi").select(_PART))
+        # part names only, at most one per month, day or bucket
+        names = {r[_PART] for r in touched.distinct().collect()} if head.split_by == split_by else set(head.parts)
+        stored = self._frame(head, sorted(names)).select(*changed.columns)
+        rows = merge(stored.join(keys, list(key), "left_semi").unionByName(changed)) if merge else changed
+        fresh = self._store(stored.join(keys, list(key), "left_anti").unionByName(rows), table, split_by, key)
+        parts = {name: path for name, path in head.parts.items() if name not in names}
+        commit = Commit(_schema(changed), split_by, parts | fresh, self.tag)
+        self._publish(table, commit)
+        return self._frame(commit)
+
+    def replace_parts(self, df: DataFrame, table: str, column: str, values: Sequence[object] = ()) -> DataFrame:
+        """Replace the rows whose ``column`` is one of ``values``, or all rows without values.
+
+        A value that ``df`` has no rows for ends up without rows.
         """
-        if not self.exists(table):
-            return self.write(changed, table, partition_by)
-        current = self.read(table).select(*changed.columns)
-        kept = current.join(changed.select(*key).distinct(), list(key), "left_anti")
-        return self.write(kept.unionByName(changed), table, partition_by)
-
-    # -- day-partitioned marts --------------------------------------------
-    def replace_partitions(self, df: DataFrame, table: str, partition_column: str) -> DataFrame:
-        """Overwrite only the partitions of ``table`` that ``df`` has rows for."""
-        path = self.location(table)
-        (df.sortWithinPartitions(partition_column).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path))
-        return self.spark.read.parquet(path)
-
-    def read_folder(self, table: str) -> DataFrame:
-        """Read a plain (unversioned) table folder."""
-        return self.spark.read.parquet(self.location(table))
+        head = self._head(table)
+        fresh = self._store(df, table, [column], ())
+        gone = {f"p-{value}" for value in values}
+        kept = {p: path for p, path in head.parts.items() if p not in gone} if head and values else {}
+        commit = Commit(_schema(df), [column], kept | fresh, self.tag)
+        self._publish(table, commit)
+        return self._frame(commit)
+
+    # -- repeated batches ----------------------------------------------------
+    def rewind(self, tag: str) -> None:
+        """Start the batch ``tag``: undo what an earlier, unfinished try of it has published.
+
+        Later commits carry the tag. A table that the batch had created is
+        missing again.
+        """
+        self.tag = tag
+        for table in self._names(self.root):
+            names = self._commits(table)
+            if not names or self._load(table, names[-1]).tag != tag:
+                continue
+            older = (self._load(table, name) for name in reversed(names))
+            self._publish(table, next((c for c in older if c.tag != tag), Commit({})))
+
+
+def _schema(df: DataFrame) -> dict:
+    return json.loads(df.schema.json())

@@ -4,9 +4,8 @@ Sources are either a broker topic (``format='kafka'``) or a folder of files
 with the same columns, which is what deployments without a broker and the
 tests use. Every query has a checkpoint, so a stopped job resumes from its
 saved positions. Batch-level work runs in ``foreachBatch`` against the
-versioned :class:`~clicklake.sources.tables.TableStore`: every write of a
-batch is keyed or idempotent, so a batch replayed after a failure changes
-nothing. Jobs that refresh shared tables read the four landing streams as
+:class:`~clicklake.sources.tables.TableStore`, whose commits name their batch:
+one repeated after a failure first undoes what its earlier try had written. Jobs that refresh shared tables read the four landing streams as
 one union (each source keeps its own positions), so one writer owns each
 table.
 
@@ -17,20 +16,20 @@ triggers a rebuild of the keys it touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from clicklake.config import to_utc
 from clicklake.functions.scalars import bucket_start, month_key, utc_date
 from clicklake.operators import entities, typed
-from clicklake.operators.versions import snapshot
-from clicklake.sources.landing import FEEDS, LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TABLES
+from clicklake.operators.versions import DELIVERY, first_deliveries, is_direct, snapshot
+from clicklake.plans.batch import merge_typed
+from clicklake.sources.landing import FEEDS, LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TABLES, STREAMED, landed_path
 from clicklake.sources.tables import TableStore
 
 KAFKA_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
@@ -116,7 +115,7 @@ def land_feeds(
         table = LANDING_TABLES[feed]
         q = (_writer(rows, f"{checkpoint_root}/{table}", available_now)
              .format("parquet").partitionBy("ingest_month").queryName(f"land_{feed}")
-             .start(f"{landing_root}/{table}"))
+             .start(landed_path(landing_root, feed, STREAMED)))
         queries.append(q)
     for q in queries:
         _run(q, available_now)
@@ -125,77 +124,53 @@ def land_feeds(
 
 # -- repeated deliveries ------------------------------------------------------------------
 
-DELIVERY_KEY = ["feed", "kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts"]
-_DEDUP_OUT = "feed string, ingest_ts timestamp, kafka_topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, raw string"
+DIRECT_TABLE, BROKERED_TABLE = "delivered_direct", "delivered_by_broker"
 
 
-def _first_delivery_keeper(delay_ms: int):
-    """State function: emit the earliest copy of a message the first time it is
-    seen, remember it for ``delay_ms`` of load time, then forget it."""
-    columns = ["feed", "ingest_ts", "kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts", "raw"]
+def _each_batch(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool, work) -> StreamingQuery:
+    """Run ``work`` on every micro-batch against the store.
 
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        first = rows.sort_values(["ingest_ts", "raw"], kind="mergesort").head(1)
-        seen_ms = int(pd.Timestamp(first["ingest_ts"].iloc[0]).value // 1_000_000)
-        state.update((seen_ms * 1000,))
-        state.setTimeoutTimestamp(seen_ms + delay_ms)
-        yield first[columns]
+    A batch repeated after a failure starts from the tables as they were before
+    its first try.
+    """
+    def per_batch(rows: DataFrame, batch_id: int) -> None:
+        store.rewind(f"{checkpoint}#{batch_id}")
+        work(rows)
 
-    return keep_first
+    query = _writer(stream, checkpoint, available_now).foreachBatch(per_batch).start()
+    _run(query, available_now)
+    return query
 
 
-def drop_redelivered_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    output_root: str,
-    checkpoint_root: str,
-    max_delay: str = "12 hours",
-    available_now: bool = True,
-):
+def drop_redelivered_stream(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Drop repeated deliveries of one broker message while rows stream in.
 
-    ``stream`` has a ``feed`` column and the landing columns, in load order.
-    Direct inserts (offset -1) pass through. Other rows are grouped by
-    delivery key with per-key state that remembers a message until
-    ``max_delay`` of load time after its first copy (event-time timeout on
-    the watermark), so state stays bounded; within a batch the copy with the
-    earliest load time (then smallest raw) is kept.
+    ``stream`` has a ``feed`` column and the landing columns. Direct inserts are
+    appended. Other rows are kept once per delivery, the earliest load. Copies of
+    a message share its broker time, so each batch meets only the stored days it
+    has messages of, and a copy is found however late it comes.
     """
-    delay_ms = int(pd.Timedelta(max_delay).total_seconds() * 1000)
-    direct = stream.filter(F.col("kafka_offset") == -1).select("feed", *LANDING_COLUMNS)
-    brokered = (
-        stream.filter(F.col("kafka_offset") != -1)
-        .withWatermark("ingest_ts", max_delay)
-        .groupBy(*DELIVERY_KEY)
-        .applyInPandasWithState(_first_delivery_keeper(delay_ms), _DEDUP_OUT, "first_us long", "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
-    q1 = _writer(direct, f"{checkpoint_root}/direct", available_now).format("parquet").start(f"{output_root}/direct")
-    q2 = _writer(brokered, f"{checkpoint_root}/brokered", available_now).format("parquet").start(f"{output_root}/brokered")
-    for q in (q1, q2):
-        _run(q, available_now)
-    return q1, q2
+    def work(rows: DataFrame) -> None:
+        rows = rows.select("feed", *LANDING_COLUMNS).persist()
+        try:
+            store.append(rows.filter(is_direct()), DIRECT_TABLE)
+            day = utc_date(F.col("kafka_ts")).cast("string")
+            first = first_deliveries(rows.filter(~is_direct())).withColumn("broker_day", F.coalesce(day, F.lit("none")))
+            store.upsert(first, BROKERED_TABLE, [*DELIVERY, "broker_day"], ["broker_day"],
+                         lambda both: first_deliveries(both.drop("broker_day")).withColumn("broker_day", F.coalesce(day, F.lit("none"))))
+        finally:
+            rows.unpersist()
 
+    return _each_batch(stream, store, checkpoint, available_now, work)
 
-# -- typed tables --------------------------------------------------------------------------
 
-def _merge_typed(store: TableStore, spec: typed.FeedSpec, fresh: DataFrame) -> DataFrame:
-    """Upsert new typed rows into the typed table; returns the touched (key, month) pairs."""
-    keys = fresh.select(spec.key, "part_month").distinct()
-    if store.exists(spec.typed_table):
-        old = store.read(spec.typed_table).select(*spec.typed_columns).join(keys, [spec.key, "part_month"], "left_semi")
-        store.upsert(typed.compact(old.unionByName(fresh), spec), spec.typed_table, [spec.key, "part_month"], ["part_month"])
-    else:
-        store.write(typed.compact(fresh, spec), spec.typed_table, ["part_month"], [spec.key])
-    return keys
+def read_delivered(store: TableStore) -> DataFrame:
+    """All rows that :func:`drop_redelivered_stream` has kept."""
+    return store.read(DIRECT_TABLE).unionByName(store.read(BROKERED_TABLE).drop("broker_day"))
 
 
+# -- typed tables --------------------------------------------------------------------------
+
 def _typed_or_empty(store: TableStore, feed: str) -> DataFrame:
     """The typed table of ``feed``, or an empty one with its columns before the first batch."""
     spec = typed.SPECS[feed]
@@ -205,51 +180,32 @@ def _typed_or_empty(store: TableStore, feed: str) -> DataFrame:
     return typed.typed_rows(typed.parse_feed(empty, spec), spec, deduplicate=False)
 
 
-def _typed_batch(store: TableStore, rows: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-    """Type one micro-batch of every feed: error rows by batch, typed rows upserted.
+def _typed_batch(store: TableStore, rows: DataFrame) -> dict[str, DataFrame]:
+    """Type one micro-batch of every feed: error rows appended, typed rows merged.
 
-    Error rows go to a folder named after the batch, overwritten on replay;
-    typed rows are merged by key, which a replay leaves unchanged. Returns
-    the distinct keys each feed touched (empty when the batch had none).
+    Returns the distinct keys each feed touched, persisted; the caller releases them.
     """
     touched = {}
     for feed in FEEDS:
         spec = typed.SPECS[feed]
-        parsed = typed.parse_feed(rows.filter(F.col("feed") == feed).select(*LANDING_COLUMNS), spec).cache()
+        parsed = typed.parse_feed(rows.filter(F.col("feed") == feed).select(*LANDING_COLUMNS), spec).persist()
         try:
-            typed.quarantine(parsed).write.mode("overwrite").parquet(
-                f"{store.location(spec.errors_table)}/batch={batch_id:09d}")
+            store.append(typed.quarantine(parsed), spec.errors_table)
             fresh = typed.typed_rows(parsed, spec, deduplicate=False)
-            if fresh.isEmpty():
-                touched[feed] = fresh.select(spec.key)
-            else:
-                touched[feed] = _merge_typed(store, spec, fresh).select(spec.key).distinct().cache()
+            touched[feed] = merge_typed(store, spec, fresh).persist()
+            touched[feed].count()  # filled while the parsed rows are at hand
         finally:
             parsed.unpersist()
     return touched
 
 
-def read_stream_errors(store: TableStore, spec: typed.FeedSpec) -> DataFrame:
-    """Error table written by the streaming typed load (all batches)."""
-    spark = store.spark
-    return spark.read.option("basePath", store.location(spec.errors_table)).parquet(
-        store.location(spec.errors_table)).drop("batch")
-
-
-def stream_typed_feeds(
-    spark: SparkSession,
-    stream: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    available_now: bool = True,
-):
+def stream_typed_feeds(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Type, tag, deduplicate and quarantine each feed's messages as they stream in."""
-    def per_batch(rows: DataFrame, batch_id: int) -> None:
-        _typed_batch(store, rows, batch_id)
+    def work(rows: DataFrame) -> None:
+        for keys in _typed_batch(store, rows).values():
+            keys.unpersist()
 
-    q = _writer(stream, checkpoint, available_now).foreachBatch(per_batch).start()
-    _run(q, available_now)
-    return q
+    return _each_batch(stream, store, checkpoint, available_now, work)
 
 
 # -- event, visit and enriched tables ---------------------------------------------------------
@@ -276,13 +232,12 @@ def _refresh_entities(store: TableStore, touched: dict[str, DataFrame], as_of: d
 
 
 def late_context_repair(
-    spark: SparkSession,
     stream: DataFrame,
     store: TableStore,
     checkpoint: str,
     as_of: datetime | None = None,
     available_now: bool = True,
-):
+) -> StreamingQuery:
     """Keep the event, visit and enriched tables current as feeds stream in out of order.
 
     Each batch types its rows, then rebuilds every event and visit whose key
@@ -293,13 +248,15 @@ def late_context_repair(
     """
     as_of = to_utc(as_of)
 
-    def per_batch(rows: DataFrame, batch_id: int) -> None:
-        touched = _typed_batch(store, rows, batch_id)
-        _refresh_entities(store, touched, as_of)
+    def work(rows: DataFrame) -> None:
+        touched = _typed_batch(store, rows)
+        try:
+            _refresh_entities(store, touched, as_of)
+        finally:
+            for keys in touched.values():
+                keys.unpersist()
 
-    q = _writer(stream, checkpoint, available_now).foreachBatch(per_batch).start()
-    _run(q, available_now)
-    return q
+    return _each_batch(stream, store, checkpoint, available_now, work)
 
 
 # -- five-minute counts ---------------------------------------------------------------------------
@@ -308,50 +265,41 @@ COUNTS_TABLE = "events_per_bucket"
 EVENT_TIMES_TABLE = "event_bucket"
 
 
-def events_over_time_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    grain_seconds: int = 300,
-    available_now: bool = True,
-):
+def events_over_time_stream(stream: DataFrame, store: TableStore, checkpoint: str, grain_seconds: int = 300,
+                            available_now: bool = True) -> StreamingQuery:
     """Keep per-bucket event counts current, including late and corrected messages.
 
-    Each batch upserts the browser rows into the typed table, recomputes the
+    Each batch merges the browser rows into the typed table, recomputes the
     event time of every touched event (newest non-NULL version), moves the
     event between buckets when a correction changed it, and recomputes only
     the buckets it left or entered. No message is dropped for lateness.
     """
     spec = typed.BROWSER
 
-    def per_batch(rows: DataFrame, batch_id: int) -> None:
-        browser = rows.filter(F.col("feed") == "browser").select(*LANDING_COLUMNS)
-        parsed = typed.parse_feed(browser, spec).cache()
+    def work(rows: DataFrame) -> None:
+        parsed = typed.parse_feed(rows.filter(F.col("feed") == "browser").select(*LANDING_COLUMNS), spec).persist()
         try:
-            keys = _merge_typed(store, spec, typed.typed_rows(parsed, spec, deduplicate=False)).select("event_id").distinct()
+            keys = merge_typed(store, spec, typed.typed_rows(parsed, spec, deduplicate=False)).persist()
+            keys.count()  # filled while the parsed rows are at hand
         finally:
             parsed.unpersist()
-        current = snapshot(store.read(spec.typed_table).join(keys, "event_id", "left_semi"), "event_id",
-                           entities.TYPED_VERSION, ["event_ts"])
-        current = current.select("event_id", bucket_start(F.col("event_ts"), grain_seconds).alias("bucket_start"))
-        if store.exists(EVENT_TIMES_TABLE):
-            before = store.read(EVENT_TIMES_TABLE).join(keys, "event_id", "left_semi").select("bucket_start")
-        else:
+        try:
+            current = snapshot(store.read(spec.typed_table).join(keys, "event_id", "left_semi"), "event_id",
+                               entities.TYPED_VERSION, ["event_ts"])
+            current = current.select("event_id", bucket_start(F.col("event_ts"), grain_seconds).alias("bucket_start"))
             before = current.limit(0).select("bucket_start")
-        times = store.upsert(current, EVENT_TIMES_TABLE, ["event_id"])
-        buckets = before.unionByName(current.select("bucket_start")).filter(F.col("bucket_start").isNotNull()).distinct()
-        counts = (times.join(buckets, "bucket_start", "left_semi").groupBy("bucket_start")
-                  .agg(F.count(F.lit(1)).alias("events")))
-        if store.exists(COUNTS_TABLE):
-            kept = store.read(COUNTS_TABLE).join(buckets, "bucket_start", "left_anti")
-            store.write(kept.unionByName(counts), COUNTS_TABLE)
-        else:
-            store.write(counts, COUNTS_TABLE)
-
-    q = _writer(stream, checkpoint, available_now).foreachBatch(per_batch).start()
-    _run(q, available_now)
-    return q
+            if store.exists(EVENT_TIMES_TABLE):
+                before = store.read(EVENT_TIMES_TABLE).join(keys, "event_id", "left_semi").select("bucket_start")
+            times = store.upsert(current, EVENT_TIMES_TABLE, ["event_id"])
+            buckets = before.unionByName(current.select("bucket_start")).filter(F.col("bucket_start").isNotNull()).distinct()
+            counts = times.join(buckets, "bucket_start", "left_semi").groupBy("bucket_start").agg(F.count(F.lit(1)).alias("events"))
+            # a bucket that all its events left keeps a row with 0
+            counts = buckets.join(counts, "bucket_start", "left").select("bucket_start", F.coalesce("events", F.lit(0)).alias("events"))
+            store.upsert(counts, COUNTS_TABLE, ["bucket_start"])
+        finally:
+            keys.unpersist()
+
+    return _each_batch(stream, store, checkpoint, available_now, work)
 
 
 def read_bucket_counts(store: TableStore, max_buckets: int = 10_000) -> DataFrame:

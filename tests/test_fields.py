@@ -6,6 +6,9 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from clicklake.functions import json_fields as J
 from clicklake.operators import typed
 
 UTC = dt.timezone.utc
@@ -122,3 +125,12 @@ def test_blank_as_null(spark):
     raw = browser(event_id=GOOD_ID, click_id=GOOD_CLICK, event_type="", browser_name="Chrome")
     row = typed.parse_feed(landing(spark, [raw]), typed.BROWSER, blank_as_null=True).first()
     assert row["event_type"] is None and row["browser_user_agent"] is None and row["browser_name"] == "Chrome"
+
+
+def test_only_exactly_one_object_counts(spark):
+    # Made-up messages around the edges of what is one JSON object.
+    good = ['{"a":"1"}', ' {"a":"1"}\n', "{}", '{"a":[1,{"b":2}]}', '{"a":null}']
+    bad = ['{"a":"1"}]', '{"a":"1"}] junk', '{"a":"1"}][', '{"a":"1"},{"a":"2"}', '{"a":"1"} x', '[{"a":"1"}]', '{"a":"1"', "", "1", "null", None]
+    frame = spark.createDataFrame([(m, m in good) for m in good + bad], "raw string, good boolean")
+    parsed = frame.select("raw", "good", J.json_object(F.col("raw"), ["a"]).isNotNull().alias("found")).collect()
+    assert [r["raw"] for r in parsed if r["found"] != r["good"]] == []

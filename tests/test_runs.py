@@ -14,7 +14,7 @@ from clicklake.operators import entities, marts, typed
 from clicklake.plans import batch
 from clicklake.plans.layers import Layers
 from clicklake.sources import lines as L
-from clicklake.sources.landing import FEEDS, LANDING_COLUMNS, LANDING_TABLES, read_all_landing
+from clicklake.sources.landing import FEEDS, LANDING_COLUMNS, read_all_landing, read_landed
 from clicklake.sources.tables import TableStore
 from clicklake.streaming import jobs as S
 from support import assert_same, rows
@@ -95,7 +95,7 @@ def test_materialize_replaces_only_requested_days(spark, landing, small_duck):
     full = rows(batch.materialize_marts(store, enriched).collect())
     assert_same(batch.materialize_marts(store, enriched, [dt.date(2026, 3, 9)]), small_duck, batch.MATERIALIZE_MARTS_SQL)
     assert rows(batch.materialize_marts(store, enriched, [dt.date(2026, 3, 9)]).collect()) == full
-    stored = store.read_folder("daily_traffic").select(*marts.daily_traffic(enriched).columns)
+    stored = store.read("daily_traffic").select(*marts.daily_traffic(enriched).columns)
     assert rows(stored.collect()) == rows(marts.daily_traffic(enriched).collect())
 
 
@@ -141,15 +141,14 @@ def test_streaming_jobs_equal_batch_after_restart(spark, landing, small_duck):
     source = _folder("stream-source")
     store = TableStore(spark, _folder("stream-store"))
     counts = TableStore(spark, _folder("stream-counts"))
-    out = _folder("stream-dedup")
+    delivered = TableStore(spark, _folder("stream-dedup"))
     ck = _folder("stream-checkpoints")
 
     def run():
         stream = S.landing_streams(spark, {f: f"{source}/{f}" for f in FEEDS}, 1)
-        S.late_context_repair(spark, stream, store, f"{ck}/late")
-        S.events_over_time_stream(spark, S.landing_streams(spark, {f: f"{source}/{f}" for f in FEEDS}, 1), counts, f"{ck}/counts")
-        S.drop_redelivered_stream(spark, S.landing_streams(spark, {f: f"{source}/{f}" for f in FEEDS}, 1, True),
-                                  out, f"{ck}/dedup", max_delay="7 days")
+        S.late_context_repair(stream, store, f"{ck}/late")
+        S.events_over_time_stream(S.landing_streams(spark, {f: f"{source}/{f}" for f in FEEDS}, 1), counts, f"{ck}/counts")
+        S.drop_redelivered_stream(S.landing_streams(spark, {f: f"{source}/{f}" for f in FEEDS}, 1, True), delivered, f"{ck}/dedup")
 
     _write_pieces(landing, source, halves[:1])
     run()
@@ -162,9 +161,8 @@ def test_streaming_jobs_equal_batch_after_restart(spark, landing, small_duck):
     from clicklake.operators.dashboard import EVENTS_OVER_TIME_SQL
     assert_same(S.read_bucket_counts(counts), small_duck, EVENTS_OVER_TIME_SQL)
     from clicklake.operators.versions import DROP_REDELIVERED_SQL
-    deduped = spark.read.parquet(f"{out}/direct").unionByName(spark.read.parquet(f"{out}/brokered"))
-    assert_same(deduped, small_duck, DROP_REDELIVERED_SQL)
-    errors = S.read_stream_errors(store, typed.BROWSER)
+    assert_same(S.read_delivered(delivered), small_duck, DROP_REDELIVERED_SQL)
+    errors = store.read(typed.BROWSER.errors_table)
     assert_same(errors.select(*LANDING_COLUMNS, "error_reason"), small_duck, typed.BROWSER_EVENT_ERRORS_SQL)
 
 
@@ -179,7 +177,103 @@ def test_landing_consumers_keep_every_message(spark, landing):
     S.land_feeds(spark, sources, root, ck)
     S.land_feeds(spark, sources, root, ck)                           # restart: nothing new
     for feed in FEEDS:
-        landed = spark.read.parquet(f"{root}/{LANDING_TABLES[feed]}")
+        landed = read_landed(spark, root, feed)
         cols = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_ts", "raw"]
         assert rows(landed.select(*cols).collect()) == rows(landing[feed].select(*cols).collect())
         assert landed.filter(F.col("ingest_ts") < F.col("kafka_ts")).count() == 0
+
+
+def test_store_rewrites_only_touched_parts_and_reads_empty_tables(spark):
+    store = TableStore(spark, _folder("parts"), retain_seconds=0)
+    empty = spark.createDataFrame([], "id int, month int")
+    assert store.write(empty, "none", ["month"]).count() == 0 and store.read("none").columns == ["id", "month"]
+    store.write(spark.createDataFrame([(1, 1), (2, 2)], "id int, month int"), "t", ["month"])
+    before = set(store.read("t").filter("month = 2").inputFiles())
+    store.upsert(spark.createDataFrame([(1, 1), (3, 1)], "id int, month int"), "t", ["id", "month"], ["month"])
+    after = store.read("t")
+    assert rows(after.collect()) == rows([(1, 1), (2, 2), (3, 1)])
+    assert {f for f in before if "p-2" in f} <= set(after.inputFiles())
+    moved = store.upsert(spark.createDataFrame([(2, 1)], "id int, month int"), "t", ["id"], ["month"])
+    assert rows(moved.collect()) == rows([(1, 1), (2, 1), (3, 1)])
+    store.replace_parts(spark.createDataFrame([], "id int, month int"), "t", "month", [1])
+    assert store.read("t").count() == 0
+
+
+def test_batch_repeated_after_a_failure_starts_from_the_state_before_it(spark):
+    store = TableStore(spark, _folder("rewind"))
+    one = spark.createDataFrame([(1,)], "id int")
+    store.rewind("batch 1")
+    store.append(one, "t")
+    store.rewind("batch 2")
+    store.append(one, "t")
+    store.write(one, "made")
+    store.rewind("batch 2")
+    assert store.read("t").count() == 1 and not store.exists("made")
+    store.append(one, "t")
+    assert store.read("t").count() == 2
+
+
+def test_counts_survive_a_failure_inside_a_batch(spark, monkeypatch):
+    # Made-up messages: an event whose time is corrected into another bucket.
+    from clicklake.sources.landing import LANDING_SCHEMA
+    event = "7c0ffee0-0000-4000-8000-000000000001"
+
+    def message(minute: int, offset: int):
+        at = dt.datetime(2026, 3, 2, 10, minute, tzinfo=UTC)
+        raw = f'{{"event_id":"{event}","event_timestamp":"2026-03-02 10:{minute:02d}:00"}}'
+        return spark.createDataFrame([(at, "browser_events", 0, offset, at, raw)], LANDING_SCHEMA)
+
+    source, ck = _folder("crash-source"), _folder("crash-checkpoint")
+    store = TableStore(spark, _folder("crash-store"))
+    stream = lambda: S.landing_streams(spark, {"browser": f"{source}/browser"})
+    message(1, 1).write.parquet(f"{source}/browser/piece=0")
+    S.events_over_time_stream(stream(), store, ck)
+    message(31, 2).write.parquet(f"{source}/browser/piece=1")
+    upsert = TableStore.upsert
+
+    def broken(self, changed, table, *args, **kwargs):
+        if table == S.COUNTS_TABLE:
+            raise RuntimeError("stopped between two tables")
+        return upsert(self, changed, table, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "upsert", broken)
+    with pytest.raises(Exception, match="stopped between two tables"):
+        S.events_over_time_stream(stream(), store, ck)
+    monkeypatch.setattr(TableStore, "upsert", upsert)
+    S.events_over_time_stream(stream(), store, ck)
+    assert [(r["bucket_start"].minute, r["events"]) for r in S.read_bucket_counts(store).collect()] == [(30, 1)]
+
+
+def test_context_before_events_and_empty_feeds(spark, landing):
+    none = landing["browser"].limit(0)
+    run = batch.run_batch(spark, dict(landing, location=none), TableStore(spark, _folder("one-empty")))
+    assert ("ods", "location_event") in run.written
+    source = _folder("context-first")
+    landing["device"].limit(20).write.parquet(f"{source}/device")
+    store = TableStore(spark, _folder("context-store"))
+    S.late_context_repair(S.landing_streams(spark, {"device": f"{source}/device"}), store, _folder("context-checkpoint"))
+    assert store.read("event").count() == 0 and store.read("click").count() > 0
+
+
+def test_rows_that_land_late_with_an_earlier_load_time_are_read(spark, landing):
+    store = TableStore(spark, _folder("late-rows"))
+    latest = landing["browser"].agg(F.max("ingest_ts")).first()[0]
+    late = landing["browser"].filter(F.col("ingest_ts") >= F.lit(latest - dt.timedelta(hours=6))).filter("kafka_offset % 2 = 0")
+    batch.refresh_incremental(spark, dict(landing, browser=landing["browser"].exceptAll(late)), store)
+    batch.refresh_incremental(spark, landing, store)
+    full = TableStore(spark, _folder("late-rows-full"))
+    batch.refresh_incremental(spark, landing, full)
+    for table in (batch.EVENT_TABLE, "browser_event_errors"):
+        assert rows(store.read(table).drop("dds_update_ts").collect()) == rows(full.read(table).drop("dds_update_ts").collect())
+
+
+def test_published_lines_land_beside_direct_rows(spark):
+    folder = _folder("publish")
+    spark.createDataFrame([(f"{{\"n\":{i}}}",) for i in range(50)], "value string").repartition(4).write.text(f"{folder}/files")
+    lines = L.read_lines(spark, f"{folder}/files")
+    L.publish(L.topic_messages(lines, "geo"), {"format": "parquet", "path": f"{folder}/topic"})
+    S.land_feeds(spark, {"geo": {"format": "parquet", "path": f"{folder}/topic"}}, f"{folder}/landing", f"{folder}/ck")
+    L.append_landing(L.load_raw(lines), f"{folder}/landing", "geo")
+    landed = read_landed(spark, f"{folder}/landing", "geo")
+    assert landed.count() == 100 and landed.filter("kafka_ts is null or kafka_partition is null").count() == 0
+    assert sorted(r["kafka_offset"] for r in landed.filter("kafka_offset >= 0").collect()) == list(range(50))
