@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import fresh_folder
-from clicklake.operators import dashboard, entities, marts, metrics, quality, typed, versions
-from clicklake.plans import batch
+from clicklake.operators import dashboard, entities, marts, metrics, panels, quality, typed, versions
+from clicklake.plans import batch, catalog
 from clicklake.plans.layers import Layers
 from clicklake.sources.landing import FEEDS, read_all_landing, read_landing, read_table, with_feed_name
 from clicklake.sources.tables import TableStore
@@ -40,9 +40,8 @@ def _typed_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 def _quarantine_job(spark: SparkSession, root: str, feed: str) -> DataFrame:
     spec = typed.SPECS[feed]
-    store = _store(spark, f"errors-{feed}")
-    batch.write_typed_layer_feed(store, read_landing(spark, root, feed), spec)
-    return store.read(spec.errors_table)
+    parsed = typed.parse_feed(read_landing(spark, root, feed), spec)
+    return _store(spark, f"errors-{feed}").write(typed.quarantine(parsed), spec.errors_table)
 
 
 def ods_browser_load(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +260,16 @@ def chart_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly user cohorts and how many come back."""
+    return marts.user_retention(_layers(spark, root).enriched)
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with its buyer's first and last campaign."""
+    return marts.purchase_attribution(_layers(spark, root).enriched)
+
+
 # -- quality ------------------------------------------------------------------------------
 
 def _tables(layers: Layers) -> list[quality.TableRef]:
@@ -354,6 +363,11 @@ def materialize_marts(spark: SparkSession, root: str) -> DataFrame:
     return batch.materialize_marts(store, enriched, [FILTER_START, FILTER_END])
 
 
+def warehouse_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """All tables and mart views created, filled and counted by name."""
+    return catalog.build(spark, read_all_landing(spark, root), fresh_folder(spark, "warehouse"))
+
+
 def storage_profile(spark: SparkSession, root: str) -> DataFrame:
     """Tables, rows and bytes per layer of a warehouse written by the batch run."""
     store = _store(spark, "storage")
@@ -412,6 +426,11 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     return metrics.consumer_lag(with_feed_name(read_all_landing(spark, root)))
 
 
+def metric_panels(spark: SparkSession, root: str) -> DataFrame:
+    """The default monitoring panels at every minute."""
+    return panels.metric_panels(_samples(spark, root))
+
+
 def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Firings, first alert and final state per rule and series."""
     return metrics.evaluate_alerts(_samples(spark, root), read_table(spark, root, "alert_rules"))

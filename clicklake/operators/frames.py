@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklake.config import scratch_root
+from clicklake.config import fresh_folder
 
 
 def one_row(*parts: DataFrame) -> DataFrame:
@@ -28,14 +28,13 @@ def stacked(parts: list[DataFrame]) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written as a reliable checkpoint.
-
-    For operators that read one input in two branches (rows, and a per-key
-    summary joined back): without it each branch would recompute the whole
-    upstream plan (for the enriched view: four parses, deduplications and
-    joins). The checkpoint lives under the session's checkpoint directory
-    (a shared folder on a cluster), so it survives lost executors and cuts
-    the lineage. Only the few columns the operator needs are written.
+    """``df`` computed once and read back from Parquet in the shared scratch folder.
+
+    For operators that read one input in several branches: without it each
+    branch would recompute the whole upstream plan (for the enriched view: four
+    parses, deduplications and joins). The files outlive a lost executor and cut
+    the lineage, and each branch reads only the columns it needs.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = fresh_folder(df.sparkSession, "intermediate")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklake.functions.scalars import floor_micros, minutes_crossed
+from clicklake.functions.scalars import floor_micros, minutes_crossed, ratio_or_zero, utc_date
 from clicklake.operators.frames import checkpointed
 
 TRAFFIC_DIMENSIONS = ("event_date", "geo_country", "device_type", "browser_name", "utm_source", "utm_medium")
@@ -184,6 +184,57 @@ def sessionize(enriched: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
     )
 
 
+def user_retention(enriched: DataFrame) -> DataFrame:
+    """Weekly cohorts: of the users first seen in a week, how many are back in each later one.
+
+    Weeks begin on Monday 00:00 UTC. Events without user or time are left out.
+    Events are reduced to one row per user and week before anything is joined.
+    """
+    day = utc_date(F.col("event_ts"))
+    known = enriched.filter(F.col("user_domain_id").isNotNull() & F.col("event_ts").isNotNull())
+    weeks = checkpointed(known.select("user_domain_id", F.date_sub(day, F.weekday(day)).alias("week")).distinct())
+    first = weeks.groupBy("user_domain_id").agg(F.min("week").alias("cohort_week"))
+    number = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = weeks.join(first, "user_domain_id").groupBy("cohort_week", number.alias("week_number")).agg(F.count("*").alias("active_users"))
+    sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week", "week_number", "cohort_users", "active_users", ratio_or_zero(F.col("active_users"), F.col("cohort_users")).alias("retention"))
+
+
+def purchase_attribution(enriched: DataFrame) -> DataFrame:
+    """Each purchase with the number of campaign touches of its buyer up to it, the first and the last.
+
+    A touch is an event with a user, a time and a non-empty source. Purchases
+    without user, time or touch stay, with 0 touches.
+
+    As in :func:`sessionize`, a user's events are ordered day by day, and one
+    summary row per user and day carries over what earlier days hold, so no
+    window has all events of one very active user.
+    """
+    picked = ("source", "medium", "campaign")
+    touch = F.struct("event_ts", "event_id", *(F.col(f"utm_{c}").alias(c) for c in picked))
+    is_touch = (F.coalesce("utm_source", F.lit("")) != "") & F.col("user_domain_id").isNotNull() & F.col("event_ts").isNotNull()
+    bought = F.col("event_type") == "purchase"
+    rows = checkpointed(enriched.filter(is_touch | bought).select(
+        "event_id", "user_domain_id", "event_ts", F.coalesce(bought, F.lit(False)).alias("_bought"), F.when(is_touch, touch).alias("_touch"),
+        utc_date(F.col("event_ts")).alias("_day")))
+    keyed = rows.filter(F.col("user_domain_id").isNotNull() & F.col("event_ts").isNotNull())
+    so_far = Window.partitionBy("user_domain_id", "_day").orderBy("event_ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    figures = {"n": F.count, "first": F.min, "last": F.max}
+    inside = keyed.select("*", *(f("_touch").over(so_far).alias(f"_{k}") for k, f in figures.items())).filter("_bought")
+    days = keyed.groupBy("user_domain_id", "_day").agg(*(f("_touch").alias(k) for k, f in figures.items()))
+    earlier = Window.partitionBy("user_domain_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("user_domain_id", "_day", F.sum("n").over(earlier).alias("n"), F.min("first").over(earlier).alias("first"),
+                         F.max("last").over(earlier).alias("last"))
+    found = inside.join(before, ["user_domain_id", "_day"]).select(
+        "event_id", "user_domain_id", "event_ts", (F.col("_n") + F.coalesce("n", F.lit(0))).alias("touches"),
+        F.coalesce("first", "_first").alias("first"), F.coalesce("_last", "last").alias("last"))
+    unknown = rows.filter(F.col("_bought") & (F.col("user_domain_id").isNull() | F.col("event_ts").isNull())).select(
+        "event_id", "user_domain_id", "event_ts", F.lit(0).cast("bigint").alias("touches"), F.col("_touch").alias("first"), F.col("_touch").alias("last"))
+    return found.unionByName(unknown).select(
+        "event_id", "user_domain_id", "event_ts", "touches", *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("first", "last") for c in picked))
+
+
 def page_transitions(enriched: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Two-step page transitions within visits, counted per day and ranked.
 
