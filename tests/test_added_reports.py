@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import re
 import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklake.operators import marts, panels
-from clicklake.plans import catalog
+from clicklake.plans import batch, catalog
 from clicklake.plans.layers import Layers
 from clicklake.sources.landing import read_all_landing
 from support import rows
@@ -130,3 +133,19 @@ def test_warehouse_by_name(spark, odd_dir, enriched):
         by_name = spark.sql(f"SELECT * FROM dm.v_{name}")
         want = getattr(marts, name)(enriched)
         assert by_name.columns == want.columns and rows(by_name.collect()) == rows(want.collect()), name
+
+
+def test_sketched_uniques_are_exact_on_small_days(enriched):
+    found = marts.approx_daily_uniques(enriched)
+    exact = enriched.filter("event_date is not null").groupBy("event_date").agg(
+        F.count("*"), F.countDistinct("user_domain_id"), F.countDistinct("click_id"))
+    assert rows(found.collect()) == rows(exact.collect())
+
+
+def test_storage_profile_counts_rows_and_bytes_of_files(spark):
+    folder = tempfile.mkdtemp(prefix="profile-")
+    spark.range(1500).repartition(3).write.parquet(f"{folder}/a")
+    spark.range(10).write.parquet(f"{folder}/b")
+    size = sum(os.path.getsize(f) for t in "ab" for f in glob.glob(f"{folder}/{t}/*.parquet"))
+    profile = batch.storage_profile({"stg": [spark.read.parquet(f"{folder}/{t}") for t in "ab"]}).first()
+    assert tuple(profile)[:5] == ("stg", 2, 1510, size, "1.51 thousand")
