@@ -10,9 +10,11 @@ their sets' Jaccard similarity reaches a threshold.
    Documents that meet in this way form candidate groups. Copies have one set
    and count as one node; tasks link what they can see before they send it.
 3. Groups are cut into tiles of bounded size, and each pair of tiles is searched
-   by one task. Hashed bitmaps bound every overlap from above by bit counts; only
-   pairs that pass are intersected exactly. A node found linked is not looked at
-   again for the same group, so a group of near copies never costs all its pairs.
+   by one task, each set against those of its size band. Hashed bitmaps bound every
+   overlap from above by bit counts and part the groups into smaller ones; only
+   these fetch their texts, whose sorted shingle arrays are intersected exactly. A
+   node once reached is not looked at again for the same tiles, so a group of near
+   copies never costs all its pairs.
 """
 
 from __future__ import annotations
@@ -23,17 +25,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.llm.components import connected_components
 from clicklake.llm.stored import stored
 from clicklake.llm.text_arrays import blocks, lower_ascii, mix, span_hashes, words
 
-_COUNTER_BITS = 20
+_COUNTER_BITS = 22
 _COUNTERS_PER_ROW = 1 << 14
 _POSTINGS_AT_ONCE = 1_000_000
-_SIGNATURE_WORDS = 16
+_LEAST_BITS = 2048
+_TILE_NODES = 4096
 _TILE_SHINGLES = 2_000_000
 
 
@@ -82,31 +85,72 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles + place)) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of a set: one bit per shingle, chosen by its hash; larger sets have wider bitmaps, by powers of two."""
+    bits = np.zeros(max(_LEAST_BITS, 1 << (2 * len(shingles)).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+class Signatures:
+    """Bitmaps of many sets, in one matrix per width."""
+
+    def __init__(self, size: np.ndarray, bitmaps: list[np.ndarray]):
+        self.size = size
+        self.width = np.array([len(b) for b in bitmaps], np.int64)
+        self.rows = {w: np.stack([b for b in bitmaps if len(b) == w]) for w in set(self.width.tolist())}
+        self.place = np.zeros(len(bitmaps), np.int64)
+        for w, rows in self.rows.items():
+            self.place[self.width == w] = np.arange(len(rows))
+
+    def most_shared(self, at: int, near: np.ndarray) -> np.ndarray:
+        """Upper bound of what the set ``at`` shares with each set of ``near``.
+
+        Each bit that only one side has stands for a shingle that only it has.
+        A wider bitmap is folded to the narrower one's width first.
+        """
+        most = np.zeros(len(near), np.int64)
+        for w in set(self.width[near].tolist()):
+            mine = self.width[near] == w
+            own, others = self.rows[self.width[at]][self.place[at]], self.rows[w][self.place[near[mine]]]
+            width = min(w, int(self.width[at]))
+            own = np.bitwise_or.reduce(own.reshape(-1, width), axis=0)
+            others = np.bitwise_or.reduce(others.reshape(len(others), -1, width), axis=1)
+            most[mine] = np.minimum(
+                self.size[at] - np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64),
+                self.size[near[mine]] - np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64),
+            )
+        return most
+
+
 def _describe(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """A row per document with its node and set size, and at the end rows of shingle counters."""
-    names = ["doc", "text_key", "node", "size", "part", "counters"]
-    counters = np.zeros(1 << _COUNTER_BITS, np.uint32)
+    names = ["doc", "text_key", "node", "size", "signature", "part", "counters"]
+    counters = np.zeros(1 << _COUNTER_BITS, np.uint8)
     for batch in batches:
-        nodes, sizes = [], []
+        nodes, sizes, signatures = [], [], []
         for shingles in shingle_sets(batch.column("text"), rule):
-            np.add.at(counters, _slot(shingles), 1)
+            slot = _slot(shingles)
+            counters[slot] = np.minimum(counters[slot], 254) + 1  # a task counts up to 255, enough to tell common from rare
             nodes.append(_node(shingles))
             sizes.append(len(shingles))
+            signatures.append(signature(shingles).tobytes())
         nothing = pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), *nothing], names)
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), *nothing], names)
     if counters.any():
         rows = [c.tobytes() for c in counters.reshape(-1, _COUNTERS_PER_ROW)]
-        nothing = [pa.nulls(len(rows), pa.int64())] * 4
+        nothing = [pa.nulls(len(rows), pa.int64())] * 4 + [pa.nulls(len(rows), pa.binary())]
         yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], names)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part's counters over all rows, as one byte each on a logarithmic scale, which keeps their order."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, raw in zip(batch.column("part").to_pylist(), batch.column("counters")):
-            sums[part] = sums.get(part, 0) + np.frombuffer(raw.as_buffer(), np.uint32).astype(np.int64)
+            sums[part] = sums.get(part, 0) + np.frombuffer(raw.as_buffer(), np.uint8).astype(np.int64)
     if sums:
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counters"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([np.minimum(8 * np.log2(1 + s), 255).astype(np.uint8).tobytes() for s in sums.values()], pa.binary())], ["part", "counters"])
 
 
 def _links(token: np.ndarray, band: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,19 +221,15 @@ def _candidate_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
 
 
-def linked(sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
-    """Edges that join exactly the sets which links join, directly or through others.
+def spanning_edges(size: np.ndarray, signatures: Signatures, rule: Rule, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Edges that join just those sets which links join, directly or through others.
 
-    Goes from each set to those not yet reached, so no pair within a group found
-    together is looked at twice.
+    With ``sets`` (sorted shingles) links are exact. Without them every pair that
+    the bitmaps allow counts as a link, so no true one is missing. Goes from each
+    set to those not yet reached, so nothing reached is looked at twice.
     """
-    size = np.array([len(s) for s in sets])
-    signature = np.zeros((len(sets), _SIGNATURE_WORDS), np.uint64)
-    for row, shingles in enumerate(sets):
-        bit = shingles % np.uint64(64 * _SIGNATURE_WORDS)
-        np.bitwise_or.at(signature[row], (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
     rest = np.argsort(size, kind="stable")
-    edges = []
+    edges: list[tuple[int, int]] = []
     reached: list[int] = []
     while len(rest):
         if not reached:
@@ -197,18 +237,13 @@ def linked(sets: list[np.ndarray], rule: Rule) -> list[tuple[int, int]]:
         at = reached.pop()
         low, high = np.searchsorted(size[rest], [-(-size[at] * rule.percent // 100), size[at] * 100 // rule.percent + 1])
         near = rest[low:high]
-        # each bit that only one side has stands for a shingle that only it has
-        most = np.minimum(
-            size[at] - np.bitwise_count(signature[at] & ~signature[near]).sum(axis=1, dtype=np.int64),
-            size[near] - np.bitwise_count(signature[near] & ~signature[at]).sum(axis=1, dtype=np.int64),
-        )
-        close = np.flatnonzero(_similar(most, size[at], size[near], rule))
-        if not len(close):
-            continue
-        merged = np.concatenate([sets[i] for i in near[close]])
-        found = np.minimum(np.searchsorted(sets[at], merged), size[at] - 1)
-        shared = np.add.reduceat((sets[at][found] == merged).astype(np.int64), np.append(0, np.cumsum(size[near[close]])[:-1]))
-        hit = close[_similar(shared, size[at], size[near[close]], rule)]
+        most = signatures.most_shared(at, near)
+        hit = np.flatnonzero(_similar(most, size[at], size[near], rule))
+        if sets is not None and len(hit):
+            merged = np.concatenate([sets[i] for i in near[hit]])
+            found = np.minimum(np.searchsorted(sets[at], merged), size[at] - 1)
+            shared = np.add.reduceat((sets[at][found] == merged).astype(np.int64), np.append(0, np.cumsum(size[near[hit]])[:-1]))
+            hit = hit[_similar(shared, size[at], size[near[hit]], rule)]
         edges += [(at, int(i)) for i in near[hit]]
         reached += near[hit].tolist()
         rest = np.delete(rest, low + hit)
@@ -220,13 +255,31 @@ def _similar(shared: np.ndarray, one: int, others: np.ndarray, rule: Rule) -> np
 
 
 def _search(tile: pa.Table, rule: Rule) -> pa.Table:
+    """Edges within a pair of tiles: by exact sets where rows have a text, else by signatures."""
     nodes = tile.column("node").to_pylist()
-    texts = (text for chunk in tile.column("text").chunks for text in chunk)
-    sets = list(shingle_sets((t.as_py() for t in texts), rule))
-    edges = linked(sets, rule)
+    if "text" in tile.column_names:
+        sets = list(shingle_sets((t.as_py() for chunk in tile.column("text").chunks for t in chunk), rule))
+        size = np.array([len(s) for s in sets])
+        bitmaps = [signature(s) for s in sets]
+    else:
+        sets = None
+        size = tile.column("size").to_numpy()
+        bitmaps = [np.frombuffer(raw, np.uint64) for raw in tile.column("signature").to_pylist()]
+    edges = spanning_edges(size, Signatures(size, bitmaps), rule, sets)
     return pa.table({"a": pa.array([nodes[i] for i, _ in edges], pa.int64()), "b": pa.array([nodes[j] for _, j in edges], pa.int64())})
 
 
+def _tiled(nodes: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Rows (node, component, ...) once for each pair of tiles (low, high) they belong to.
+
+    A component is dealt into as many tiles as keep each near ``most`` of the summed weight.
+    """
+    tiles = nodes.groupBy("component").agg(F.ceil(F.sum(weight) / most).alias("tiles"))
+    placed = nodes.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return placed.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "tile", "other")
+
+
 def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Each document's shingle count and group, for documents (doc_id, text).
 
@@ -237,26 +290,30 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """
     lowest = F.lit(-(2**63))
     texts = docs.select(F.coalesce("doc_id", lowest).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
-    described = texts.mapInArrow(lambda b: _describe(b, rule), "doc long, text_key long, node long, size long, part int, counters binary")
+    columns = "doc long, text_key long, node long, size long, signature binary, part int, counters binary"
+    described = texts.mapInArrow(lambda b: _describe(b, rule), columns)
     described = stored(described, "shingle-sets")
-    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+    counts = np.zeros(1 << _COUNTER_BITS, np.uint8)
     parts = described.where("part is not null").select("part", "counters").repartition("part").mapInArrow(_add_up, "part int, counters binary")
     for row in parts.collect():  # a table of fixed size, whatever the input
-        counts[row.part * _COUNTERS_PER_ROW : (row.part + 1) * _COUNTERS_PER_ROW] = np.frombuffer(row.counters, np.int64)
-    counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+        counts[row.part * _COUNTERS_PER_ROW : (row.part + 1) * _COUNTERS_PER_ROW] = np.frombuffer(row.counters, np.uint8)
 
     met = texts.select("text").mapInArrow(lambda b: _meet(b, rule, counts), "token long, band long, node long, other long")
     candidates = connected_components(met.repartition("token").sortWithinPartitions("token", "band").mapInArrow(_candidate_edges, "a long, b long"))
 
-    members = described.where("part is null and size > 0")
-    nodes = members.groupBy("node").agg(F.min(F.struct("doc", "text_key")).alias("one"), F.first("size").alias("size")).join(candidates, "node")
-    tiles = nodes.groupBy("component").agg(F.ceil(F.sum("size") / _TILE_SHINGLES).alias("tiles"))
-    placed = nodes.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-    placed = placed.select("one.doc", "one.text_key", "node", "component", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    placed = placed.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-    full = placed.join(texts, ["doc", "text_key"])
-    links = full.select("component", "low", "high", "node", "text").groupBy("component", "low", "high").applyInArrow(lambda t: _search(t, rule), "a long, b long")
+    members = described.where("part is null and size > 0").select("doc", "text_key", "node", "size", "signature")
+    nodes = members.groupBy("node").agg(F.min(F.struct("doc", "text_key", "size", "signature")).alias("one"))
+    nodes = nodes.select("node", "one.*")
+    pair = ["component", "low", "high"]
+    search = lambda tile: _search(tile, rule)
+    near = _tiled(nodes.join(candidates, "node").select("node", "component", "size", "signature"), F.lit(1), _TILE_NODES)
+    possible = connected_components(near.groupBy(pair).applyInArrow(search, "a long, b long"))
+
+    closer = _tiled(nodes.drop("signature").join(possible, "node"), F.col("size"), _TILE_SHINGLES)
+    full = closer.join(texts, ["doc", "text_key"]).select(*pair, "node", "text")
+    links = full.groupBy(pair).applyInArrow(search, "a long, b long")
 
+    members = members.drop("signature")
     groups = members.join(connected_components(links).withColumnRenamed("component", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("doc").alias("component_id"))
     found = groups.join(least, "root").select("doc", "text_key", F.col("size").alias("n_shingles"), "component_id")
