@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import fresh_folder
-from clicklake.operators import dashboard, entities, marts, metrics, panels, quality, typed, versions
+from clicklake.operators import dashboard, entities, field_profile, marts, metrics, panels, quality, scheduler, typed, versions
 from clicklake.plans import batch, catalog
 from clicklake.plans.layers import Layers
 from clicklake.sources.landing import FEEDS, read_all_landing, read_landing, read_table, with_feed_name
@@ -380,6 +380,11 @@ def storage_profile(spark: SparkSession, root: str) -> DataFrame:
     return batch.storage_profile(layers)
 
 
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the feeds deliver, by JSON type, with how well it is filled."""
+    return field_profile.field_profile(read_all_landing(spark, root))
+
+
 # -- monitoring -------------------------------------------------------------------------------
 
 def _samples(spark: SparkSession, root: str) -> DataFrame:
@@ -391,6 +396,11 @@ def map_metric_names(spark: SparkSession, root: str) -> DataFrame:
     return metrics.map_metric_names(read_table(spark, root, "statsd_lines"))
 
 
+def scheduler_series(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals, gauges and timer series of the scheduler at every scrape."""
+    return scheduler.scheduler_series(read_table(spark, root, "statsd_lines"))
+
+
 def latest_metric_value(spark: SparkSession, root: str) -> DataFrame:
     """Newest sample of every series."""
     return metrics.latest_value(_samples(spark, root))
