@@ -114,7 +114,7 @@ def _send(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
 
 
 class _Earlier:
-    """Compares the windows of rows sorted by route; remembers those of the route it is in."""
+    """Compares the windows of rows sorted by route and document; remembers those of the route it is in."""
 
     def __init__(self) -> None:
         self.route: int | None = None
@@ -174,7 +174,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document (doc, text, text_key) the ``spans`` (start, length) of windows that a smaller ``doc`` has too."""
     sent = docs.select("doc", "text_key", "text").mapInArrow(lambda batches: _send(batches, window), _RUNS)
-    dealt = sent.repartition("route").sortWithinPartitions("route")
+    dealt = sent.repartition("route").sortWithinPartitions("route", "doc")
     return dealt.mapInArrow(_find, _MARKS).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 

@@ -86,9 +86,9 @@ def test_similar_groups(docs, rows):
     assert sorted((number(r["doc_id"]), r["n_shingles"], number(r["component_id"])) for r in got) == want
 
 
-def test_repeated_passages(docs, rows):
-    window = 12
-    texts = [(d, re.findall(r"[^\x20\x09-\x0D]+", t)) for d, t in _plain(rows)]
+def _without_repeats(plain, window):
+    """What is left of each (id, text), by comparing all windows as they are."""
+    texts = [(d, re.findall(r"[^\x20\x09-\x0D]+", t)) for d, t in plain]
     first: dict[tuple, int] = {}
     for doc, words in texts:
         for i in range(len(words) - window + 1):
@@ -98,8 +98,33 @@ def test_repeated_passages(docs, rows):
     for doc, words in texts:
         gone = {k for i in range(len(words) - window + 1) if first[tuple(words[i : i + window])] < doc for k in range(i, i + window)}
         want.append((doc, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    got = passages.without_repeated_passages(docs.drop("passages"), window).select("doc_id", "passages.*").collect()
-    assert sorted((LOWEST if r[0] is None else r[0], *r[1:]) for r in got) == sorted(want)
+    return sorted(want)
+
+
+def test_repeated_passages(docs, rows):
+    got = passages.without_repeated_passages(docs.drop("passages"), 12).select("doc_id", "passages.*").collect()
+    assert sorted((LOWEST if r[0] is None else r[0], *r[1:]) for r in got) == _without_repeats(_plain(rows), 12)
+
+
+@pytest.fixture(scope="module")
+def phrased():
+    """Made-up documents, largest id first, that hold parts of one phrase between words of their own."""
+    chance = random.Random(7)
+    own = lambda: [f"w{chance.randrange(10**6)}" for _ in range(12)]
+    phrase = own() + own() + own()
+    return [(i, " ".join(own() + phrase[i % 5 : 14 + i % 23] + own())) for i in reversed(range(90))]
+
+
+def test_repeated_passages_over_many_batches(spark, phrased):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3")
+    try:
+        table = spark.createDataFrame(phrased, "doc_id long, text string")
+        got = passages.without_repeated_passages(table, 12).select("doc_id", "passages.*").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(map(tuple, got)) == _without_repeats(phrased, 12)
 
 
 def test_fingerprints(docs, rows):
