@@ -31,7 +31,7 @@ WINDOW_WORDS = 50
 _ANCHOR_WORDS = 8
 _WINDOWS_AT_ONCE = 2_000_000
 _LONGEST_RUN = 4_096
-_HASH_BYTES = 5
+_HASH_BYTES = 8
 _MARKS = "doc long, text_key long, start int, length int"
 _RUNS = f"route long, {_MARKS}, windows binary"
 
@@ -75,7 +75,7 @@ def _window_runs(batch: pa.RecordBatch, window: int) -> Iterator[Runs]:
         head = np.flatnonzero(new)
         yield Runs(
             anchor[head], docs[block.row + row[head]], keys[block.row + row[head]], place[head],
-            np.diff(np.append(head, len(at))), own >> np.uint64(64 - 8 * _HASH_BYTES),
+            np.diff(np.append(head, len(at))), own,
         )
 
 
@@ -89,7 +89,7 @@ def _settle(runs: Runs) -> pa.RecordBatch:
     later = runs.doc > least[own]
     # decided rows are dealt out by document, as one passage may have very many of them
     route = np.where(later, mix(runs.doc.astype(np.uint64) + runs.start.astype(np.uint64)), runs.route)
-    raw = runs.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+    raw = runs.hashes.astype("<u8").tobytes()
     stop = (last * _HASH_BYTES).tolist()
     payload = [None if gone else raw[a:b] for gone, a, b in zip(later.tolist(), [0, *stop], stop)]
     return pa.RecordBatch.from_arrays(
@@ -123,9 +123,7 @@ class _Earlier:
 
     def repeats(self, route: np.ndarray, doc: np.ndarray, length: np.ndarray, payload: list[bytes]) -> np.ndarray:
         """For each window of the rows, whether a smaller document has it."""
-        raw = np.zeros((int(length.sum()), 8), np.uint8)
-        raw[:, :_HASH_BYTES] = np.frombuffer(b"".join(payload), np.uint8).reshape(-1, _HASH_BYTES)
-        keys = mix(np.repeat(mix(route.view(np.uint64)), length) + raw.view("<u8").ravel())
+        keys = np.frombuffer(b"".join(payload), "<u8")
         docs = np.repeat(doc, length)
         carried = len(self.keys) if self.route == route[0] else 0
         if carried:

@@ -127,6 +127,21 @@ def test_repeated_passages_over_many_batches(spark, phrased):
     assert sorted(map(tuple, got)) == _without_repeats(phrased, 12)
 
 
+#: Made-up words whose hash is smaller than that of nearly any other eight.
+LEADING = "n1882 n3049 n4853 n3891 n4615 n2102 n440 n3029"
+
+
+def _check_in_one_task(spark, texts, window):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = passages.without_repeated_passages(table, window).select("doc_id", "passages.*").collect()
+    assert sorted(map(tuple, got)) == _without_repeats(enumerate(texts), window)
+
+
+def test_windows_whose_hashes_start_alike_differ(spark):
+    # the hashes of these two texts agree in their first 40 bits
+    _check_in_one_task(spark, [f"{LEADING} n3092 n1761 n471 n668", f"{LEADING} n2864 n2159 n2614 n186"], 12)
+
+
 def test_fingerprints(docs, rows):
     ordered = sorted(_plain(rows), reverse=True)
     want = []
