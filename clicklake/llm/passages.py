@@ -82,7 +82,9 @@ def _window_runs(batch: pa.RecordBatch, window: int) -> Iterator[Runs]:
 def _settle(runs: Runs) -> pa.RecordBatch:
     """Rows to send: of equal runs those of the smallest document whole, the others as already decided."""
     last = np.cumsum(runs.length)
-    equal = mix(runs.route + mix(runs.hashes[last - 1] + (runs.hashes[last - runs.length] << np.uint64(24)) + runs.length.astype(np.uint64)))
+    place = np.arange(len(runs.hashes)) - np.repeat(last - runs.length, runs.length)
+    # a sum over every window and its place, as runs that begin and end alike can differ in between
+    equal = np.add.reduceat(mix(runs.hashes + mix(place.astype(np.uint64) + np.uint64(1))), last - runs.length)
     _, _, own = distinct(equal)
     least = np.full(own.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, own, runs.doc)

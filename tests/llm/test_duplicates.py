@@ -142,6 +142,11 @@ def test_windows_whose_hashes_start_alike_differ(spark):
     _check_in_one_task(spark, [f"{LEADING} n3092 n1761 n471 n668", f"{LEADING} n2864 n2159 n2614 n186"], 12)
 
 
+def test_edited_word_between_refrains_stays(spark):
+    verses = [f"{LEADING} v{i}" for i in range(12)]
+    _check_in_one_task(spark, [" ".join(verses), " ".join([*verses[:6], f"{LEADING} edited", *verses[7:]])], 20)
+
+
 def test_fingerprints(docs, rows):
     ordered = sorted(_plain(rows), reverse=True)
     want = []
