@@ -6,10 +6,14 @@ covers it also starts in a document with a smaller id.
 Windows are compared by hash, grouped so that equal windows always meet: each
 window belongs to the smallest hash among the short word runs inside it, which
 depends on its words alone, and neighbouring windows mostly share it, so they
-travel together in one row. Before anything is sent, each task settles what it
-can see for itself: of equal rows of windows only the one of the smallest
-document goes on. A passage that a third of all documents hold therefore costs
-a few rows per task, not one per document.
+travel together in one row. Word runs with very many windows are counted first;
+their windows go by their own hash instead, so a phrase that a third of all
+documents hold does not end in one task.
+
+Before anything is sent, each task settles what it can see for itself: of equal
+rows of windows only the one of the smallest document goes on. A passage that a
+third of all documents hold therefore costs a few rows per task, not one per
+document.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ WINDOW_WORDS = 50
 _ANCHOR_WORDS = 8
 _WINDOWS_AT_ONCE = 2_000_000
 _LONGEST_RUN = 4_096
+_MOST_WINDOWS = 100_000
 _HASH_BYTES = 8
 _MARKS = "doc long, text_key long, start int, length int"
 _RUNS = f"route long, {_MARKS}, windows binary"
@@ -52,8 +57,8 @@ class Runs:
         return cls(*(np.concatenate([getattr(p, name) for p in parts]) for name in cls.__dataclass_fields__))
 
 
-def _window_runs(batch: pa.RecordBatch, window: int) -> Iterator[Runs]:
-    """The runs of windows of a batch's texts, block by block."""
+def _window_runs(batch: pa.RecordBatch, window: int, busy: np.ndarray) -> Iterator[Runs]:
+    """The runs of windows of a batch's texts, block by block; windows with a ``busy`` anchor have their own hash as route."""
     docs, keys = (batch.column(c).to_numpy() for c in ("doc", "text_key"))
     inner = min(_ANCHOR_WORDS, window)
     for block in blocks(batch.column("text")):
@@ -69,6 +74,7 @@ def _window_runs(batch: pa.RecordBatch, window: int) -> Iterator[Runs]:
         at, row, anchor, own = at[whole], row[whole], anchor[whole], own[whole]
         if not len(at):
             continue
+        anchor = np.where(np.isin(anchor, busy), own, anchor)
         place = at - first[row]
         new = np.ones(len(at), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (place[1:] % _LONGEST_RUN == 0)
@@ -91,28 +97,53 @@ def _settle(runs: Runs) -> pa.RecordBatch:
     later = runs.doc > least[own]
     # decided rows are dealt out by document, as one passage may have very many of them
     route = np.where(later, mix(runs.doc.astype(np.uint64) + runs.start.astype(np.uint64)), runs.route)
+    # decided rows that continue each other become one
+    follows = later[1:] & later[:-1] & (runs.start[1:] == (runs.start + runs.length)[:-1])
+    follows &= (runs.doc[1:] == runs.doc[:-1]) & (runs.text_key[1:] == runs.text_key[:-1])
+    head = np.flatnonzero(np.append(True, ~follows))
+    length = np.add.reduceat(runs.length, head)
     raw = runs.hashes.astype("<u8").tobytes()
-    stop = (last * _HASH_BYTES).tolist()
-    payload = [None if gone else raw[a:b] for gone, a, b in zip(later.tolist(), [0, *stop], stop)]
+    stop = (np.cumsum(length) * _HASH_BYTES).tolist()
+    payload = [None if gone else raw[a:b] for gone, a, b in zip(later[head].tolist(), [0, *stop], stop)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(route.view(np.int64)), pa.array(runs.doc), pa.array(runs.text_key), pa.array(runs.start.astype(np.int32)),
-         pa.array(runs.length.astype(np.int32)), pa.array(payload, pa.binary())],
+        [pa.array(route[head].view(np.int64)), pa.array(runs.doc[head]), pa.array(runs.text_key[head]), pa.array(runs.start[head].astype(np.int32)),
+         pa.array(length.astype(np.int32)), pa.array(payload, pa.binary())],
         names=["route", "doc", "text_key", "start", "length", "windows"],
     )
 
 
-def _send(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch], window: int, busy: np.ndarray) -> Iterator[Runs]:
+    """The runs of many batches, about ``_WINDOWS_AT_ONCE`` windows at a time."""
     held: list[Runs] = []
     size = 0
     for batch in batches:
-        for runs in _window_runs(batch, window):
+        for runs in _window_runs(batch, window, busy):
             held.append(runs)
             size += len(runs.hashes)
             if size >= _WINDOWS_AT_ONCE:
-                yield _settle(Runs.joined(held))
+                yield Runs.joined(held)
                 held, size = [], 0
     if held:
-        yield _settle(Runs.joined(held))
+        yield Runs.joined(held)
+
+
+def _busy_anchors(docs: DataFrame, window: int, most: int) -> np.ndarray:
+    """Anchors with more than ``most`` windows.
+
+    A task does not report anchors that it meets once among all windows it holds,
+    as these add one run for millions of windows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _gathered(batches, window, np.empty(0, np.uint64)):
+            anchors, _, own = distinct(runs.route)
+            often = np.bincount(own) > 1
+            windows = np.bincount(own, runs.length).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[often].view(np.int64)), pa.array(windows[often])], names=["route", "windows"])
+
+    counted = docs.select("doc", "text_key", "text").mapInArrow(count, "route long, windows long")
+    busy = counted.groupBy("route").agg(F.sum("windows").alias("windows")).where(F.col("windows") > most).select("route").toArrow()
+    return busy.column("route").to_numpy().view(np.uint64)
 
 
 class _Earlier:
@@ -171,10 +202,19 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = stop
 
 
+def routed_windows(docs: DataFrame, window: int = WINDOW_WORDS, most: int = _MOST_WINDOWS) -> DataFrame:
+    """Rows of windows of each document (doc, text, text_key); equal windows have one ``route``.
+
+    A route has at most about ``most`` different windows. Rows without
+    ``windows`` are repeats already.
+    """
+    busy = _busy_anchors(docs, window, most)
+    return docs.select("doc", "text_key", "text").mapInArrow(lambda batches: map(_settle, _gathered(batches, window, busy)), _RUNS)
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document (doc, text, text_key) the ``spans`` (start, length) of windows that a smaller ``doc`` has too."""
-    sent = docs.select("doc", "text_key", "text").mapInArrow(lambda batches: _send(batches, window), _RUNS)
-    dealt = sent.repartition("route").sortWithinPartitions("route", "doc")
+    dealt = routed_windows(docs, window).repartition("route").sortWithinPartitions("route", "doc")
     return dealt.mapInArrow(_find, _MARKS).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 

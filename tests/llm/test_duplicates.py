@@ -7,6 +7,7 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklake.llm import exact_copies, fingerprints, passages, similar_texts
 from clicklake.llm.components import connected_components
@@ -147,6 +148,18 @@ def test_edited_word_between_refrains_stays(spark):
     _check_in_one_task(spark, [" ".join(verses), " ".join([*verses[:6], f"{LEADING} edited", *verses[7:]])], 20)
 
 
+def test_common_phrase_is_spread_over_routes(spark, monkeypatch):
+    chance = random.Random(8)
+    own = lambda: " ".join(f"w{chance.randrange(10**6)}" for _ in range(12))
+    texts = [f"{own()} {LEADING} {own()}" for _ in range(200)]
+    texts += [f"{own()} {texts[i]}" for i in range(0, 200, 7)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc long, text string").withColumn("text_key", F.xxhash64("text"))
+    routes = passages.routed_windows(table, 12, most=50).where("windows is not null").groupBy("route").agg(F.sum("length").alias("n"))
+    assert routes.agg(F.max("n")).first()[0] <= 50
+    monkeypatch.setattr(passages.routed_windows, "__defaults__", (12, 50))
+    _check_in_one_task(spark, texts, 12)
+
+
 def test_fingerprints(docs, rows):
     ordered = sorted(_plain(rows), reverse=True)
     want = []
