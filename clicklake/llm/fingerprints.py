@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.text_arrays import span_hashes, values, window_minimum
 
-GRAM = 16
-WINDOW = 64
+# Any 15 shared characters give a shared mark, so that edited short texts are recognized too.
+GRAM = 8
+WINDOW = 8
 _ROWS_PER_BATCH = 500
 _OUT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"

@@ -180,6 +180,14 @@ def test_winnowing_guarantee_and_rightmost_ties():
     assert fingerprints.winnow("a" * 100, gram=4, window=10).positions.tolist() == list(range(9, 97))
 
 
+def test_edited_short_texts_stay_alike():
+    chance = random.Random(9)
+    letters = lambda n: "".join(chance.choices("abcdefghijklmnop ", k=n))
+    for size in range(23, 118):
+        text = letters(size)
+        assert fingerprints.winnow(text).likeness(fingerprints.winnow(fingerprints.edited(text, letters(200)))) > 0
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (60, 60), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
