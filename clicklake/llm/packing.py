@@ -72,7 +72,7 @@ class Piece:
 
 
 class Packer:
-    """Packs a stream of examples; holds at most ``pool`` of them."""
+    """Packs a stream of examples from a pool of them, which grows where they are too short to fill a sequence."""
 
     def __init__(self, limits: Limits = Limits(), pool: int = 256):
         self.limits = limits
@@ -89,7 +89,16 @@ class Packer:
         self.waiting[at] = example
         self.needs[at] = example.needs()
         while not self.free:
-            yield from self._close(self._fill())
+            if self.needs[:, 0].sum() >= self.limits.tokens or len(self.waiting) >= self.limits.segments:
+                yield from self._close(self._fill())
+            else:
+                self._grow()
+
+    def _grow(self) -> None:
+        size = len(self.waiting)
+        self.free = list(range(size, 2 * size))
+        self.waiting += [None] * size
+        self.needs = np.concatenate([self.needs, np.zeros_like(self.needs)])
 
     def finish(self) -> Iterator[Piece]:
         """Pack what waits. The last sequence is cut into lengths that are powers of two, which need no padding."""

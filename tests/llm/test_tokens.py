@@ -95,6 +95,16 @@ def test_packer_keeps_all_three_limits():
     assert sum(p.length for p in pieces) == sum(e.total for e in examples)
 
 
+@pytest.mark.parametrize(("size", "segments"), [(5, 512), (12, 512), (3, 4096)])
+def test_short_examples_fill_sequences(size, segments):
+    packer = packing.Packer(packing.Limits(segments=segments))
+    held: dict[int, list[int]] = {}
+    for i in range(5000):
+        for p in packer.add(packing.Example(i, bytes(4 * size))):
+            held.setdefault(p.sequence, []).append(p.length)
+    assert held and all(len(s) == segments or sum(s) == 4096 for s in held.values())
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none, word_bpe.read_spec(None)).count() == 0
