@@ -4,9 +4,9 @@ Markup tells most furniture apart: menus, headers, footers, sidebars, adverts,
 forms, notices and reader comments are dropped by their elements and names, and
 a page with an article gives the article's blocks. The text around articles
 joins one token stream per page. Its suffixes, cut at a fixed number of tokens,
-are grouped by host and content; a group with more than one distinct page is a
-substring that the host repeats. Pages without an article lose what such
-substrings cover and keep their unique runs.
+are grouped by host and content; a group with at least half of the host's
+distinct pages, and more than one, is furniture. Pages without an article lose
+what such substrings cover and keep the rest, also sentences that a few pages share.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from clicklake.llm.text_arrays import values
 from clicklake.llm.url_filter import url_parts
 
 SUFFIX_TOKENS = 8
+_FURNITURE_SHARE = 0.5
 
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
@@ -116,14 +117,18 @@ def page_texts(page: Column) -> Column:
 
 
 def repeated_on_host(around: DataFrame, tokens: int = SUFFIX_TOKENS) -> DataFrame:
-    """Per page text (host, text_key, around) the ``spans`` of ``tokens`` tokens that other texts of its host have too.
+    """Per page text (host, text_key, around) the ``spans`` of ``tokens`` tokens that half of its host's texts have.
 
     Pages with the same text are one page here, so copies never erase each other.
     """
-    pages = around.select("host", "text_key", F.split("around", " ").alias("t")).distinct().where(F.size("t") >= tokens)
+    long = around.where(F.size(F.split("around", " ")) >= tokens)
+    pages = long.select("host", "text_key", F.split("around", " ").alias("t")).distinct()
     starts = F.sequence(F.lit(1), F.size("t") - tokens + 1)
-    suffixes = pages.select("host", "text_key", F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("t", i, F.lit(tokens))))).alias("start", "suffix"))
-    groups = suffixes.groupBy("host", "suffix").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other")).where("one <> other")
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("t", i, F.lit(tokens))))
+    shared = pages.select("host", F.explode(F.array_distinct(hashes)).alias("suffix")).groupBy("host", "suffix").agg(F.count("*").alias("n")).where("n > 1")
+    hosts = long.groupBy("host").agg(F.count_distinct("text_key").alias("n_pages"))
+    groups = shared.join(hosts, "host").where(F.col("n") >= F.col("n_pages") * _FURNITURE_SHARE)
+    suffixes = pages.select("host", "text_key", F.posexplode(hashes).alias("start", "suffix"))
     found = suffixes.join(groups, ["host", "suffix"], "left_semi")
     return found.groupBy("host", "text_key").agg(F.collect_list(F.struct("start", F.lit(1).alias("length"))).alias("spans"))
 

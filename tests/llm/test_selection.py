@@ -44,6 +44,15 @@ def test_page_texts(spark):
     assert html_text.main_texts(frame.limit(0)).count() == 0
 
 
+def test_sentences_of_a_few_pages_stay(spark):
+    menu = "Home About Contact Shop News Login Help Terms"
+    quote = "A sentence of ten words that two of them quote."
+    # Made-up pages.
+    texts = [" ".join(f"own{i}x{k}" for k in range(9)) + f" {quote}" * (i < 2) for i in range(8)]
+    frame = spark.createDataFrame([(i, f"http://a.x/{i}", f"<div>{menu}</div><p>{t}</p>") for i, t in enumerate(texts)], "page_id long, url string, html string")
+    assert sorted((r["page_id"], r["text"]) for r in html_text.main_texts(frame).collect()) == list(enumerate(texts))
+
+
 @pytest.fixture(scope="module")
 def small(small_dir):
     return os.path.join(os.path.dirname(small_dir), "sf0.01")
