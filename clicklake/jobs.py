@@ -92,10 +92,10 @@ def reconcile_keys(spark: SparkSession, root: str) -> DataFrame:
 # -- event and visit tables ---------------------------------------------------------
 
 def dds_event_build(spark: SparkSession, root: str) -> DataFrame:
-    """Event table written partitioned by month of event date."""
+    """Event table, written sorted by month of event date."""
     layers = _layers(spark, root)
     store = _store(spark, "event-build")
-    store.write(batch.stored_event(layers.event), batch.EVENT_TABLE, ["part_month"], ["event_id"])
+    store.write(batch.stored_event(layers.event), batch.EVENT_TABLE, ["part_month", "event_id"])
     return batch.read_event(store)
 
 
@@ -103,7 +103,7 @@ def dds_click_build(spark: SparkSession, root: str) -> DataFrame:
     """Visit table from device and geo snapshots."""
     layers = _layers(spark, root)
     store = _store(spark, "click-build")
-    store.write(layers.click, batch.CLICK_TABLE, (), ["click_id"])
+    store.write(layers.click, batch.CLICK_TABLE, ["click_id"])
     return batch.read_click(store)
 
 

@@ -1,5 +1,5 @@
 """The batch run: landing tables to typed, error, event and visit tables, gates
-and the quality summary, plus compaction, incremental refresh and marts.
+and the quality summary, plus compaction and marts.
 
 Every step reads what the previous step wrote, so each write also cuts the
 lineage: a lost executor only repeats the step it was working on. Gate
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,6 @@ from clicklake.sources.landing import FEEDS, LANDING_TABLES
 from clicklake.sources.tables import TableStore
 
 EVENT_TABLE, CLICK_TABLE, SUMMARY_TABLE = "event", "click", "dq_summary"
-WATERMARK_TABLE = "_landing_watermarks"
 MART_SOURCE_TABLE = "_mart_source"
 
 
@@ -58,14 +57,14 @@ class BatchRun:
 
 def write_typed_layer_feed(store: TableStore, landing: DataFrame, spec: typed.FeedSpec,
                            blank_as_null: bool = False) -> list[tuple[str, str]]:
-    """Parse one feed once and write its typed table (by month) and its error table.
+    """Parse one feed once and write its typed table (sorted by month and key) and its error table.
 
     The parsed rows are persisted between the two writes so each message is
     parsed once; a lost cached block is recomputed from the landing table.
     """
     parsed = typed.parse_feed(landing, spec, blank_as_null).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write(typed.typed_rows(parsed, spec), spec.typed_table, ["part_month"], [spec.key])
+        store.write(typed.typed_rows(parsed, spec), spec.typed_table, ["part_month", spec.key])
         store.write(typed.quarantine(parsed), spec.errors_table)
     finally:
         parsed.unpersist()
@@ -93,10 +92,10 @@ def write_entity_layer(store: TableStore, as_of: datetime | None = None, full_re
     event = entities.build_events(store.read("browser_event"), store.read("location_event"), as_of)
     click = entities.build_clicks(store.read("device_by_click"), store.read("geo_by_click"), as_of)
     if full_refresh:
-        store.write(stored_event(event), EVENT_TABLE, ["part_month"], ["event_id"])
-        store.write(click, CLICK_TABLE, (), ["click_id"])
+        store.write(stored_event(event), EVENT_TABLE, ["part_month", "event_id"])
+        store.write(click, CLICK_TABLE, ["click_id"])
     else:
-        store.upsert(stored_event(event), EVENT_TABLE, ["event_id"], ["part_month"])
+        store.upsert(stored_event(event), EVENT_TABLE, ["event_id"])
         store.upsert(click, CLICK_TABLE, ["click_id"])
     return [("dds", EVENT_TABLE), ("dds", CLICK_TABLE)]
 
@@ -163,70 +162,7 @@ def compact_typed_table(store: TableStore, table: str, spec: typed.FeedSpec) ->
     running it again changes nothing.
     """
     compacted = typed.compact(store.read(table).select(*spec.typed_columns), spec)
-    return store.write(compacted, table, ["part_month"], [spec.key]).select(*spec.typed_columns)
-
-
-# -- incremental refresh ------------------------------------------------------
-
-def _watermarks(store: TableStore) -> dict[str, object]:
-    if not store.exists(WATERMARK_TABLE):
-        return {}
-    return {r["feed"]: r["mark"] for r in store.read(WATERMARK_TABLE).collect()}
-
-
-def merge_typed(store: TableStore, spec: typed.FeedSpec, fresh: DataFrame) -> DataFrame:
-    """Merge new typed rows into the stored table, newest per (key, month); the distinct keys they touch."""
-    store.upsert(fresh, spec.typed_table, [spec.key, "part_month"], ["part_month"], lambda rows: typed.compact(rows, spec))
-    return fresh.select(spec.key).distinct()
-
-
-def refresh_incremental(
-    spark: SparkSession,
-    landing: Mapping[str, DataFrame],
-    store: TableStore,
-    as_of: datetime | None = None,
-    reread: timedelta = timedelta(days=1),
-) -> None:
-    """Refresh typed, error, event and visit tables from landing rows since the last run.
-
-    Each feed keeps a high-water mark of landing ``ingest_ts``. Rows from
-    ``reread`` before the mark onwards are read, so rows that became visible
-    after others with a later load time are not lost; reading a row again
-    changes nothing. These rows name the keys that changed. Typed tables are
-    upserted on (key, month) with the newest of old and new rows, error tables
-    on the load time, then each touched event or visit is rebuilt from the full
-    typed history of both of its feeds and upserted on its key alone. Untouched
-    rows survive. The marks are written last, so a run that dies midway is
-    simply repeated.
-    """
-    as_of = to_utc(as_of)
-    marks = _watermarks(store)
-    new_marks = []
-    touched: dict[str, DataFrame] = {}
-    for feed in FEEDS:
-        spec = typed.SPECS[feed]
-        rows = landing[feed]
-        if marks.get(feed) is not None:
-            rows = rows.filter(F.col("ingest_ts") >= F.lit(marks[feed] - reread))
-        parsed = typed.parse_feed(rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merge_typed(store, spec, typed.typed_rows(parsed, spec, deduplicate=False))
-            store.upsert(typed.quarantine(parsed), spec.errors_table, ["ingest_ts"])
-            touched[feed] = typed.typed_rows(parsed, spec, deduplicate=False).select(spec.key).distinct()
-            mark = parsed.agg(F.max("ingest_ts").alias("mark")).first()["mark"] or marks.get(feed)
-            new_marks.append((feed, mark))
-        finally:
-            parsed.unpersist()
-
-    event_keys = touched["browser"].unionByName(touched["location"]).distinct()
-    click_keys = touched["device"].unionByName(touched["geo"]).distinct()
-    browser = store.read("browser_event").join(event_keys, "event_id", "left_semi")
-    location = store.read("location_event").join(event_keys, "event_id", "left_semi")
-    device = store.read("device_by_click").join(click_keys, "click_id", "left_semi")
-    geo = store.read("geo_by_click").join(click_keys, "click_id", "left_semi")
-    store.upsert(stored_event(entities.build_events(browser, location, as_of)), EVENT_TABLE, ["event_id"], ["part_month"])
-    store.upsert(entities.build_clicks(device, geo, as_of), CLICK_TABLE, ["click_id"])
-    store.write(spark.createDataFrame(new_marks, "feed string, mark timestamp"), WATERMARK_TABLE)
+    return store.write(compacted, table, ["part_month", spec.key]).select(*spec.typed_columns)
 
 
 # -- marts ----------------------------------------------------------------------
@@ -250,7 +186,10 @@ def materialize_marts(store: TableStore, enriched: DataFrame, days: Sequence[dat
     """
     source = store.write(enriched.filter(F.col("event_date").isin(*days)) if days else enriched, MART_SOURCE_TABLE)
     for name, build in MARTS.items():
-        store.replace_parts(build(source), name, "event_date", days)
+        if days:
+            store.replace(build(source), name, "event_date", days)
+        else:
+            store.write(build(source), name, partition_by="event_date")
     parts = [
         store.read(name).agg(
             F.count(F.lit(1)).alias("rows"),

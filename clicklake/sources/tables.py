@@ -1,223 +1,181 @@
-"""Warehouse tables stored as Parquet parts, published by small commit files.
-
-A table is a folder with ``data/`` and ``commits/``. Each write puts its rows
-into a new folder under ``data/``, one subfolder per part (a month, a day or a
-bucket of keys), and then publishes a commit file that names the folder of
-every part and the table's schema. Readers follow the newest commit, so they
-never see a half-written table; an upsert rewrites the parts it touches and the
-new commit names the others where they are; and an empty table can be read.
-
-Commits carry the tag of the batch that made them. A stream that repeats a
-batch after a failure first goes back to the state before it (:meth:`rewind`).
-File access uses the Hadoop file system of the path, so the same code runs on
-HDFS, object stores and local disks.
+"""Warehouse tables as plain Parquet folders, merged when they are read.
+
+A table is a folder of folders. A full build writes all rows into a new one; a
+refresh writes only the rows it changed into another, named by its batch. Readers
+start from the newest full build and let later changes take the place of the rows
+they replace. So a small batch writes as much as it changes, whatever the size of
+the table, and a folder counts only once Spark has marked it as complete. When
+many changes have gathered, they are folded into a new full build.
+
+A batch that is repeated after a failure finds what its earlier try had
+completed and leaves it as it is. Nothing is ever removed here:
+:meth:`TableStore.outdated` names the folders that no reader needs any more.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from hashlib import sha1
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_PART = "_part"
-_KEY_BUCKETS = 16
+from clicklake.operators.versions import latest_version
 
+_PART, _GONE, _NUMBER = "_part", "_gone", "_number"
+_BUILD, _CHANGE = "build", "change"
 
-@dataclass
-class Commit:
-    """State of a table: its schema, the folder of each part, and the batch it comes from."""
 
-    schema: dict
-    split_by: list[str] = field(default_factory=list)
-    parts: dict[str, str] = field(default_factory=dict)
-    tag: str = ""
+@dataclass(frozen=True, order=True)
+class Written:
+    """One complete folder of a table, in the order of writing."""
+
+    number: int
+    kind: str
+    batch: str
+    path: str
 
 
 class TableStore:
-    """Parquet tables under one root folder.
+    """Parquet tables under one root folder; each table has one writer at a time.
 
-    ``retain_seconds`` is how long data that this store wrote and then replaced
-    stays readable; after that a later write to the same table removes it.
-    Data written by others is never removed.
+    ``fold_after`` is how many changes may gather before they are folded in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, retain_seconds: float = 86_400):
+    def __init__(self, spark: SparkSession, root: str, fold_after: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.retain_seconds = retain_seconds
-        self.tag = ""
-        self._written: dict[str, set[str]] = {}
-        self._replaced: dict[str, float] = {}
-
-    # -- file system -----------------------------------------------------
-    def _fs(self, path: str):
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-    def _names(self, folder: str) -> list[str]:
-        fs, path = self._fs(folder)
-        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
-
-    def _commits(self, table: str) -> list[str]:
-        return [n for n in self._names(f"{self.location(table)}/commits") if n.endswith(".json")]
-
-    def _load(self, table: str, name: str) -> Commit:
-        fs, path = self._fs(f"{self.location(table)}/commits/{name}")
-        stream = fs.open(path)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return Commit(**json.loads(text))
-
-    def _head(self, table: str) -> Commit | None:
-        names = self._commits(table)
-        return self._load(table, names[-1]) if names else None
-
-    def _publish(self, table: str, commit: Commit) -> None:
-        """Make a commit visible in one step: written aside, then renamed into place."""
-        names = self._commits(table)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        folder = f"{self.location(table)}/commits"
-        fs, aside = self._fs(f"{folder}/{uuid.uuid4().hex}.tmp")
-        out = fs.create(aside, False)
-        out.write(bytearray(json.dumps(asdict(commit)).encode()))
-        out.close()
-        if not fs.rename(aside, self._fs(f"{folder}/{number:09d}.json")[1]):
-            raise RuntimeError(f"another writer changed table {table!r}")
-        self._remove_replaced(table, set(commit.parts.values()))
-
-    def _remove_replaced(self, table: str, used: set[str]) -> None:
-        now = time.time()
-        for path in self._written.get(table, set()) - used:
-            self._replaced.setdefault(path, now)
-            if now - self._replaced[path] >= self.retain_seconds:
-                fs, folder = self._fs(path)
-                fs.delete(folder, True)
-                self._written[table].discard(path)
-                del self._replaced[path]
+        self.fold_after = fold_after
+        self.batch = ""
+        self._schemas: dict[str, StructType] = {}
 
-    # -- reading -----------------------------------------------------------
+    def begin(self, batch: str) -> None:
+        """Name the batch that the next writes belong to; it may write each table once.
+
+        What an earlier try of the same batch has completed is not written again.
+        """
+        self.batch = sha1(batch.encode()).hexdigest()[:12] + "." + re.sub(r"\W", "_", batch)[-40:]
+
+    # -- folders -------------------------------------------------------------
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
-        head = self._head(table)
-        return head is not None and bool(head.schema)
-
-    def _frame(self, commit: Commit, parts: Sequence[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [path for part, path in commit.parts.items() if parts is None or part in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def _written(self, table: str) -> list[Written]:
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location(table)}/*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [status.getPath().getParent() for status in fs.globStatus(pattern) or ()]
+        names = [(folder.getName().split("-"), folder.toString()) for folder in folders]
+        return sorted(Written(int(number), kind, batch, path) for (number, kind, batch, _), path in names)
+
+    def _state(self, table: str, before: bool = False) -> list[Written]:
+        """The newest full build, where there is one, and the changes after it."""
+        found = self._written(table)
+        if before and self.batch:
+            own = min((w.number for w in found if w.batch == self.batch), default=None)
+            found = [w for w in found if own is None or w.number < own]
+        builds = [i for i, w in enumerate(found) if w.kind == _BUILD]
+        return found[builds[-1] if builds else 0 :]
+
+    def outdated(self, table: str) -> list[str]:
+        """Folders that the present state does not need, for a clean-up once no older reader or batch is running."""
+        used = self._state(table)
+        return [w.path for w in self._written(table) if w not in used]
 
-    def read(self, table: str) -> DataFrame:
-        """The newest state of ``table``."""
-        head = self._head(table)
-        if head is None or not head.schema:
+    # -- reading -----------------------------------------------------------
+    def exists(self, table: str, before: bool = False) -> bool:
+        return bool(self._state(table, before))
+
+    def _frame(self, written: Written) -> DataFrame:
+        if written.path not in self._schemas:
+            self._schemas[written.path] = self.spark.read.parquet(written.path).schema
+        rows = self.spark.read.schema(self._schemas[written.path]).parquet(written.path)
+        return rows.drop(_PART) if _PART in rows.columns else rows
+
+    def read(self, table: str, before: bool = False) -> DataFrame:
+        """The present rows of ``table``, or those from before the batch that is running."""
+        state = self._state(table, before)
+        if not state:
             raise FileNotFoundError(f"table {table!r} does not exist under {self.root}")
-        return self._frame(head)
+        build = self._frame(state.pop(0)) if state[0].kind == _BUILD else None
+        if not state:
+            return build
+        frames = [self._frame(w).withColumn(_NUMBER, F.lit(w.number)) for w in state]
+        rule = frames[-1].schema[_GONE].metadata
+        columns = [c for c in frames[-1].columns if c not in (_GONE, _NUMBER)]
+        changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        if not rule["key"]:
+            return _joined(build, changes.select(*columns))
+        keys = changes.select(*rule["key"]).distinct()
+        if rule["newest_by"]:
+            older = build.join(keys, rule["key"], "left_semi").select(*columns) if build is not None else None
+            changes = latest_version(_joined(older, changes.select(*columns)), rule["key"], rule["newest_by"])
+        else:
+            if len(frames) > 1:
+                changes = changes.join(changes.groupBy(*rule["key"]).agg(F.max(_NUMBER).alias(_NUMBER)), [*rule["key"], _NUMBER])
+            changes = changes.where(~F.col(_GONE)).select(*columns)
+        if build is None:
+            return changes
+        kept = build.join(keys, rule["key"], "left_anti").select(*build.columns)
+        return _joined(kept, changes)
 
     # -- writing -----------------------------------------------------------
-    @staticmethod
-    def _part_of(split_by: Sequence[str]) -> Column:
-        """Name of a row's part. ``#column`` splits by buckets of that key."""
-        names = [
-            F.pmod(F.xxhash64(c[1:]), F.lit(_KEY_BUCKETS)).cast("string") if c.startswith("#") else F.coalesce(F.col(c).cast("string"), F.lit("none"))
-            for c in split_by
-        ]
-        return F.concat_ws("-", F.lit("p"), *names)
-
-    def _store(self, df: DataFrame, table: str, split_by: Sequence[str], sort_within: Sequence[str]) -> dict[str, str]:
-        """Write rows into a new data folder; the path of each part."""
-        folder = f"{self.location(table)}/data/{uuid.uuid4().hex}"
-        # Sorting each task's rows by part makes every task write one file per
-        # part; no shuffle concentrates a large month or day in one task.
-        out = df.withColumn(_PART, self._part_of(split_by)).sortWithinPartitions(_PART, *sort_within)
-        out.write.partitionBy(_PART).parquet(folder)
-        parts = {n.removeprefix(f"{_PART}="): f"{folder}/{n}" for n in self._names(folder) if n.startswith(f"{_PART}=")}
-        self._written.setdefault(table, set()).update(parts.values())
-        return parts
-
-    def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> DataFrame:
+    def _write(self, df: DataFrame, table: str, kind: str, batch: str, sort_by: Sequence[str], part: str | None = None) -> DataFrame:
+        found = self._written(table)
+        if not any(batch and w.batch == batch for w in found):
+            number = found[-1].number + 1 if found else 1
+            path = f"{self.location(table)}/{number:09d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
+            if sort_by:
+                df = df.sortWithinPartitions(*sort_by)
+            # an empty partitioned folder would have no file to tell its columns
+            if part and not df.isEmpty():
+                df.withColumn(_PART, F.col(part).cast("string")).sortWithinPartitions(_PART).write.partitionBy(_PART).parquet(path)
+            else:
+                df.write.parquet(path)
+            if kind == _CHANGE and len(self._state(table)) > self.fold_after:
+                self.fold(table)
+        return self.read(table)
+
+    def write(self, df: DataFrame, table: str, sort_by: Sequence[str] = (), partition_by: str | None = None) -> DataFrame:
         """Replace the whole table by ``df`` and return the stored table.
 
-        Rows are sorted within each file by ``sort_within``, so Parquet's
-        minimum and maximum can skip row groups on those keys.
+        Rows are sorted within each file by ``sort_by``, so Parquet's minimum and
+        maximum can skip row groups on those columns.
         """
-        commit = Commit(_schema(df), list(partition_by), self._store(df, table, partition_by, sort_within), self.tag)
-        self._publish(table, commit)
-        return self._frame(commit)
+        return self._write(df, table, _BUILD, self.batch, sort_by, partition_by)
 
     def append(self, df: DataFrame, table: str) -> DataFrame:
         """Add rows to a table, creating it where it is missing."""
-        head = self._head(table)
-        fresh = self._store(df, table, (), ())
-        known = head.parts if head else {}
-        commit = Commit(_schema(df), [], known | {f"{part}-{len(known)}": path for part, path in fresh.items()}, self.tag)
-        self._publish(table, commit)
-        return self._frame(commit)
-
-    def upsert(self, changed: DataFrame, table: str, key: Sequence[str], partition_by: Sequence[str] = (),
-               merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Replace the rows whose key appears in ``changed``; keep the others.
-
-        Only parts that hold such a key, or get rows, are read and rewritten.
-        Tables without partition columns are split by buckets of the key.
-        ``merge`` makes the new rows of these keys from the old and changed ones.
-        """
-        split_by = list(partition_by) or [f"#{key[0]}"]
-        head = self._head(table)
-        if head is None or not head.schema:
-            return self.write(merge(changed) if merge else changed, table, split_by, key)
-        part = self._part_of(split_by).alias(_PART)
-        keys = changed.select(*key).distinct()
-        touched = changed.select(part)
-        if not {c.lstrip("#") for c in split_by} <= {*key}:
-            touched = touched.union(self._frame(head).select(*key, part).join(keys, list(key), "left_semi").select(_PART))
-        # part names only, at most one per month, day or bucket
-        names = {r[_PART] for r in touched.distinct().collect()} if head.split_by == split_by else set(head.parts)
-        stored = self._frame(head, sorted(names)).select(*changed.columns)
-        rows = merge(stored.join(keys, list(key), "left_semi").unionByName(changed)) if merge else changed
-        fresh = self._store(stored.join(keys, list(key), "left_anti").unionByName(rows), table, split_by, key)
-        parts = {name: path for name, path in head.parts.items() if name not in names}
-        commit = Commit(_schema(changed), split_by, parts | fresh, self.tag)
-        self._publish(table, commit)
-        return self._frame(commit)
-
-    def replace_parts(self, df: DataFrame, table: str, column: str, values: Sequence[object] = ()) -> DataFrame:
-        """Replace the rows whose ``column`` is one of ``values``, or all rows without values.
-
-        A value that ``df`` has no rows for ends up without rows.
-        """
-        head = self._head(table)
-        fresh = self._store(df, table, [column], ())
-        gone = {f"p-{value}" for value in values}
-        kept = {p: path for p, path in head.parts.items() if p not in gone} if head and values else {}
-        commit = Commit(_schema(df), [column], kept | fresh, self.tag)
-        self._publish(table, commit)
-        return self._frame(commit)
-
-    # -- repeated batches ----------------------------------------------------
-    def rewind(self, tag: str) -> None:
-        """Start the batch ``tag``: undo what an earlier, unfinished try of it has published.
-
-        Later commits carry the tag. A table that the batch had created is
-        missing again.
+        return self._change(df, table, (), ())
+
+    def upsert(self, df: DataFrame, table: str, key: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the rows whose key appears in ``df``; keep the others.
+
+        With ``newest_by``, one row of each key stays instead: the greatest of the
+        old and the new ones by these columns. Key columns must not be null.
         """
-        self.tag = tag
-        for table in self._names(self.root):
-            names = self._commits(table)
-            if not names or self._load(table, names[-1]).tag != tag:
-                continue
-            older = (self._load(table, name) for name in reversed(names))
-            self._publish(table, next((c for c in older if c.tag != tag), Commit({})))
+        return self._change(df, table, key, newest_by)
+
+    def replace(self, df: DataFrame, table: str, column: str, values: Sequence[object]) -> DataFrame:
+        """Replace the rows whose ``column`` is one of ``values``, also where ``df`` has none for it."""
+        empty = StructType([df.schema[column]])
+        cleared = self.spark.createDataFrame([(value,) for value in values], empty).withColumn(_GONE, F.lit(True))
+        return self._change(df.withColumn(_GONE, F.lit(False)).unionByName(cleared, allowMissingColumns=True), table, [column], ())
+
+    def _change(self, df: DataFrame, table: str, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+        gone = F.col(_GONE) if _GONE in df.columns else F.lit(False)
+        # the rule for reading travels with the rows, as metadata of the column
+        marked = df.withColumn(_GONE, gone.alias(_GONE, metadata={"key": list(key), "newest_by": list(newest_by)}))
+        return self._write(marked, table, _CHANGE, self.batch, key)
+
+    def fold(self, table: str) -> DataFrame:
+        """Write the present rows as a new full build, so that readers need no changes any more."""
+        return self._write(self.read(table), table, _BUILD, "", ())
 
 
-def _schema(df: DataFrame) -> dict:
-    return json.loads(df.schema.json())
+def _joined(first: DataFrame | None, second: DataFrame) -> DataFrame:
+    return second if first is None else first.unionByName(second, allowMissingColumns=True)

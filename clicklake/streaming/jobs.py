@@ -4,10 +4,10 @@ Sources are either a broker topic (``format='kafka'``) or a folder of files
 with the same columns, which is what deployments without a broker and the
 tests use. Every query has a checkpoint, so a stopped job resumes from its
 saved positions. Batch-level work runs in ``foreachBatch`` against the
-:class:`~clicklake.sources.tables.TableStore`, whose commits name their batch:
-one repeated after a failure first undoes what its earlier try had written. Jobs that refresh shared tables read the four landing streams as
-one union (each source keeps its own positions), so one writer owns each
-table.
+:class:`~clicklake.sources.tables.TableStore`, where each batch adds only the rows
+it changed; one repeated after a failure keeps what its earlier try had
+completed. Jobs that refresh shared tables read the four landing streams as one
+union (each source keeps its own positions), so one writer owns each table.
 
 There are no stream-stream joins: context for a visit may arrive days after
 its events, and a watermarked join would drop it. Late context instead
@@ -28,7 +28,7 @@ from clicklake.config import to_utc
 from clicklake.functions.scalars import bucket_start, month_key, utc_date
 from clicklake.operators import entities, typed
 from clicklake.operators.versions import DELIVERY, first_deliveries, is_direct, snapshot
-from clicklake.plans.batch import merge_typed
+from clicklake.plans.batch import CLICK_TABLE, EVENT_TABLE, read_click, read_event, stored_event
 from clicklake.sources.landing import FEEDS, LANDING_COLUMNS, LANDING_SCHEMA, LANDING_TABLES, STREAMED, landed_path
 from clicklake.sources.tables import TableStore
 
@@ -56,8 +56,13 @@ def topic_stream(spark: SparkSession, source: Mapping[str, str]) -> DataFrame:
 
 
 def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing table folder (files at any depth) read as a stream, with its six columns."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
+    """A landing table folder (files at any depth) read as a stream, with its six columns.
+
+    The stream's checkpoint remembers the files it has read. Files are new to it
+    however late they appear, unless their own time stamp is over a year older
+    than that of the newest one.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", "366d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path).select(*LANDING_COLUMNS)
@@ -128,13 +133,9 @@ DIRECT_TABLE, BROKERED_TABLE = "delivered_direct", "delivered_by_broker"
 
 
 def _each_batch(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool, work) -> StreamingQuery:
-    """Run ``work`` on every micro-batch against the store.
-
-    A batch repeated after a failure starts from the tables as they were before
-    its first try.
-    """
+    """Run ``work`` on every micro-batch against the store, which writes each table once per batch."""
     def per_batch(rows: DataFrame, batch_id: int) -> None:
-        store.rewind(f"{checkpoint}#{batch_id}")
+        store.begin(f"{checkpoint} {batch_id}")
         work(rows)
 
     query = _writer(stream, checkpoint, available_now).foreachBatch(per_batch).start()
@@ -146,18 +147,15 @@ def drop_redelivered_stream(stream: DataFrame, store: TableStore, checkpoint: st
     """Drop repeated deliveries of one broker message while rows stream in.
 
     ``stream`` has a ``feed`` column and the landing columns. Direct inserts are
-    appended. Other rows are kept once per delivery, the earliest load. Copies of
-    a message share its broker time, so each batch meets only the stored days it
-    has messages of, and a copy is found however late it comes.
+    appended. Other rows are kept once per delivery, the earliest load, however
+    late a copy comes: each batch adds its own first deliveries, and
+    :func:`read_delivered` takes the first of all batches.
     """
     def work(rows: DataFrame) -> None:
         rows = rows.select("feed", *LANDING_COLUMNS).persist()
         try:
             store.append(rows.filter(is_direct()), DIRECT_TABLE)
-            day = utc_date(F.col("kafka_ts")).cast("string")
-            first = first_deliveries(rows.filter(~is_direct())).withColumn("broker_day", F.coalesce(day, F.lit("none")))
-            store.upsert(first, BROKERED_TABLE, [*DELIVERY, "broker_day"], ["broker_day"],
-                         lambda both: first_deliveries(both.drop("broker_day")).withColumn("broker_day", F.coalesce(day, F.lit("none"))))
+            store.append(first_deliveries(rows.filter(~is_direct())), BROKERED_TABLE)
         finally:
             rows.unpersist()
 
@@ -166,20 +164,11 @@ def drop_redelivered_stream(stream: DataFrame, store: TableStore, checkpoint: st
 
 def read_delivered(store: TableStore) -> DataFrame:
     """All rows that :func:`drop_redelivered_stream` has kept."""
-    return store.read(DIRECT_TABLE).unionByName(store.read(BROKERED_TABLE).drop("broker_day"))
+    return store.read(DIRECT_TABLE).unionByName(first_deliveries(store.read(BROKERED_TABLE)))
 
 
 # -- typed tables --------------------------------------------------------------------------
 
-def _typed_or_empty(store: TableStore, feed: str) -> DataFrame:
-    """The typed table of ``feed``, or an empty one with its columns before the first batch."""
-    spec = typed.SPECS[feed]
-    if store.exists(spec.typed_table):
-        return store.read(spec.typed_table).select(*spec.typed_columns)
-    empty = store.spark.createDataFrame([], LANDING_SCHEMA)
-    return typed.typed_rows(typed.parse_feed(empty, spec), spec, deduplicate=False)
-
-
 def _typed_batch(store: TableStore, rows: DataFrame) -> dict[str, DataFrame]:
     """Type one micro-batch of every feed: error rows appended, typed rows merged.
 
@@ -191,14 +180,21 @@ def _typed_batch(store: TableStore, rows: DataFrame) -> dict[str, DataFrame]:
         parsed = typed.parse_feed(rows.filter(F.col("feed") == feed).select(*LANDING_COLUMNS), spec).persist()
         try:
             store.append(typed.quarantine(parsed), spec.errors_table)
-            fresh = typed.typed_rows(parsed, spec, deduplicate=False)
-            touched[feed] = merge_typed(store, spec, fresh).persist()
-            touched[feed].count()  # filled while the parsed rows are at hand
+            touched[feed] = _merge_typed(store, parsed, spec)
         finally:
             parsed.unpersist()
     return touched
 
 
+def _merge_typed(store: TableStore, parsed: DataFrame, spec: typed.FeedSpec) -> DataFrame:
+    """Add the batch's typed rows, newest per (key, month); the distinct keys they touch, persisted."""
+    fresh = typed.typed_rows(parsed, spec)
+    store.upsert(fresh, spec.typed_table, [spec.key, "part_month"], newest_by=typed.LANDING_VERSION)
+    keys = typed.typed_rows(parsed, spec, deduplicate=False).select(spec.key).distinct().persist()
+    keys.count()  # filled while the parsed rows are at hand
+    return keys
+
+
 def stream_typed_feeds(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Type, tag, deduplicate and quarantine each feed's messages as they stream in."""
     def work(rows: DataFrame) -> None:
@@ -213,22 +209,52 @@ def stream_typed_feeds(stream: DataFrame, store: TableStore, checkpoint: str, av
 ENRICHED_TABLE = "v_events_enriched"
 
 
-def _refresh_entities(store: TableStore, touched: dict[str, DataFrame], as_of: datetime) -> None:
-    """Rebuild touched events and visits from the typed tables and refresh their enriched rows."""
+def _refresh_entities(store: TableStore, touched: dict[str, DataFrame], as_of: datetime, enriched: bool) -> None:
+    """Rebuild touched events and visits from the typed tables and, if asked, refresh their enriched rows."""
     event_keys = touched["browser"].unionByName(touched["location"]).distinct()
     click_keys = touched["device"].unionByName(touched["geo"]).distinct()
-    browser = _typed_or_empty(store, "browser").join(event_keys, "event_id", "left_semi")
-    location = _typed_or_empty(store, "location").join(event_keys, "event_id", "left_semi")
-    events = entities.build_events(browser, location, as_of).withColumn("part_month", month_key(F.col("event_date")))
-    store.upsert(events, "event", ["event_id"], ["part_month"])
-    device = _typed_or_empty(store, "device").join(click_keys, "click_id", "left_semi")
-    geo = _typed_or_empty(store, "geo").join(click_keys, "click_id", "left_semi")
-    store.upsert(entities.build_clicks(device, geo, as_of), "click", ["click_id"])
-    event = store.read("event").select(*entities.EVENT_COLUMNS)
-    click = store.read("click").select(*entities.CLICK_COLUMNS)
-    affected = (event.join(event_keys, "event_id", "left_semi")
-                .unionByName(event.join(click_keys, "click_id", "left_semi")).dropDuplicates(["event_id"]))
-    store.upsert(entities.enrich_events(affected, click), ENRICHED_TABLE, ["event_id"])
+
+    def history(feed: str, keys: DataFrame) -> DataFrame:
+        spec = typed.SPECS[feed]
+        return store.read(spec.typed_table).select(*spec.typed_columns).join(keys, spec.key, "left_semi")
+
+    events = entities.build_events(history("browser", event_keys), history("location", event_keys), as_of)
+    store.upsert(stored_event(events), EVENT_TABLE, ["event_id"])
+    clicks = entities.build_clicks(history("device", click_keys), history("geo", click_keys), as_of)
+    store.upsert(clicks, CLICK_TABLE, ["click_id"])
+    if enriched:
+        event = read_event(store)
+        affected = (event.join(event_keys, "event_id", "left_semi")
+                    .unionByName(event.join(click_keys, "click_id", "left_semi")).dropDuplicates(["event_id"]))
+        store.upsert(entities.enrich_events(affected, read_click(store)), ENRICHED_TABLE, ["event_id"])
+
+
+def _refresh(stream: DataFrame, store: TableStore, checkpoint: str, as_of: datetime | None, available_now: bool,
+             enriched: bool) -> StreamingQuery:
+    as_of = to_utc(as_of)
+
+    def work(rows: DataFrame) -> None:
+        touched = _typed_batch(store, rows)
+        try:
+            _refresh_entities(store, touched, as_of, enriched)
+        finally:
+            for keys in touched.values():
+                keys.unpersist()
+
+    return _each_batch(stream, store, checkpoint, available_now, work)
+
+
+def refresh_incremental(stream: DataFrame, store: TableStore, checkpoint: str, as_of: datetime | None = None) -> StreamingQuery:
+    """Bring typed, error, event and visit tables up to date with what has landed since the last run, then stop.
+
+    ``stream`` reads the landing folders (:func:`landing_streams`). Its checkpoint
+    is the high-water mark of each feed: it names the files that were read, so rows
+    that land weeks late are read like any others, and none is read twice. Each
+    event or visit with a new row is rebuilt from the full typed history of both
+    of its feeds and replaces the old row; all others stay. The result equals a
+    full rebuild.
+    """
+    return _refresh(stream, store, checkpoint, as_of, True, enriched=False)
 
 
 def late_context_repair(
@@ -246,17 +272,7 @@ def late_context_repair(
     context has not arrived keeps its not-found marks (or is an orphan) until
     a later batch brings the context.
     """
-    as_of = to_utc(as_of)
-
-    def work(rows: DataFrame) -> None:
-        touched = _typed_batch(store, rows)
-        try:
-            _refresh_entities(store, touched, as_of)
-        finally:
-            for keys in touched.values():
-                keys.unpersist()
-
-    return _each_batch(stream, store, checkpoint, available_now, work)
+    return _refresh(stream, store, checkpoint, as_of, available_now, enriched=True)
 
 
 # -- five-minute counts ---------------------------------------------------------------------------
@@ -279,19 +295,19 @@ def events_over_time_stream(stream: DataFrame, store: TableStore, checkpoint: st
     def work(rows: DataFrame) -> None:
         parsed = typed.parse_feed(rows.filter(F.col("feed") == "browser").select(*LANDING_COLUMNS), spec).persist()
         try:
-            keys = merge_typed(store, spec, typed.typed_rows(parsed, spec, deduplicate=False)).persist()
-            keys.count()  # filled while the parsed rows are at hand
+            keys = _merge_typed(store, parsed, spec)
         finally:
             parsed.unpersist()
         try:
             current = snapshot(store.read(spec.typed_table).join(keys, "event_id", "left_semi"), "event_id",
                                entities.TYPED_VERSION, ["event_ts"])
             current = current.select("event_id", bucket_start(F.col("event_ts"), grain_seconds).alias("bucket_start"))
-            before = current.limit(0).select("bucket_start")
-            if store.exists(EVENT_TIMES_TABLE):
-                before = store.read(EVENT_TIMES_TABLE).join(keys, "event_id", "left_semi").select("bucket_start")
             times = store.upsert(current, EVENT_TIMES_TABLE, ["event_id"])
-            buckets = before.unionByName(current.select("bucket_start")).filter(F.col("bucket_start").isNotNull()).distinct()
+            left = times.limit(0)
+            if store.exists(EVENT_TIMES_TABLE, before=True):
+                left = store.read(EVENT_TIMES_TABLE, before=True)
+            moved = left.unionByName(times).join(keys, "event_id", "left_semi")
+            buckets = moved.select("bucket_start").filter(F.col("bucket_start").isNotNull()).distinct()
             counts = times.join(buckets, "bucket_start", "left_semi").groupBy("bucket_start").agg(F.count(F.lit(1)).alias("events"))
             # a bucket that all its events left keeps a row with 0
             counts = buckets.join(counts, "bucket_start", "left").select("bucket_start", F.coalesce("events", F.lit(0)).alias("events"))

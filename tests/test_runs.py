@@ -65,16 +65,26 @@ def test_empty_landing_stops_first(spark):
     assert run.failed_gate == "stg_not_empty" and run.written == []
 
 
+def _land(landed, folder, name):
+    for feed in FEEDS:
+        landed[feed].write.parquet(f"{folder}/{feed}/{name}")
+
+
+def _refresh(spark, source, store, checkpoint):
+    S.refresh_incremental(S.landing_streams(spark, {f: f"{source}/{f}" for f in FEEDS}), store, checkpoint)
+
+
 def test_incremental_refresh_equals_full_build(spark, landing, small_duck):
-    store = TableStore(spark, _folder("incremental"))
-    early = {f: df.filter(F.col("ingest_ts") < F.lit(SPLIT)) for f, df in landing.items()}
-    batch.refresh_incremental(spark, early, store)
-    batch.refresh_incremental(spark, landing, store)
+    store, source, ck = TableStore(spark, _folder("incremental")), _folder("incremental-source"), _folder("incremental-ck")
+    _land({f: df.filter(F.col("ingest_ts") < F.lit(SPLIT)) for f, df in landing.items()}, source, "early")
+    _refresh(spark, source, store, ck)
+    _land({f: df.filter(F.col("ingest_ts") >= F.lit(SPLIT)) for f, df in landing.items()}, source, "late")
+    _refresh(spark, source, store, ck)
     assert_same(batch.read_event(store), small_duck, entities.EVENT_SQL)
     assert_same(batch.read_click(store), small_duck, entities.CLICK_SQL)
-    before = rows(batch.read_event(store).collect())
-    batch.refresh_incremental(spark, landing, store)
-    assert rows(batch.read_event(store).collect()) == before       # nothing new, nothing changes
+    state = {t: store._state(t) for t in (batch.EVENT_TABLE, batch.CLICK_TABLE, "browser_event")}
+    _refresh(spark, source, store, ck)
+    assert {t: store._state(t) for t in state} == state               # nothing new, nothing written
 
 
 def test_compaction_of_appended_loads(spark, landing, small_duck):
@@ -82,7 +92,7 @@ def test_compaction_of_appended_loads(spark, landing, small_duck):
     first = typed.typed_rows(typed.parse_feed(landing["browser"].filter(F.col("ingest_ts") < F.lit(SPLIT)), spec), spec, False)
     again = typed.typed_rows(typed.parse_feed(landing["browser"], spec), spec, False)
     store = TableStore(spark, _folder("compaction"))
-    store.write(first.unionByName(again), spec.typed_table, ["part_month"])
+    store.write(first.unionByName(again), spec.typed_table)
     once = batch.compact_typed_table(store, spec.typed_table, spec)
     assert_same(once, small_duck, typed.BROWSER_EVENT_SQL)
     twice = batch.compact_typed_table(store, spec.typed_table, spec)
@@ -183,34 +193,56 @@ def test_landing_consumers_keep_every_message(spark, landing):
         assert landed.filter(F.col("ingest_ts") < F.col("kafka_ts")).count() == 0
 
 
-def test_store_rewrites_only_touched_parts_and_reads_empty_tables(spark):
-    store = TableStore(spark, _folder("parts"), retain_seconds=0)
-    empty = spark.createDataFrame([], "id int, month int")
-    assert store.write(empty, "none", ["month"]).count() == 0 and store.read("none").columns == ["id", "month"]
-    store.write(spark.createDataFrame([(1, 1), (2, 2)], "id int, month int"), "t", ["month"])
-    before = set(store.read("t").filter("month = 2").inputFiles())
-    store.upsert(spark.createDataFrame([(1, 1), (3, 1)], "id int, month int"), "t", ["id", "month"], ["month"])
-    after = store.read("t")
-    assert rows(after.collect()) == rows([(1, 1), (2, 2), (3, 1)])
-    assert {f for f in before if "p-2" in f} <= set(after.inputFiles())
-    moved = store.upsert(spark.createDataFrame([(2, 1)], "id int, month int"), "t", ["id"], ["month"])
-    assert rows(moved.collect()) == rows([(1, 1), (2, 1), (3, 1)])
-    store.replace_parts(spark.createDataFrame([], "id int, month int"), "t", "month", [1])
-    assert store.read("t").count() == 0
-
-
-def test_batch_repeated_after_a_failure_starts_from_the_state_before_it(spark):
-    store = TableStore(spark, _folder("rewind"))
+def test_changes_are_merged_when_read(spark):
+    store = TableStore(spark, _folder("merged"))
+    table = lambda *rows: spark.createDataFrame(list(rows), "id int, month int")
+    read = lambda: rows(store.read("t").collect())
+    assert store.write(table(), "none", partition_by="month").count() == 0 and store.read("none").columns == ["id", "month"]
+    store.write(table((1, 1), (2, 2), (4, None)), "t", partition_by="month")
+    before = set(store.read("t").inputFiles())
+    store.upsert(table((1, 1), (3, 1)), "t", ["id", "month"])
+    assert read() == rows([(1, 1), (2, 2), (3, 1), (4, None)])
+    assert before <= set(store.read("t").inputFiles())                # the older rows stay where they are
+    assert rows(store.upsert(table((2, 1)), "u", ["id"]).collect()) == rows([(2, 1)])
+    assert rows(store.upsert(table((2, 5), (3, 5)), "u", ["id"]).collect()) == rows([(2, 5), (3, 5)])
+    assert rows(store.upsert(table((2, 4), (3, 6)), "newest", ["id"], newest_by=["month"]).collect()) == rows([(2, 4), (3, 6)])
+    assert rows(store.upsert(table((2, 9), (3, 1)), "newest", ["id"], newest_by=["month"]).collect()) == rows([(2, 9), (3, 6)])
+
+
+def test_replaced_values_without_rows_end_up_empty(spark):
+    store = TableStore(spark, _folder("replaced"))
+    table = lambda *rows: spark.createDataFrame(list(rows), "id int, month int")
+    store.write(table((1, 1), (2, 2), (3, None)), "t", partition_by="month")
+    assert rows(store.replace(table((7, 1), (8, 1)), "t", "month", [1, 2]).collect()) == rows([(7, 1), (8, 1), (3, None)])
+    assert rows(store.replace(table(), "t", "month", [1]).collect()) == rows([(3, None)])
+    assert rows(store.fold("t").collect()) == rows([(3, None)]) and len(store.outdated("t")) == 3
+
+
+def test_changes_are_folded_in_and_unfinished_ones_ignored(spark):
+    store = TableStore(spark, _folder("folded"), fold_after=3)
+    for i in range(8):
+        store.upsert(spark.createDataFrame([(i % 3, i)], "id int, n int"), "t", ["id"])
+        assert len(store._state("t")) <= 3
+    # a made-up write that stopped half-way: rows, but no mark of completion
+    folder = f"{store.location('t')}/000000099-change--stopped"
+    store.read("t").write.parquet(folder)
+    os.remove(f"{folder}/_SUCCESS")
+    assert rows(TableStore(spark, store.root).read("t").collect()) == rows([(0, 6), (1, 7), (2, 5)])
+
+
+def test_repeated_batch_changes_nothing(spark):
+    store = TableStore(spark, _folder("repeated"))
     one = spark.createDataFrame([(1,)], "id int")
-    store.rewind("batch 1")
-    store.append(one, "t")
-    store.rewind("batch 2")
+    store.begin("stream/a 1")
     store.append(one, "t")
-    store.write(one, "made")
-    store.rewind("batch 2")
-    assert store.read("t").count() == 1 and not store.exists("made")
+    store.begin("stream/a 2")
     store.append(one, "t")
-    assert store.read("t").count() == 2
+    again = TableStore(spark, store.root)
+    again.begin("stream/a 2")
+    assert again.read("t", before=True).count() == 1 and not again.exists("made", before=True)
+    assert again.append(one, "t").count() == 2
+    again.begin("stream/b 2")
+    assert again.append(one, "t").count() == 3
 
 
 def test_counts_survive_a_failure_inside_a_batch(spark, monkeypatch):
@@ -255,16 +287,16 @@ def test_context_before_events_and_empty_feeds(spark, landing):
     assert store.read("event").count() == 0 and store.read("click").count() > 0
 
 
-def test_rows_that_land_late_with_an_earlier_load_time_are_read(spark, landing):
-    store = TableStore(spark, _folder("late-rows"))
-    latest = landing["browser"].agg(F.max("ingest_ts")).first()[0]
-    late = landing["browser"].filter(F.col("ingest_ts") >= F.lit(latest - dt.timedelta(hours=6))).filter("kafka_offset % 2 = 0")
-    batch.refresh_incremental(spark, dict(landing, browser=landing["browser"].exceptAll(late)), store)
-    batch.refresh_incremental(spark, landing, store)
-    full = TableStore(spark, _folder("late-rows-full"))
-    batch.refresh_incremental(spark, landing, full)
-    for table in (batch.EVENT_TABLE, "browser_event_errors"):
-        assert rows(store.read(table).drop("dds_update_ts").collect()) == rows(full.read(table).drop("dds_update_ts").collect())
+def test_rows_that_land_weeks_late_are_read(spark, landing):
+    late = landing["browser"].filter(F.col("ingest_ts") < F.lit(SPLIT)).filter("kafka_offset % 2 = 0")
+    source, ck, store = _folder("late-source"), _folder("late-ck"), TableStore(spark, _folder("late-rows"))
+    _land(dict(landing, browser=landing["browser"].exceptAll(late)), source, "first")
+    _refresh(spark, source, store, ck)
+    late.write.parquet(f"{source}/browser/weeks-later")
+    _refresh(spark, source, store, ck)
+    full = Layers(landing)
+    assert rows(batch.read_event(store).drop("dds_update_ts").collect()) == rows(full.event.drop("dds_update_ts").collect())
+    assert rows(store.read("browser_event_errors").collect()) == rows(full.errors("browser").collect())
 
 
 def test_published_lines_land_beside_direct_rows(spark):
