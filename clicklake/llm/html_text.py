@@ -30,7 +30,7 @@ _FURNITURE_SHARE = 0.5
 
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
-# Elements and names (parts of class, id or role) of page furniture.
+# Elements and names (of class, id or role) of page furniture.
 _FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 _NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice",
@@ -50,15 +50,21 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_CLASS = re.compile(r"\b(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element is page furniture.
+
+    Inside an article only whole class names count, as names like ``notice-period``
+    or ``share-prices`` belong to its text there.
+    """
     if name in _FURNITURE or (name == "header" and not in_main):
         return True
     if name in ("html", "body") or "=" not in attributes:
         return False
-    labels = " ".join("".join(found) for found in _LABEL.findall(attributes)).lower()
-    return not _NAMES.isdisjoint(re.split(r"[^a-z]+", labels))
+    labels = " ".join("".join(found) for found in (_CLASS if in_main else _LABEL).findall(attributes)).lower()
+    return not _NAMES.isdisjoint(labels.split() if in_main else re.split(r"[^a-z]+", labels))
 
 
 def page_text(page: str | None) -> tuple[str | None, str]:

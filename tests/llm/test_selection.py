@@ -44,6 +44,12 @@ def test_page_texts(spark):
     assert html_text.main_texts(frame.limit(0)).count() == 0
 
 
+def test_article_blocks_named_like_furniture_stay():
+    page = ("<article><p class='notice-period'>One month.</p><h2 id='share-prices'>Shares</h2><div class='related-story'>More.</div>"
+            "<div class='box ad'>Buy!</div></article>")
+    assert html_text.page_text(page)[0] == "One month. Shares More."
+
+
 def test_sentences_of_a_few_pages_stay(spark):
     menu = "Home About Contact Shop News Login Help Terms"
     quote = "A sentence of ten words that two of them quote."
