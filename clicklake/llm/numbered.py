@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,7 @@ def numbered(table: DataFrame, *order: str | Column) -> DataFrame:
     part = F.shiftright("row", _PART_BITS)
     counts = sorted(placed.groupBy(part.alias("part")).count().collect())
     before = accumulate((count for _, count in counts), initial=0)
-    starts = table.sparkSession.createDataFrame(
-        [(p, start - (p << _PART_BITS)) for (p, _), start in zip(counts, before)], "_part long, _shift long"
-    )
+    shifts = json.dumps([{"_part": p, "_shift": start - (p << _PART_BITS)} for (p, _), start in zip(counts, before)])
+    starts = table.sparkSession.range(1).select(F.inline(F.from_json(F.lit(shifts), "array<struct<_part: long, _shift: long>>")))
     shifted = placed.join(F.broadcast(starts), part == F.col("_part"))
     return shifted.withColumn("row", F.col("row") + F.col("_shift")).drop("_part", "_shift")

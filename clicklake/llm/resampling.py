@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.llm.numbered import numbered
+from clicklake.llm.stored import stored
 from clicklake.llm.text_arrays import values
 
 BUCKETS = 10_000
@@ -118,7 +119,8 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = PERCENT) -> Dat
     weighed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_weigher(bucket_gains(docs, target)), schema)
     digest = F.sha2(F.concat(F.lit(f"{SEED}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     share = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(share))))
+    # written before the sort, which reads its input twice
+    scored = stored(weighed, "weights").withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(share))))
     fit = F.col("n_words") >= LEAST_WORDS
     ranked = numbered(scored, F.desc(fit), F.desc("score"), F.asc_nulls_last("doc_id"))
     drawn = ranked.where(fit).count() * percent // 100
