@@ -9,6 +9,7 @@ others whole, so each owner task gets a key range of bounded size.
 
 from __future__ import annotations
 
+import json
 import os
 import string
 
@@ -60,7 +61,8 @@ def text_index(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     entries = entries.withColumn("slot", _slot(F.col("hash")))
     # one count per slot of the directory, whose size is fixed
     counts = {row["slot"]: row["count"] for row in entries.groupBy("slot").count().collect()}
-    slots = keys.sparkSession.createDataFrame(directory(counts, capacity), "slot int, bucket int")
+    buckets = F.lit(json.dumps([bucket for _, bucket in sorted(directory(counts, capacity))]))
+    slots = keys.sparkSession.range(1).select(F.posexplode(F.from_json(buckets, "array<int>")).alias("slot", "bucket"))
     owned = entries.join(F.broadcast(slots), "slot").drop("slot")
     return stored(owned.repartition("bucket").sortWithinPartitions("bucket", "hash"), "text-index")
 

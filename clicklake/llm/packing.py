@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicklake.llm import word_bpe
-from clicklake.llm.text_arrays import blocks
+from clicklake.llm.text_arrays import blocks, lean
 
 _ROWS_PER_BATCH = 2_000
 _SEQUENCES_PER_TASK = 1 << 33
@@ -180,7 +180,7 @@ def pack(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Example]], k
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
 
     out = StructType().add("key", kind).add("start", "long").add("length", "long").add("ids", "binary")
-    return rows.mapInArrow(run, out.add("total", "long").add("sequence_id", "long").add("offset", "long")).withColumnRenamed("key", key)
+    return rows.mapInArrow(lean(run), out.add("total", "long").add("sequence_id", "long").add("offset", "long")).withColumnRenamed("key", key)
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 2, limits: Limits = Limits()) -> DataFrame:

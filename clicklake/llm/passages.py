@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.text_arrays import blocks, distinct, mix, span_hashes, window_minimum, words
+from clicklake.llm.text_arrays import blocks, distinct, give_back, lean, mix, span_hashes, window_minimum, words
 
 WINDOW_WORDS = 50
 _ANCHOR_WORDS = 8
@@ -141,7 +141,7 @@ def _busy_anchors(docs: DataFrame, window: int, most: int) -> np.ndarray:
             windows = np.bincount(own, runs.length).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(anchors[often].view(np.int64)), pa.array(windows[often])], names=["route", "windows"])
 
-    counted = docs.select("doc", "text_key", "text").mapInArrow(count, "route long, windows long")
+    counted = docs.select("doc", "text_key", "text").mapInArrow(lean(count), "route long, windows long")
     busy = counted.groupBy("route").agg(F.sum("windows").alias("windows")).where(F.col("windows") > most).select("route").toArrow()
     return busy.column("route").to_numpy().view(np.uint64)
 
@@ -209,13 +209,13 @@ def routed_windows(docs: DataFrame, window: int = WINDOW_WORDS, most: int = _MOS
     ``windows`` are repeats already.
     """
     busy = _busy_anchors(docs, window, most)
-    return docs.select("doc", "text_key", "text").mapInArrow(lambda batches: map(_settle, _gathered(batches, window, busy)), _RUNS)
+    return docs.select("doc", "text_key", "text").mapInArrow(lean(lambda batches: map(_settle, _gathered(batches, window, busy))), _RUNS)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document (doc, text, text_key) the ``spans`` (start, length) of windows that a smaller ``doc`` has too."""
     dealt = routed_windows(docs, window).repartition("route").sortWithinPartitions("route", "doc")
-    return dealt.mapInArrow(_find, _MARKS).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    return dealt.mapInArrow(lean(_find), _MARKS).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
 
 def cut_words(text: Column, spans: Column, window: int = WINDOW_WORDS) -> Column:
@@ -224,8 +224,7 @@ def cut_words(text: Column, spans: Column, window: int = WINDOW_WORDS) -> Column
     Kept words are joined by one space. A null text has no words.
     """
 
-    @F.arrow_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
+    def without_spans(texts: pa.Array, marks: pa.Array) -> pa.Array:
         rows = []
         for raw, spans in zip(texts, marks):
             found = (raw.as_py() or "").encode("utf-8", "surrogatepass").split()
@@ -243,11 +242,17 @@ def cut_words(text: Column, spans: Column, window: int = WINDOW_WORDS) -> Column
         columns = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], names=["n_words", "n_removed", "kept"])
 
+    @F.arrow_udf("n_words long, n_removed long, kept string")
+    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        kept = without_spans(texts, marks)
+        give_back()
+        return kept
+
     return cut(text, spans)
 
 
-def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) with a column ``passages`` as :func:`cut_words` gives it.
+def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, into: str = "passages") -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with a column ``into`` as :func:`cut_words` gives it.
 
     Every row stays. A null doc_id counts as smaller than all others; rows that
     share a doc_id never take words from each other.
@@ -256,7 +261,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
         F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "text", F.xxhash64("text").alias("text_key")
     )
     marked = keyed.join(repeated_windows(keyed, window), ["doc", "text_key"], "left")
-    return marked.select("row.*", cut_words(F.col("text"), F.col("spans"), window).alias("passages"))
+    return marked.select("row.*", cut_words(F.col("text"), F.col("spans"), window).alias(into))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

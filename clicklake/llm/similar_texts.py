@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.components import connected_components
 from clicklake.llm.stored import stored
-from clicklake.llm.text_arrays import blocks, lower_ascii, mix, span_hashes, words
+from clicklake.llm.text_arrays import blocks, lean, lower_ascii, mix, span_hashes, words
 
 _COUNTER_BITS = 22
 _COUNTERS_PER_ROW = 1 << 14
@@ -291,15 +291,15 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     lowest = F.lit(-(2**63))
     texts = docs.select(F.coalesce("doc_id", lowest).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
     columns = "doc long, text_key long, node long, size long, signature binary, part int, counters binary"
-    described = texts.mapInArrow(lambda b: _describe(b, rule), columns)
+    described = texts.mapInArrow(lean(lambda b: _describe(b, rule)), columns)
     described = stored(described, "shingle-sets")
     counts = np.zeros(1 << _COUNTER_BITS, np.uint8)
-    parts = described.where("part is not null").select("part", "counters").repartition("part").mapInArrow(_add_up, "part int, counters binary")
+    parts = described.where("part is not null").select("part", "counters").repartition("part").mapInArrow(lean(_add_up), "part int, counters binary")
     for row in parts.collect():  # a table of fixed size, whatever the input
         counts[row.part * _COUNTERS_PER_ROW : (row.part + 1) * _COUNTERS_PER_ROW] = np.frombuffer(row.counters, np.uint8)
 
-    met = texts.select("text").mapInArrow(lambda b: _meet(b, rule, counts), "token long, band long, node long, other long")
-    candidates = connected_components(met.repartition("token").sortWithinPartitions("token", "band").mapInArrow(_candidate_edges, "a long, b long"))
+    met = texts.select("text").mapInArrow(lean(lambda b: _meet(b, rule, counts)), "token long, band long, node long, other long")
+    candidates = connected_components(met.repartition("token").sortWithinPartitions("token", "band").mapInArrow(lean(_candidate_edges), "a long, b long"))
 
     members = described.where("part is null and size > 0").select("doc", "text_key", "node", "size", "signature")
     nodes = members.groupBy("node").agg(F.min(F.struct("doc", "text_key", "size", "signature")).alias("one"))

@@ -7,6 +7,7 @@ of words, and its size is bounded except where one text alone is longer.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,8 +19,31 @@ import pyarrow as pa
 BLOCK_CHARS = 1 << 18
 _STRIDE = 1 << 18
 _ROWS_AT_ONCE = 64
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+# Span hashes are sums modulo a prime, for two bases: no pattern of letters makes different words collide.
+_PRIME = (1 << 31) - 1
+_BASES = (0x3C6EF372, 0x5BE0CD19)
+
+
+def give_back() -> None:
+    """Return freed memory of this Python worker to the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a task, after which the Python worker gives back the memory it no longer needs.
+
+    Workers outlive their tasks and take turns, so what each of them holds on to adds
+    up over the stages of a job.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        give_back()
+
+    return run
 
 
 @dataclass
@@ -92,33 +116,49 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (_BASE, _BASE_INVERSE):
-        steps = np.full(1 << bits, base, np.uint64)
-        steps[0] = 1
-        both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+def _folded(values: np.ndarray) -> np.ndarray:
+    """The same values modulo the prime, below 2**34."""
+    return (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
+
+
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Values modulo the prime."""
+    values = _folded(_folded(values))
+    return np.minimum(values, values - np.uint64(_PRIME))  # below the prime, the difference wraps to a huge number
+
+
+@lru_cache(maxsize=8)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, by doubling the part that is known."""
+    found = np.ones(1, np.uint64)
+    while len(found) < 1 << bits:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), _PRIME)) % np.uint64(_PRIME)])
+    return found
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each values[start[i]:end[i]]; starts and ends both ascend, spans may overlap.
 
     Equal content gives equal hashes wherever it stands: each hash is a
-    difference of running polynomial sums, moved back to position 0.
+    difference of running polynomial sums, moved back to position 0. Code points
+    enter both sums whole, 64-bit values half each.
     """
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
         base = int(start[at])
         upto = max(at + 1, int(np.searchsorted(end, base + _STRIDE, "right")))
-        part = values[base : int(end[upto - 1])].astype(np.uint64) + np.uint64(1)
-        power, inverse = _powers(max(18, len(part).bit_length()))
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(part * power[: len(part)], out=sums[1:])
+        part = values[base : int(end[upto - 1])].astype(np.uint64)
+        halves = (part, part) if values.dtype == np.uint32 else (part & np.uint64(0xFFFFFFFF), part >> np.uint64(32))
         left, right = start[at:upto] - base, end[at:upto] - base
-        out[at:upto] = (sums[right] - sums[left]) * inverse[left]
+        bits = max(18, len(part).bit_length())
+        found = np.zeros(upto - at, np.uint64)
+        for half, radix in zip(halves, _BASES):
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(_folded((half + np.uint64(1)) * _powers(radix, bits)[: len(part)]), out=sums[1:])
+            spans = _reduced(sums[right] - sums[left]) * _powers(pow(radix, -1, _PRIME), bits)[left]
+            found = (found << np.uint64(31)) | _reduced(spans)
+        out[at:upto] = found
         at = upto
     return mix(out)
 

@@ -42,6 +42,14 @@ def docs(spark, rows):
     return spark.createDataFrame(clash, "doc_id long, text string, node string, passages int").repartition(3)
 
 
+def test_words_of_opposite_patterns_are_different(spark):
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    opposite = pattern.translate({97: 98, 98: 97})
+    table = spark.createDataFrame([(1, " ".join([pattern] * 6)), (2, " ".join([opposite] * 6))], "doc_id long, text string")
+    assert [r["n_removed"] for r in passages.without_repeated_passages(table, 5).select("passages.*").collect()] == [0, 0]
+    assert {r["component_id"] for r in similar_texts.similar_groups(table).collect()} == {1, 2}
+
+
 def _plain(rows):
     return [(LOWEST if d is None else d, t or "") for d, t in rows]
 

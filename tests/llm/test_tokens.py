@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from clicklake.llm import packing, piece_bpe, piece_tokens, token_counts, word_bpe
 from clicklake.llm.text_arrays import blocks
 
+# Letters whose order makes this word and its opposite collide under sums modulo a power of two.
+PATTERN = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+OPPOSITE = PATTERN.translate({97: 98, 98: 97})
+
 # Made-up texts around the edges of splitting and normalization.
 TEXTS = [
+    PATTERN, f"{PATTERN} {OPPOSITE}", OPPOSITE,
     None, "", " ", "'", "'s", "It's 'sea --'s it''s 'll re9're 12a", "a<|endoftext|>b <|x|>", "Ünïcode’s ΑΣ İstanbul é 각 日本",
     "\x1cq\x85z y", "x" * 3000, "ab " * 5000, "  two  spaces ", "tab\tnew\nline\r\n", "▁mark </s> \U0001f600 ǅ ſ K", "same", "same",
 ]
