@@ -37,9 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes passages that an earlier document has; texts without any stay as they are, and emptied documents go."""
-    changed = F.col("passages.n_removed") > 0
-    text = F.when(changed, F.col("passages.kept")).otherwise(F.col("text"))
-    cut = passages.without_repeated_passages(docs).where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
+    into = "passages" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    cut = passages.without_repeated_passages(docs, into=into)
+    removed = F.col(into)["n_removed"]
+    changed = removed > 0
+    text = F.when(changed, F.col(into)["kept"]).otherwise(F.col("text"))
+    cut = cut.where((removed == 0) | (removed < F.col(into)["n_words"]))
     values = {"text": text, "n_chars": F.when(changed, F.char_length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
 
