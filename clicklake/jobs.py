@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import fresh_folder
-from clicklake.operators import dashboard, entities, field_profile, marts, metrics, panels, quality, scheduler, typed, versions
-from clicklake.plans import batch, catalog
-from clicklake.plans.layers import Layers
+from clicklake.operators import dashboard, entities, field_profile, marts, metrics, panels, quality, scheduler, typed, users, versions
+from clicklake.plans import batch, catalog, erasure
+from clicklake.plans.layers import CountedLayers, Layers
 from clicklake.sources.landing import FEEDS, read_all_landing, read_landing, read_table, with_feed_name
 from clicklake.sources.tables import TableStore
 
@@ -281,7 +281,7 @@ def _tables(layers: Layers) -> list[quality.TableRef]:
 
 def dq_summary(spark: SparkSession, root: str) -> DataFrame:
     """The 20-row quality summary, written as the summary table."""
-    layers = _layers(spark, root, materialize=True)
+    layers = CountedLayers.from_folder(spark, root)
     summary = quality.dq_summary(_tables(layers), layers.orphans, layers.as_of)
     store = _store(spark, "dq-summary")
     return store.write(summary, batch.SUMMARY_TABLE)
@@ -289,29 +289,29 @@ def dq_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def ods_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, error rows and error percentage of the typed and error tables."""
-    return quality.ods_quality(_tables(_layers(spark, root, materialize=True)))
+    return quality.ods_quality(_tables(CountedLayers.from_folder(spark, root)))
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and error rows per table and per layer."""
-    return quality.layer_counts(_tables(_layers(spark, root, materialize=True)))
+    return quality.layer_counts(_tables(CountedLayers.from_folder(spark, root)))
 
 
 def error_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Rows per quality tag in the typed, event and visit tables."""
-    return quality.error_histogram(_tables(_layers(spark, root, materialize=True)))
+    return quality.error_histogram(_tables(CountedLayers.from_folder(spark, root)))
 
 
 def run_gates(spark: SparkSession, root: str) -> DataFrame:
     """The three batch gates with their values."""
-    layers = _layers(spark, root, materialize=True)
+    layers = CountedLayers.from_folder(spark, root)
     summary = quality.dq_summary(_tables(layers), layers.orphans, layers.as_of)
     return quality.run_gates(layers.landing, layers.orphans, summary)
 
 
 def rows_by_layer(spark: SparkSession, root: str) -> DataFrame:
     """Event-grain row lineage through the layers."""
-    layers = _layers(spark, root, materialize=True)
+    layers = CountedLayers.from_folder(spark, root)
     return dashboard.rows_by_layer(quality.dq_summary(_tables(layers), layers.orphans, layers.as_of))
 
 
@@ -450,3 +450,14 @@ def alert_state_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every alert state change per rule and series."""
     return metrics.alert_state_timeline(_samples(spark, root), read_table(spark, root, "alert_rules"))
 
+
+def erase_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users erased from landed text to event and visit tables; rows per table before and after."""
+    landing = read_all_landing(spark, root)
+    return erasure.erase_users(spark, landing, erasure.users_to_erase(landing), fresh_folder(spark, "erased"))
+
+
+def dds_user_build(spark: SparkSession, root: str) -> DataFrame:
+    """User table: ids, activity, purchases and places of every user."""
+    layers = _layers(spark, root)
+    return _store(spark, "users").write(users.build_users(layers.parsed("device"), layers.enriched), "user", ["user_domain_id"])

@@ -32,7 +32,8 @@ class TableRef:
     """A table of the warehouse: its layer, name, DataFrame and tag column.
 
     ``tags`` names the array column of quality tags; ``"*"`` means every row
-    is an error row (error tables); ``None`` means the table has no tags.
+    is an error row (error tables); ``None`` means the table has no tags. A column
+    ``n_rows`` says how many rows of the table each row stands for.
     """
 
     layer: str
@@ -61,9 +62,15 @@ def warehouse_tables(
     return refs
 
 
+def _rows(ref: TableRef) -> Column:
+    if "n_rows" in ref.df.columns:
+        return F.coalesce(F.sum("n_rows"), F.lit(0))
+    return F.count(F.lit(1))
+
+
 def _error_rows(ref: TableRef) -> Column:
     if ref.tags == "*":
-        return F.count(F.lit(1))
+        return _rows(ref)
     return F.count_if(F.size(ref.tags) > 0)
 
 
@@ -77,7 +84,7 @@ def dq_summary(tables: list[TableRef], orphans: DataFrame, as_of: datetime | Non
     parts = []
     for ref in tables:
         typed_table = ref.layer == ODS and ref.tags == "parse_errors"
-        aggs = [F.count(F.lit(1)).alias("total_rows")]
+        aggs = [_rows(ref).alias("total_rows")]
         if typed_table:
             aggs.append(_error_rows(ref).alias("rows_with_errors"))
         counted = ref.df.agg(*aggs)
@@ -105,7 +112,7 @@ def ods_quality(tables: list[TableRef]) -> DataFrame:
         if ref.layer != ODS:
             continue
         parts.append(
-            ref.df.agg(F.count(F.lit(1)).alias("t"), _error_rows(ref).alias("e")).select(
+            ref.df.agg(_rows(ref).alias("t"), _error_rows(ref).alias("e")).select(
                 F.lit(ref.name).alias("table_name"),
                 F.col("t").cast("double").alias("total_rows"),
                 F.col("e").cast("double").alias("rows_with_errors"),
@@ -125,7 +132,7 @@ def layer_counts(tables: list[TableRef]) -> DataFrame:
     for ref in tables:
         errors = _error_rows(ref) if ref.tags else F.lit(None).cast("bigint")
         parts.append(
-            ref.df.agg(F.count(F.lit(1)).alias("rows"), errors.cast("bigint").alias("error_rows")).select(
+            ref.df.agg(_rows(ref).alias("rows"), errors.cast("bigint").alias("error_rows")).select(
                 F.lit(ref.layer).alias("layer"), F.lit(ref.name).alias("table_name"), "rows", "error_rows"
             )
         )

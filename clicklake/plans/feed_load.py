@@ -1,4 +1,4 @@
-"""The whole load of feed files: publish, count, land, and add files that bypass the topics."""
+"""The whole load of feed files (publish, count, land, add files that bypass the topics), and its repair after an outage."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.config import fresh_folder
+from clicklake.operators import landing_gaps
+from clicklake.operators.frames import checkpointed
 from clicklake.sources import lines as L
-from clicklake.sources.landing import read_landed
+from clicklake.sources.landing import FEEDS, LANDING_TABLES, read_landed, with_feed_name
 from clicklake.streaming.jobs import land_feeds
 
 
@@ -35,3 +38,18 @@ def load_feed_files(
     for feed, lines in direct.items():
         L.append_landing(L.load_raw(lines, as_of), landing_root, feed)
     return published, {feed: read_landed(spark, landing_root, feed) for feed in {**to_publish, **direct}}
+
+
+def repair_landing(spark: SparkSession, topics: DataFrame, landing_root: str, as_of: datetime | None = None) -> DataFrame:
+    """Land the messages that the topics hold but the growing landing tables lack; the gaps they formed.
+
+    ``topics`` has the topics' messages in the shape of landing rows, with a ``feed``
+    column. Rows that are there stay as they are. A run that stops half-way is
+    repeated: it finds only what is still missing, and a complete one finds nothing.
+    """
+    landed = with_feed_name({f: read_landed(spark, landing_root, f) for f in FEEDS})
+    marked = checkpointed(landing_gaps.marked_messages(topics, landed))
+    lost = landing_gaps.missing_rows(marked, as_of)
+    for feed in FEEDS:
+        L.append_landing(lost.where(F.col("feed") == LANDING_TABLES[feed]).drop("feed"), landing_root, feed)
+    return landing_gaps.gaps(marked)

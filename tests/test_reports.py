@@ -10,7 +10,7 @@ import pytest
 from clicklake.operators import dashboard as D
 from clicklake.operators import marts as M
 from clicklake.operators import quality as Q
-from clicklake.plans.layers import Layers
+from clicklake.plans.layers import CountedLayers, Layers
 from clicklake.sources.landing import FEEDS, LANDING_SCHEMA, with_feed_name
 from clicklake.operators.versions import DROP_REDELIVERED_SQL, drop_redelivered
 from support import assert_same
@@ -189,7 +189,14 @@ def test_delivery_delay_quantiles_are_nearest_rank(spark):
     assert r["mean_delay_ms"] == pytest.approx(sum(delays_ms) / 10 + 0.7)
 
 
-def test_materialized_layers_give_the_same_quality_counts(spark, small_dir, small_duck):
-    kept = Layers.from_folder(spark, small_dir, materialize=True)
-    assert_same(Q.layer_counts(_tables(kept)), small_duck, Q.LAYER_COUNTS_SQL)
-    assert_same(Q.late_context(kept.event, {f: kept.parsed(f) for f in FEEDS}), small_duck, Q.LATE_CONTEXT_SQL)
+def test_counted_layers_give_the_same_quality_counts(spark, odd_dir, small_dir, odd_duck, small_duck):
+    for folder, duck in ((odd_dir, odd_duck), (small_dir, small_duck)):
+        counted = CountedLayers.from_folder(spark, folder)
+        assert_same(Q.layer_counts(_tables(counted)), duck, Q.LAYER_COUNTS_SQL)
+        assert_same(Q.error_histogram(_tables(counted)), duck, Q.ERROR_HISTOGRAM_SQL)
+    assert "raw" not in {c for feed in FEEDS for c in counted._summed[feed].columns}   # no message is stored
+
+
+def test_late_context(spark, small_dir, small_duck):
+    layers = Layers.from_folder(spark, small_dir)
+    assert_same(Q.late_context(layers.event, {f: layers.parsed(f) for f in FEEDS}), small_duck, Q.LATE_CONTEXT_SQL)
