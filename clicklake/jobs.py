@@ -365,7 +365,7 @@ def materialize_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_by_name(spark: SparkSession, root: str) -> DataFrame:
     """All tables and mart views created, filled and counted by name."""
-    return catalog.build(spark, read_all_landing(spark, root), fresh_folder(spark, "warehouse"))
+    return catalog.build(spark, root, fresh_folder(spark, "warehouse"))
 
 
 def storage_profile(spark: SparkSession, root: str) -> DataFrame:

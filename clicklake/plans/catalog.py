@@ -7,15 +7,16 @@ tables' names, so they always show what the tables hold now.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from clicklake.operators.entities import CONTEXT_COLUMNS, ENRICHED_COLUMNS
+from clicklake.operators.entities import CLICK_COLUMNS, CONTEXT_COLUMNS, ENRICHED_COLUMNS, EVENT_COLUMNS
 from clicklake.operators.marts import CAMPAIGN_DIMENSIONS, SAMPLE_SEED, TRAFFIC_DIMENSIONS
-from clicklake.plans.layers import Layers
-from clicklake.sources.landing import FEEDS, LANDING_TABLES
+from clicklake.plans import batch
+from clicklake.sources.landing import LANDING_TABLES, read_all_landing, table_path
+from clicklake.sources.tables import TableStore
 
 SCHEMAS = ("stg", "ods", "dds", "dm")
 KEY_OBJECTS = ("stg.browser_raw", "ods.browser_event", "dds.event", "dds.click", "dm.v_events_enriched")
@@ -75,26 +76,36 @@ def objects(spark: SparkSession) -> DataFrame:
     return spark.sql("\nUNION ALL ".join(counts))
 
 
-def build(spark: SparkSession, landing: Mapping[str, DataFrame], location: str | None = None, as_of: datetime | None = None) -> DataFrame:
-    """Create what is missing, fill every table from the landing rows, and verify the key objects.
+def _name(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    """Let a table name stand for the Parquet files under ``path``; readers of an existing name are switched over at once."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, "parquet", schema)
 
-    New schemas get a folder under ``location``, or the session's warehouse
-    folder without one. Running it again gives the same rows. Returns :func:`objects`.
+
+def build(spark: SparkSession, source: str, location: str | None = None, as_of: datetime | None = None) -> DataFrame:
+    """Create what is missing, fill every table from the landing tables in ``source``, and verify the key objects.
+
+    The names in ``stg`` stand for the landing files themselves. The other tables are
+    written by the batch steps, each layer from the stored one before it, under
+    ``location`` (the session's warehouse folder without one). Running it again gives
+    the same rows; a name keeps its former content until the new one is complete.
+    Returns :func:`objects`.
     """
+    location = (location or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
     for schema in SCHEMAS:
-        place = f" LOCATION '{location.rstrip('/')}/{schema}'" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}{place}")
-
-    def fill(name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").format("parquet").saveAsTable(name)
-
-    for feed in FEEDS:
-        fill(f"stg.{LANDING_TABLES[feed]}", landing[feed])
-    layers = Layers(dict(landing), as_of)
-    for table, rows in {**layers.typed_tables(), **layers.error_tables()}.items():
-        fill(f"ods.{table}", rows)
-    fill("dds.event", layers.event)
-    fill("dds.click", layers.click)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}/{schema}'")
+    landing = read_all_landing(spark, source)
+    for feed, table in LANDING_TABLES.items():
+        _name(spark, f"stg.{table}", table_path(source, table), landing[feed].schema)
+    store = TableStore(spark, f"{location}/tables")
+    written = batch.write_typed_layer(store, landing) + batch.write_entity_layer(store, as_of)
+    columns = {batch.EVENT_TABLE: EVENT_COLUMNS, batch.CLICK_TABLE: CLICK_COLUMNS}
+    for layer, table in written:
+        rows = store.read(table)
+        _name(spark, f"{layer}.{table}", store.folder(table), rows.select(*columns.get(table, rows.columns)).schema)
     for view, text in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW dm.{view} AS {text}")
     verify(spark)

@@ -86,6 +86,12 @@ class TableStore:
         used = self._state(table)
         return [w.path for w in self._written(table) if w not in used]
 
+    def folder(self, table: str) -> str:
+        """One folder with all present rows, for readers that know nothing of changes; these are folded in first."""
+        if len(self._state(table)) > 1 or self._state(table)[0].kind == _CHANGE:
+            self.fold(table)
+        return self._state(table)[0].path
+
     # -- reading -----------------------------------------------------------
     def exists(self, table: str, before: bool = False) -> bool:
         return bool(self._state(table, before))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from clicklake.operators import marts, panels
 from clicklake.plans import batch, catalog
 from clicklake.plans.layers import Layers
-from clicklake.sources.landing import read_all_landing
 from support import rows
 
 MINUTE = dt.timedelta(minutes=1)
@@ -126,8 +125,8 @@ def test_warehouse_by_name(spark, odd_dir, enriched):
     with pytest.raises(RuntimeError, match="missing"):
         catalog.verify(spark)
     folder = tempfile.mkdtemp(prefix="catalog-")
-    first = rows(catalog.build(spark, read_all_landing(spark, odd_dir), folder).collect())
-    assert len(first) == 20 and rows(catalog.build(spark, read_all_landing(spark, odd_dir), folder).collect()) == first
+    first = rows(catalog.build(spark, odd_dir, folder).collect())
+    assert len(first) == 20 and rows(catalog.build(spark, odd_dir, folder).collect()) == first
     catalog.verify(spark)
     for name in ("daily_traffic", "top_pages_daily", "dq_errors_daily", "session_overview", "utm_effectiveness"):
         by_name = spark.sql(f"SELECT * FROM dm.v_{name}")
