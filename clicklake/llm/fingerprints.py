@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.text_arrays import span_hashes, values, window_minimum
+from clicklake.llm.text_arrays import mix, values, window_minimum
 
 # Any 15 shared characters give a shared mark, so that edited short texts are recognized too.
 GRAM = 8
 WINDOW = 8
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_PER_BATCH = 500
 _OUT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -57,8 +58,11 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> Fingerprint:
     if not len(points):
         return Fingerprint(np.empty(0, np.uint32), np.empty(0, np.int64))
     count = max(1, len(points) - gram + 1)
+    hashes = np.zeros(count, np.uint64)
+    for place in range(min(gram, len(points))):  # all grams at once, character by character
+        hashes = hashes * _BASE + points[place : place + count]
+    hashes = mix(hashes) >> np.uint64(32)
     start = np.arange(count)
-    hashes = span_hashes(points, start, np.minimum(start + gram, len(points))) >> np.uint64(32)
     # the position fills the low bits upside down, so that the rightmost of equal hashes is the smallest
     place = np.uint64(0xFFFFFFFF) - start.astype(np.uint64)
     least = window_minimum((hashes << np.uint64(32)) | place, min(window, count))
