@@ -25,6 +25,7 @@ _END = "\u0003"
 _HELD_OUT_OF_TEN = 2
 _SCORE_STEP = 0.02
 _SCORE_LIMIT = 5.0
+_FREQUENT_PARTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> tuple[C
 def _grams(body: Column) -> Column:
     """For each character of the text and its end, the character with the ORDER - 1 before it."""
     padded = F.concat(F.lit(_START * (ORDER - 1)), body, F.lit(_END))
-    return F.transform(F.sequence(F.lit(1), F.length(body) + 1), lambda i: F.substr(padded, i, F.lit(ORDER)))
+    # each match takes one character and looks ahead, so the time grows with the length and not with its square
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{ORDER}}}))."), F.lit(1))
 
 
 def character_scores(grams: DataFrame) -> DataFrame:
@@ -83,6 +85,22 @@ def character_scores(grams: DataFrame) -> DataFrame:
     return shorter.select(F.col("tail").alias("gram"), F.log(F.col("p_accepted") / F.col("p_rejected")).alias("score"))
 
 
+def mean_scores(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """(body_id, score): the mean score of each body's grams, for ``grams`` (body_id, gram) and ``model`` (gram, seen, score).
+
+    A gram that makes up at least one in ``_FREQUENT_PARTS`` of all gets its score
+    from a broadcast table, which by that rule has no more than ``_FREQUENT_PARTS``
+    rows. So no key of the shuffled join is a hot one, however common ``.com/`` is.
+    """
+    total = model.agg(F.sum("seen")).first()[0] or 0
+    frequent = F.col("seen") * _FREQUENT_PARTS >= total
+    common = model.where(frequent).select("gram", "score")
+    marked = grams.join(F.broadcast(common), "gram", "left")
+    rare = marked.where("score IS NULL").drop("score").join(model.where(~frequent).select("gram", "score"), "gram")
+    sums = [part.groupBy("body_id").agg(F.sum("score").alias("total"), F.count("*").alias("n")) for part in (marked.where("score IS NOT NULL"), rare)]
+    return sums[0].unionByName(sums[1]).groupBy("body_id").agg((F.sum("total") / F.sum("n")).alias("score"))
+
+
 def calibrated_threshold(scores: DataFrame) -> float:
     """The score that best parts accepted from rejected URLs (score, accepted, rejected), each side weighing the same.
 
@@ -115,15 +133,16 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     count = lambda value: F.sum((F.coalesce("ruled", F.lit("")) == value).cast("long"))
     bodies = ruled.groupBy("body").agg(count("allow").alias("accepted"), count("block").alias("rejected"))
-    bodies = stored(bodies.withColumn("held", F.pmod(F.xxhash64("body"), F.lit(10)) < _HELD_OUT_OF_TEN), "url-bodies")
-    exploded = bodies.select("body", "accepted", "rejected", "held", F.explode(_grams(F.col("body"))).alias("gram"))
+    held = F.pmod(F.xxhash64("body"), F.lit(10)) < _HELD_OUT_OF_TEN
+    bodies = stored(bodies.withColumns({"held": held, "body_id": F.monotonically_increasing_id()}), "url-bodies")
+    grams = bodies.select("body_id", "accepted", "rejected", "held", F.explode(_grams(F.col("body"))).alias("gram"))
     learned = {s: F.sum(F.when(F.col("held"), 0).otherwise(F.col(s))).alias(s) for s in ("accepted", "rejected")}
-    model = character_scores(stored(exploded.groupBy("gram").agg(*learned.values()), "url-grams"))
-    scored = exploded.join(model, "gram").groupBy("body").agg(F.avg("score").alias("score"))
-    scored = stored(scored, "url-scores")
-    threshold = calibrated_threshold(scored.join(bodies.where("held"), "body"))
+    counted = stored(grams.groupBy("gram").agg(*learned.values(), F.count("*").alias("seen")), "url-grams")
+    model = stored(character_scores(counted).join(counted.select("gram", "seen"), "gram"), "url-model")
+    scored = stored(bodies.join(mean_scores(grams.select("body_id", "gram"), model), "body_id"), "url-scores")
+    threshold = calibrated_threshold(scored.where("held"))
 
-    judged = ruled.join(scored, "body")
+    judged = ruled.join(scored.select("body", "score"), "body")
     by_score = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", by_score).alias("verdict"), "score")
 

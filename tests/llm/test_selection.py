@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,45 @@ def test_urls_by_rule_and_score(spark):
     assert url_filter.judge_urls(frame.limit(0)).count() == 0
 
 
+def _plain_scores(bodies: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Mean log-ratio per character under the two blended models that count every body."""
+    counts: dict[tuple[int, str], float] = Counter()
+    grams = {b: [("\2" * 4 + b + "\3")[i : i + 5] for i in range(len(b) + 1)] for b in bodies}
+    for body, sides in bodies.items():
+        for gram in grams[body]:
+            for side, n in enumerate(sides):
+                for order in range(6):
+                    counts[side, gram[5 - order :]] += n
+                    counts[side, "before", order, gram[5 - order : 4] if order else ""] += n
+
+    def chance(side: int, gram: str) -> float:
+        if not gram:
+            return 1 / 256
+        return (counts[side, gram] + 4 * chance(side, gram[1:])) / (counts[side, "before", len(gram), gram[:-1]] + 4)
+
+    return {b: sum(math.log(chance(0, g) / chance(1, g)) for g in grams[b]) / len(grams[b]) for b in bodies}
+
+
+@pytest.mark.parametrize("parts", [1, 50, 100_000])
+def test_url_scores_equal_plain_models(spark, monkeypatch, parts):
+    monkeypatch.setattr(url_filter, "_HELD_OUT_OF_TEN", 0)
+    monkeypatch.setattr(url_filter, "_FREQUENT_PARTS", parts)
+    # Made-up hosts; the last three have no rule.
+    accepted, rejected, others = [f"a{i}.com/x/{i}" for i in range(9)], [f"b{i}.net/es/{i}é😀" for i in range(7)], ["a1.org/x", "b.org/es/", "ü.org"]
+    urls = [(i, "http://" + b) for i, b in enumerate([*accepted, *accepted[:2], *rejected, *others])]
+    want = _plain_scores({b: (accepted.count(b) + (b in accepted[:2]), rejected.count(b)) for b in {*accepted, *rejected, *others}})
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).collect()
+    assert len(got) == len(urls)
+    assert all(r["score"] == pytest.approx(want[r["host"] + r["path"]]) for r in got)
+
+
+def test_very_long_url(spark):
+    # Made-up URLs.
+    rows = [(1, "http://a.org/" + "ab/c" * 50_000), (2, "http://b.com/x"), (3, "http://c.net/es/y")]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
+    assert {r["page_id"]: len(r["path"]) for r in found} == {1: 200_001, 2: 2, 3: 5}
+
+
 def test_page_texts(spark):
     menu = "Home About Contact Shop News Login Help Terms"
     # Made-up pages.
