@@ -9,9 +9,10 @@ others whole, so each owner task gets a key range of bounded size.
 
 from __future__ import annotations
 
-import json
+import math
 import os
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from clicklake.llm.stored import stored
 
 BUCKET_ENTRIES = 4096
-_DIRECTORY_BITS = 14
 _KEYS = ["hash", "length", "digest"]
 
 
@@ -28,43 +28,57 @@ def normalized(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def directory(counts: dict[int, int], capacity: int = BUCKET_ENTRIES, bits: int = _DIRECTORY_BITS) -> list[tuple[int, int]]:
-    """(slot, bucket) for each of the 2**bits slots, given the entries per slot.
+def directory(counts: DataFrame, bits: int, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """(slot, bucket) for ``counts`` (slot, entries) of a directory of 2**bits slots.
 
-    Starts with one bucket and halves the key range of every overfull one, down
-    to a single slot. A bucket is named by its first slot.
+    One bucket holds all slots at first; every overfull one is halved, down to a
+    single slot. A bucket is named by the first slot of its range.
     """
-    buckets = []
-    ranges = [(0, 1 << bits)]
-    sums = [0]
-    for slot in range(1 << bits):
-        sums.append(sums[-1] + counts.get(slot, 0))
-    while ranges:
-        low, high = ranges.pop()
-        if high - low > 1 and sums[high] - sums[low] > capacity:
-            ranges += [(low, (low + high) // 2), ((low + high) // 2, high)]
-        else:
-            buckets += [(slot, low) for slot in range(low, high)]
-    return buckets
+    halvings = counts.select("slot", "entries", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    halvings = halvings.withColumn("width", F.expr(f"shiftleft(1L, {bits} - depth)"))
+    ranges = halvings.select("slot", "entries", "depth", (F.col("slot") - F.col("slot") % F.col("width")).alias("first"))
+    fitting = ranges.groupBy("depth", "first").agg(F.sum("entries").alias("entries")).where((F.col("entries") <= capacity) | (F.col("depth") == bits))
+    # the widest range that fits begins first
+    return ranges.drop("entries").join(fitting, ["depth", "first"]).groupBy("slot").agg(F.min("first").alias("bucket"))
 
 
-def _slot(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 64 - _DIRECTORY_BITS).cast("int")
+@dataclass(frozen=True)
+class TextIndex:
+    """Distinct texts in buckets, and the directory that leads a hash to its bucket."""
 
+    entries: DataFrame  # bucket, hash, length, digest, keep_id (largest doc_id), group_size
+    directory: DataFrame  # slot, bucket
+    bits: int
 
-def text_index(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """One entry per distinct text of ``keys`` (doc_id, hash, length, digest), written bucket by bucket.
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """``keys`` (hash, length, digest, ...) with the entry of each one's text.
 
-    Columns: bucket, hash, length, digest, keep_id (largest doc_id), group_size.
+        Follows the directory to the bucket, there the chain of entries with the
+        same hash, and takes the one whose length and digest bytes are the same.
+        """
+        routed = keys.withColumn("slot", _slot(F.col("hash"), self.bits)).join(self.directory, "slot").drop("slot")
+        chained = self.entries.withColumnsRenamed({"length": "entry_length", "digest": "entry_digest"})
+        found = routed.join(chained, ["bucket", "hash"])
+        return found.where("length = entry_length AND digest = entry_digest").drop("entry_length", "entry_digest")
+
+
+def _slot(key: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - bits)
+
+
+def text_index(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> TextIndex:
+    """The index of the distinct texts of ``keys`` (doc_id, hash, length, digest), written bucket by bucket.
+
+    The directory doubles with the number of texts: evenly spread hashes leave
+    at most a quarter of the capacity in each of its slots.
     """
     entries = keys.groupBy(_KEYS).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = entries.withColumn("slot", _slot(F.col("hash")))
-    # one count per slot of the directory, whose size is fixed
-    counts = {row["slot"]: row["count"] for row in entries.groupBy("slot").count().collect()}
-    buckets = F.lit(json.dumps([bucket for _, bucket in sorted(directory(counts, capacity))]))
-    slots = keys.sparkSession.range(1).select(F.posexplode(F.from_json(buckets, "array<int>")).alias("slot", "bucket"))
-    owned = entries.join(F.broadcast(slots), "slot").drop("slot")
-    return stored(owned.repartition("bucket").sortWithinPartitions("bucket", "hash"), "text-index")
+    entries = stored(entries, "text-entries")
+    bits = max(0, math.ceil(math.log2(max(entries.count(), 1) / capacity))) + 2
+    placed = entries.withColumn("slot", _slot(F.col("hash"), bits))
+    slots = stored(directory(placed.groupBy("slot").agg(F.count("*").alias("entries")), bits, capacity), "text-directory")
+    owned = placed.join(slots, "slot").drop("slot").repartition("bucket").sortWithinPartitions("bucket", "hash")
+    return TextIndex(stored(owned, "text-index"), slots, bits)
 
 
 def with_copies(docs: DataFrame) -> DataFrame:
@@ -79,7 +93,7 @@ def with_copies(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("body").alias("hash"), F.octet_length("body").alias("length"), F.sha2("body", 256).alias("digest")
     )
     keys = stored(keys, "text-keys")
-    found = keys.join(text_index(keys), _KEYS)
+    found = text_index(keys).look_up(keys)
     return found.select("doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 

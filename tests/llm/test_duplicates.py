@@ -70,11 +70,22 @@ def test_exact_copies(docs, rows):
     assert exact_copies.without_copies(docs).columns == docs.columns
 
 
-def test_directory_splits_only_overfull_buckets():
-    slots = exact_copies.directory({0: 5, 1: 5, 9: 1}, capacity=6, bits=4)
+def test_directory_splits_only_overfull_buckets(spark):
+    counts = spark.createDataFrame([(s, {0: 5, 1: 5, 9: 1}.get(s, 0)) for s in range(16)], "slot long, entries long")
+    slots = [tuple(r) for r in exact_copies.directory(counts, bits=4, capacity=6).collect()]
     assert sorted(slots) == [(0, 0), (1, 1), (2, 2), (3, 2), *((s, 4) for s in range(4, 8)), *((s, 8) for s in range(8, 16))]
 
 
+def test_texts_chained_under_one_hash_stay_apart(spark):
+    keys = [(i, (i % 5 - 2) << 61, i % 3, str(i % 7)) for i in range(200)]
+    frame = spark.createDataFrame(keys, "doc_id long, hash long, length int, digest string")
+    index = exact_copies.text_index(frame, capacity=4)
+    found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in index.look_up(frame).collect()}
+    groups = {k[1:]: [o[0] for o in keys if o[1:] == k[1:]] for k in keys}
+    assert found == {k[0]: (max(groups[k[1:]]), len(groups[k[1:]])) for k in keys}
+    assert index.entries.select("bucket").distinct().count() == 5
+
+
 def test_similar_groups(docs, rows):
     plain = _plain(rows)
     sets = []
