@@ -14,10 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.config import fresh_folder
-from clicklake.operators import dashboard, entities, field_profile, marts, metrics, panels, quality, scheduler, typed, users, versions
+from clicklake.operators import dashboard, distinct_sets, entities, field_profile, incidents, marts, metrics, panels, quality, scheduler, typed, users, versions
 from clicklake.plans import batch, catalog, erasure
+from clicklake.plans.day_sets import refresh_day_sets
 from clicklake.plans.layers import CountedLayers, Layers
-from clicklake.sources.landing import FEEDS, read_all_landing, read_landing, read_table, with_feed_name
+from clicklake.sources.landing import FEEDS, LANDING_TABLES, read_all_landing, read_landing, read_table, with_feed_name
 from clicklake.sources.tables import TableStore
 
 
@@ -169,6 +170,16 @@ def approx_daily_uniques(spark: SparkSession, root: str) -> DataFrame:
     return marts.approx_daily_uniques(_layers(spark, root).enriched)
 
 
+def trailing_uniques(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct visits and users of the last 1, 7 and 28 days, from stored day sets."""
+    return distinct_sets.trailing_uniques(refresh_day_sets(_store(spark, "day-sets"), _layers(spark, root).enriched))
+
+
+def campaign_reach_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct visits and users that each campaign reached per week, from stored day sets."""
+    return distinct_sets.campaign_reach_weekly(refresh_day_sets(_store(spark, "day-sets"), _layers(spark, root).enriched))
+
+
 # -- dashboard --------------------------------------------------------------------------
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -451,6 +462,13 @@ def alert_state_timeline(spark: SparkSession, root: str) -> DataFrame:
     return metrics.alert_state_timeline(_samples(spark, root), read_table(spark, root, "alert_rules"))
 
 
+def incident_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and landing delay of every feed during each alert incident and just before it."""
+    found = incidents.incidents(_samples(spark, root), read_table(spark, root, "alert_rules"))
+    landed = versions.drop_redelivered(with_feed_name(read_all_landing(spark, root))).where("kafka_offset >= 0")
+    return incidents.incident_impact(found, landed, list(LANDING_TABLES.values()))
+
+
 def erase_users(spark: SparkSession, root: str) -> DataFrame:
     """Users erased from landed text to event and visit tables; rows per table before and after."""
     landing = read_all_landing(spark, root)
