@@ -4,6 +4,11 @@ Every run of k characters is hashed; of each window of w consecutive hashes the
 smallest is chosen, the rightmost one if several are. Two texts that share any
 run of w + k - 1 characters therefore share a chosen hash, and neighbouring
 chosen positions are at most w apart.
+
+Longer texts have wider windows, so a fingerprint stays far smaller than its text.
+The smallest hash of a wide window is also the smallest of each narrower one that
+holds it. So fingerprints of different windows can be compared: the wide window's
+choice is found among the narrow one's marks.
 """
 
 from __future__ import annotations
@@ -21,10 +26,14 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.text_arrays import mix, values, window_minimum
 
-# Any 15 shared characters give a shared mark, so that edited short texts are recognized too.
+# Up to DENSE_LENGTH characters, any 15 shared ones give a shared mark, so that edited short texts are
+# recognized too. The window doubles with the length from there, up to WIDEST_WINDOW.
 GRAM = 8
 WINDOW = 8
+DENSE_LENGTH = 512
+WIDEST_WINDOW = 128
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BITS = np.uint64(0xFFFFFFFF)
 _ROWS_PER_BATCH = 500
 _OUT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -33,10 +42,12 @@ _OUT = (
 
 @dataclass(frozen=True)
 class Fingerprint:
-    """Chosen hashes (32 bits) with their positions, in text order."""
+    """Chosen hashes (32 bits) with their positions in text order, the window, and how many grams the text has."""
 
     hashes: np.ndarray
     positions: np.ndarray
+    window: int
+    grams: int
 
     def __str__(self) -> str:
         """Base64 of 5 bytes per mark: its hash, and its distance from the mark before (at most the window)."""
@@ -46,28 +57,55 @@ class Fingerprint:
         return base64.b64encode(marks.tobytes()).decode()
 
     def likeness(self, other: Fingerprint) -> float:
-        """Shared distinct hashes as a part of the larger side's; 1 for two empty texts."""
-        ours, theirs = np.unique(self.hashes), np.unique(other.hashes)
+        """Shared distinct hashes as a part of the larger side's, both by the wider window; 1 for two empty texts."""
+        window = max(self.window, other.window)
+        ours, theirs = (np.unique(side.widened(window).hashes) for side in (self, other))
         most = max(len(ours), len(theirs))
         return len(np.intersect1d(ours, theirs, assume_unique=True)) / most if most else 1.0
 
+    def widened(self, window: int) -> Fingerprint:
+        """The fingerprint that the same text has with a window at least as wide."""
+        if window == self.window or not self.grams:
+            return self
+        ranks = np.full(self.grams, np.iinfo(np.uint64).max)
+        ranks[self.positions] = _ranked(self.hashes, self.positions)
+        return _chosen(ranks, window)
+
+
+def _ranked(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Hashes over positions that count downwards, so that the rightmost of equal hashes is the smallest."""
+    return (hashes.astype(np.uint64) << np.uint64(32)) | (_LOW_BITS - positions.astype(np.uint64))
+
+
+def _chosen(ranks: np.ndarray, window: int) -> Fingerprint:
+    """The smallest of every window of ranked hashes, each once."""
+    least = window_minimum(ranks, min(window, len(ranks)))
+    least = least[np.append(True, least[1:] != least[:-1])]
+    return Fingerprint((least >> np.uint64(32)).astype(np.uint32), (_LOW_BITS - (least & _LOW_BITS)).astype(np.int64), window, len(ranks))
 
-def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> Fingerprint:
-    """Fingerprint of a text; one shorter than a gram counts as one gram, an empty one has no marks."""
+
+def window_for(length: int) -> int:
+    """The window for a text of this many characters."""
+    window, covered = WINDOW, DENSE_LENGTH
+    while covered < length and window < WIDEST_WINDOW:
+        window, covered = 2 * window, 2 * covered
+    return window
+
+
+def winnow(text: str, gram: int = GRAM, window: int | None = None) -> Fingerprint:
+    """Fingerprint of a text; one shorter than a gram counts as one gram, an empty one has no marks.
+
+    Without a window, the text's length decides on it.
+    """
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    window = window or window_for(len(points))
     if not len(points):
-        return Fingerprint(np.empty(0, np.uint32), np.empty(0, np.int64))
+        return Fingerprint(np.empty(0, np.uint32), np.empty(0, np.int64), window, 0)
     count = max(1, len(points) - gram + 1)
     hashes = np.zeros(count, np.uint64)
     for place in range(min(gram, len(points))):  # all grams at once, character by character
         hashes = hashes * _BASE + points[place : place + count]
-    hashes = mix(hashes) >> np.uint64(32)
-    start = np.arange(count)
-    # the position fills the low bits upside down, so that the rightmost of equal hashes is the smallest
-    place = np.uint64(0xFFFFFFFF) - start.astype(np.uint64)
-    least = window_minimum((hashes << np.uint64(32)) | place, min(window, count))
-    chosen = least[np.append(True, least[1:] != least[:-1])]
-    return Fingerprint((chosen >> np.uint64(32)).astype(np.uint32), (np.uint64(0xFFFFFFFF) - (chosen & np.uint64(0xFFFFFFFF))).astype(np.int64))
+    return _chosen(_ranked(mix(hashes) >> np.uint64(32), np.arange(count)), window)
 
 
 def edited(text: str, following: str) -> str:

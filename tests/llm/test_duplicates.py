@@ -199,6 +199,31 @@ def test_winnowing_guarantee_and_rightmost_ties():
     assert fingerprints.winnow("a" * 100, gram=4, window=10).positions.tolist() == list(range(9, 97))
 
 
+def _plain_marks(text: str, window: int) -> list[tuple[int, int]]:
+    """(position, hash) of the rightmost smallest gram of each window, one window after the other."""
+    grams = [text[i : i + fingerprints.GRAM] for i in range(max(1, len(text) - fingerprints.GRAM + 1))]
+    hashes = [int(fingerprints.winnow(g).hashes[0]) for g in grams]
+    spans = [range(i, min(i + window, len(grams))) for i in range(max(1, len(grams) - window + 1))]
+    return sorted({(p, hashes[p]) for p in (min(span, key=lambda i: (hashes[i], -i)) for span in spans)})
+
+
+def test_marks_equal_plain_windows():
+    chance = random.Random(7)
+    marks = lambda f: list(zip(f.positions.tolist(), f.hashes.tolist()))
+    for size, window in [(1, 8), (9, 8), (512, 8), (513, 16), (1500, 32), (4097, 128), (9000, 128)]:
+        text = "".join(chance.choices("ab ", k=size))
+        found = fingerprints.winnow(text)
+        assert found.window == window and marks(found) == _plain_marks(text, window)
+        narrow = fingerprints.winnow(text, window=8)
+        assert marks(narrow.widened(window)) == marks(found) and narrow.likeness(found) == 1
+
+
+def test_fingerprints_are_smaller_than_long_texts():
+    letters = "".join(random.Random(2).choices("abcdefghijklmnop ", k=200_000))
+    assert len(str(fingerprints.winnow(letters))) < len(letters) / 8
+    assert len(str(fingerprints.winnow(letters[:2000]))) < 1000
+
+
 def test_edited_short_texts_stay_alike():
     chance = random.Random(9)
     letters = lambda n: "".join(chance.choices("abcdefghijklmnop ", k=n))
