@@ -7,8 +7,10 @@ their sets' Jaccard similarity reaches a threshold.
    from rare to common, the same way for every document.
 2. Two sets similar enough must share one of their first shingles in that order
    (a quarter of them at 0.75) and lie in the same or neighbouring size bands.
-   Documents that meet in this way form candidate groups. Copies have one set
-   and count as one node; tasks link what they can see before they send it.
+   Copies have one set and count as one node. Where few nodes meet at a shingle,
+   each pair is judged by small bitmaps, so that chance meetings, which grow with
+   the corpus, join nothing. Only the many nodes of a common shingle form
+   candidate groups without a look at their pairs.
 3. Groups are cut into tiles of bounded size, and each pair of tiles is searched
    by one task, each set against those of its size band. Hashed bitmaps bound every
    overlap from above by bit counts and part the groups into smaller ones; only
@@ -22,6 +24,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ _COUNTER_BITS = 22
 _COUNTERS_PER_ROW = 1 << 14
 _POSTINGS_AT_ONCE = 1_000_000
 _LEAST_BITS = 2048
+_LEAST_OUTLINE_BITS = 256
+_PAIRED_NODES = 64
 _TILE_NODES = 4096
 _TILE_SHINGLES = 2_000_000
 
@@ -85,9 +90,12 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles + place)) + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap of a set: one bit per shingle, chosen by its hash; larger sets have wider bitmaps, by powers of two."""
-    bits = np.zeros(max(_LEAST_BITS, 1 << (2 * len(shingles)).bit_length()), bool)
+def signature(shingles: np.ndarray, spread: int = 2, least: int = _LEAST_BITS) -> np.ndarray:
+    """Bitmap of a set: one bit per shingle, chosen by its hash; larger sets have wider bitmaps, by powers of two.
+
+    There are at least ``spread`` bits for each shingle, and ``least`` in all.
+    """
+    bits = np.zeros(max(least, 1 << (spread * len(shingles)).bit_length()), bool)
     bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
     return np.packbits(bits).view(np.uint64)
 
@@ -125,21 +133,22 @@ class Signatures:
 
 def _describe(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """A row per document with its node and set size, and at the end rows of shingle counters."""
-    names = ["doc", "text_key", "node", "size", "signature", "part", "counters"]
+    names = ["doc", "text_key", "node", "size", "signature", "outline", "part", "counters"]
     counters = np.zeros(1 << _COUNTER_BITS, np.uint8)
     for batch in batches:
-        nodes, sizes, signatures = [], [], []
+        nodes, sizes, signatures, outlines = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), rule):
             slot = _slot(shingles)
             counters[slot] = np.minimum(counters[slot], 254) + 1  # a task counts up to 255, enough to tell common from rare
             nodes.append(_node(shingles))
             sizes.append(len(shingles))
             signatures.append(signature(shingles).tobytes())
+            outlines.append(signature(shingles, 1, _LEAST_OUTLINE_BITS).tobytes())
         nothing = pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), *nothing], names)
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(outlines, pa.binary()), *nothing], names)
     if counters.any():
         rows = [c.tobytes() for c in counters.reshape(-1, _COUNTERS_PER_ROW)]
-        nothing = [pa.nulls(len(rows), pa.int64())] * 4 + [pa.nulls(len(rows), pa.binary())]
+        nothing = [pa.nulls(len(rows), pa.int64())] * 4 + [pa.nulls(len(rows), pa.binary())] * 2
         yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], names)
 
 
@@ -173,52 +182,111 @@ def _edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (spread, np.full(len(pairs), -1), pairs[:, 0].copy(), pairs[:, 1].copy())], ["token", "band", "node", "other"])
 
 
+def _pairs(token: np.ndarray, band: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of nodes that share a token in the same or neighbouring bands; rows are sorted by token and band."""
+    a, b = [node[:0]], [node[:0]]
+    for step in range(1, _PAIRED_NODES):
+        same = token[step:] == token[:-step]
+        if not same.any():
+            break
+        near = same & (band[step:] - band[:-step] <= 1)
+        a.append(node[:-step][near])
+        b.append(node[step:][near])
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _group_sizes(token: np.ndarray) -> np.ndarray:
+    """Length of each run of equal tokens."""
+    return np.diff(np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]])))
+
+
 def _meet(batches: Iterator[pa.RecordBatch], rule: Rule, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The first shingles of every set as (token, band, node), and edges (band -1) between those seen together."""
+    """The first shingles of every set as (token, band, node, other).
+
+    Of a token with many nodes in one task only the first node of each band is
+    sent, with 1 in ``other``; edges (band -1) join the rest to it.
+    """
 
-    def settled(held: list[tuple[np.ndarray, int, int]]) -> Iterator[pa.RecordBatch]:
-        size = np.array([len(t) for t, _, _ in held])
-        token = np.concatenate([t for t, _, _ in held]).view(np.int64)
-        band, node = (np.repeat(np.array([h[i] for h in held], np.int64), size) for i in (1, 2))
+    def settled(held: dict[int, tuple[np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
+        size = [len(tokens) for tokens, _ in held.values()]
+        token = np.concatenate([tokens for tokens, _ in held.values()]).view(np.int64)
+        band = np.repeat(np.array([band for _, band in held.values()], np.int64), size)
+        node = np.repeat(np.array(list(held), np.int64), size)
         order = np.lexsort((band, token))
         token, band, node = token[order], band[order], node[order]
-        first, a, b = _links(token, band, node)
-        yield pa.RecordBatch.from_arrays([pa.array(c[first]) for c in (token, band, node)] + [pa.array(np.zeros(len(first), np.int64))], ["token", "band", "node", "other"])
+        sizes = _group_sizes(token)
+        many = np.repeat(sizes > _PAIRED_NODES, sizes)
+        first, a, b = _links(token[many], band[many], node[many])
+        sent = np.concatenate([np.flatnonzero(~many), np.flatnonzero(many)[first]])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (token[sent], band[sent], node[sent], many[sent].astype(np.int64))], ["token", "band", "node", "other"])
         if len(a):
             yield _edges(a, b)
 
-    held: list[tuple[np.ndarray, int, int]] = []
+    held: dict[int, tuple[np.ndarray, int]] = {}
     waiting = 0
     for batch in batches:
         for shingles in shingle_sets(batch.column("text"), rule):
-            if not len(shingles):
+            node = _node(shingles) if len(shingles) else None
+            if node is None or node in held:
                 continue
             order = np.argsort(counts[_slot(shingles)], kind="stable")
-            held.append((shingles[order[: rule.first(len(shingles))]], int(rule.band(np.array(len(shingles)))), _node(shingles)))
-            waiting += len(held[-1][0])
+            held[node] = shingles[order[: rule.first(len(shingles))]], int(rule.band(np.array(len(shingles))))
+            waiting += len(held[node][0])
             if waiting >= _POSTINGS_AT_ONCE:
                 yield from settled(held)
-                held, waiting = [], 0
+                held, waiting = {}, 0
     if held:
         yield from settled(held)
 
 
 def _candidate_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between nodes that share a token in the same or neighbouring bands; rows come sorted by token and band."""
-    carried: list[np.ndarray] = [np.empty(0, np.int64)] * 3
-    for batch in batches:
-        token, band, node = (batch.column(c).to_numpy() for c in ("token", "band", "node"))
-        made = band < 0
-        if made.any():
-            yield pa.RecordBatch.from_arrays([pa.array(node[made]), pa.array(batch.column("other").to_numpy()[made])], ["a", "b"])
-        rows = [np.concatenate([old, new[~made]]) for old, new in zip(carried, (token, band, node))]
-        if not len(rows[0]):
-            continue
-        first, a, b = _links(*rows)
-        carried = [column[first[-1:]] for column in rows]
+    """Edges between nodes that share a token in the same or neighbouring bands; rows come sorted by token, band and node.
+
+    Where few nodes share the token, every pair is an edge of its own, to be
+    judged alone (``grouped`` is false). Many nodes are only joined to each other.
+    """
+
+    def edges(a: np.ndarray, b: np.ndarray, grouped: bool) -> Iterator[pa.RecordBatch]:
         if len(a):
-            pairs = np.unique(np.stack([a, b], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy()), pa.array(np.full(len(pairs), grouped))], ["a", "b", "grouped"])
+
+    carried: list[np.ndarray] = [np.empty(0, np.int64)] * 4
+    for batch in chain(batches, [None]):
+        rows = carried
+        if batch is not None:
+            new = [batch.column(c).to_numpy() for c in ("token", "band", "node", "other")]
+            made = new[1] < 0
+            yield from edges(new[2][made], new[3][made], True)
+            rows = [np.concatenate([old, column[~made]]) for old, column in zip(carried, new)]
+        token, band, node, flag = rows
+        if not len(token):
+            continue
+        sizes = _group_sizes(token)
+        start = np.cumsum(sizes) - sizes
+        once = np.append(True, (token[1:] != token[:-1]) | (node[1:] != node[:-1]))
+        busy = (np.maximum.reduceat(flag, start) > 0) | (np.add.reduceat(once.astype(np.int64), start) > _PAIRED_NODES)
+        many = np.repeat(busy, sizes)
+        waits = np.zeros(len(token), bool)
+        if batch is not None and not busy[-1]:
+            waits[start[-1] :] = True  # the next batch may have more of this token
+        few = once & ~many & ~waits
+        yield from edges(*_pairs(token[few], band[few], node[few]), False)
+        first, a, b = _links(token[many], band[many], node[many])
+        yield from edges(a, b, True)
+        carried = [column[waits & once] for column in rows]
+        if busy[-1]:
+            last = np.flatnonzero(many)[first[-1:]]
+            carried = [token[last], band[last], node[last], np.ones(1, np.int64)]
+
+
+def _may_link(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) that their sizes and outlines allow to link."""
+    for batch in batches:
+        sizes = np.stack([batch.column(c).to_numpy() for c in ("size_a", "size_b")], axis=1)
+        bitmaps = zip(*([np.frombuffer(raw, np.uint64) for raw in batch.column(c).to_pylist()] for c in ("outline_a", "outline_b")))
+        may = [bool(_similar(Signatures(size, list(pair)).most_shared(0, np.array([1])), size[0], size[1:], rule)[0]) for size, pair in zip(sizes, bitmaps)]
+        yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
 
 
 def spanning_edges(size: np.ndarray, signatures: Signatures, rule: Rule, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
@@ -290,7 +358,7 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """
     lowest = F.lit(-(2**63))
     texts = docs.select(F.coalesce("doc_id", lowest).alias("doc"), F.xxhash64("text").alias("text_key"), "text")
-    columns = "doc long, text_key long, node long, size long, signature binary, part int, counters binary"
+    columns = "doc long, text_key long, node long, size long, signature binary, outline binary, part int, counters binary"
     described = texts.mapInArrow(lean(lambda b: _describe(b, rule)), columns)
     described = stored(described, "shingle-sets")
     counts = np.zeros(1 << _COUNTER_BITS, np.uint8)
@@ -299,7 +367,14 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         counts[row.part * _COUNTERS_PER_ROW : (row.part + 1) * _COUNTERS_PER_ROW] = np.frombuffer(row.counters, np.uint8)
 
     met = texts.select("text").mapInArrow(lean(lambda b: _meet(b, rule, counts)), "token long, band long, node long, other long")
-    candidates = connected_components(met.repartition("token").sortWithinPartitions("token", "band").mapInArrow(lean(_candidate_edges), "a long, b long"))
+    met = met.repartition("token").sortWithinPartitions("token", "band", "node")
+    edges = stored(met.mapInArrow(lean(_candidate_edges), "a long, b long, grouped boolean"), "shared-shingles")
+    candidates = connected_components(edges.where("grouped").select("a", "b"))
+    outlines = described.where("part is null and size > 0").groupBy("node").agg(F.first("size").alias("size"), F.first("outline").alias("outline"))
+    pairs = edges.where("not grouped").select("a", "b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(outlines.toDF(end, f"size_{end}", f"outline_{end}"), end)
+    linked = pairs.mapInArrow(lean(lambda b: _may_link(b, rule)), "a long, b long")
 
     members = described.where("part is null and size > 0").select("doc", "text_key", "node", "size", "signature")
     nodes = members.groupBy("node").agg(F.min(F.struct("doc", "text_key", "size", "signature")).alias("one"))
@@ -307,7 +382,7 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     pair = ["component", "low", "high"]
     search = lambda tile: _search(tile, rule)
     near = _tiled(nodes.join(candidates, "node").select("node", "component", "size", "signature"), F.lit(1), _TILE_NODES)
-    possible = connected_components(near.groupBy(pair).applyInArrow(search, "a long, b long"))
+    possible = connected_components(near.groupBy(pair).applyInArrow(search, "a long, b long").union(linked))
 
     closer = _tiled(nodes.drop("signature").join(possible, "node"), F.col("size"), _TILE_SHINGLES)
     full = closer.join(texts, ["doc", "text_key"]).select(*pair, "node", "text")

@@ -232,6 +232,22 @@ def test_edited_short_texts_stay_alike():
         assert fingerprints.winnow(text).likeness(fingerprints.winnow(fingerprints.edited(text, letters(200)))) > 0
 
 
+def test_chance_phrases_make_no_candidate_groups(spark, monkeypatch):
+    # made-up documents; each shares one run of five words with the one before and is unlike all others
+    chance = random.Random(5)
+    own = lambda n: " ".join(f"w{chance.randrange(10**9)}" for _ in range(n))
+    links = [own(5) for _ in range(61)]
+    texts = [f"{links[i]} {own(30)} {links[i + 1]}" for i in range(60)]
+    texts.append(texts[7] + " end")
+    sizes = []
+    tiled = similar_texts._tiled
+    monkeypatch.setattr(similar_texts, "_tiled", lambda nodes, *args: sizes.append(nodes.count()) or tiled(nodes, *args))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in similar_texts.similar_groups(table).collect()}
+    assert groups == {**{i: i for i in range(60)}, 60: 7}
+    assert sizes == [0, 2]
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (60, 60), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
