@@ -6,6 +6,7 @@ import random
 import re
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,6 +249,20 @@ def test_chance_phrases_make_no_candidate_groups(spark, monkeypatch):
     assert sizes == [0, 2]
 
 
+def test_nodes_that_meet_over_many_batches():
+    most = similar_texts._PAIRED_NODES
+    rows = [(token, node % 3, 1000 * token + node, 0) for token, size in enumerate([1, 2, 5, most, most + 1, 3 * most, 2]) for node in range(size)]
+    rows = sorted(rows + rows[:5])
+    table = pa.table(dict(zip(["token", "band", "node", "other"], map(list, zip(*rows)))))
+    for size in (1, 7, 100, len(rows)):
+        found = [row for batch in similar_texts._candidate_edges(table.to_batches(size)) for row in batch.to_pylist()]
+        pairs = {(r["a"], r["b"]) for r in found if not r["grouped"]}
+        few = [r for r in set(rows) if r[0] in (0, 1, 2, 3, 6)]
+        assert pairs == {(min(x[2], y[2]), max(x[2], y[2])) for x in few for y in few if x[0] == y[0] and x[2] != y[2] and abs(x[1] - y[1]) <= 1}
+        joined = {r[n] for r in found if r["grouped"] for n in "ab"}
+        assert joined == {r[2] for r in rows if r[0] in (4, 5)}
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51), (60, 60), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
