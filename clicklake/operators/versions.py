@@ -19,18 +19,17 @@ def _order(order: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Keep the newest whole row per key, newest meaning the greatest ``order``.
+def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the newest whole row per key, newest meaning the greatest ``order`` (columns of ``df``).
 
-    ``order`` should be a total order on the rows of one key (include the
-    payload last when ties are possible) so the result is deterministic.
+    Rows that tie in ``order`` are told apart by their other columns, so the
+    result is deterministic. Each row travels once, with its order in front: a
+    raw message that takes part in the order is not sent a second time.
     Output columns keep the input's order.
     """
-    payload = [c for c in df.columns if c not in keys]
-    picked = (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*payload), _order(order)).alias("_row"))
-    )
+    order = [c for c in order if c not in keys]
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*[F.col(k) if k in keys else F.col(f"_row.{k}").alias(k) for k in df.columns])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clicklake import jobs
+from clicklake.operators.versions import latest_version
 from clicklake.plans.layers import Layers
 
 
@@ -45,3 +46,10 @@ def test_json_is_parsed_once_per_message(layers):
 def test_landing_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.staged_row_total(spark, small_dir))
     assert "raw" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+
+
+def test_newest_row_is_the_same_in_any_order_of_arrival(spark):
+    rows = [("k", 1, "x", "first"), ("k", 1, "x", "second"), ("k", 0, "y", "third")]
+    for arrived in (rows, rows[::-1]):
+        table = spark.createDataFrame(arrived, "id string, version int, raw string, value string").coalesce(1)
+        assert [tuple(r) for r in latest_version(table, ["id"], ["version", "raw"]).collect()] == [("k", 1, "x", "second")]
