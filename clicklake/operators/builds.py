@@ -14,14 +14,20 @@ DIFFERENCES_TABLE = "build_differences"
 
 
 def compared(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Both builds side by side: key, ``old`` and ``new`` row (NULL where a build lacks the key).
+    """One row per key of either build: whether it is ``in_old`` and ``in_new``, and what changed.
 
-    Written once, because the summary and the differences both read it. Keys must
-    be unique and not null; both builds have the same columns.
+    The key and its ``old`` and ``new`` row are kept only where the two rows differ, NULL
+    elsewhere, so what is written grows with the changes. Written once, because
+    the summary and the differences both read it. Keys must be unique and not
+    null; both builds have the same columns.
     """
     values = [c for c in old.columns if c not in key]
     left, right = (df.select(*key, F.struct(*values).alias(name)) for df, name in ((old, "old"), (new, "new")))
-    return checkpointed(left.join(right, list(key), "full_outer"))
+    changed = F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))
+    return checkpointed(left.join(right, list(key), "full_outer").select(
+        *[F.when(changed, F.col(c)).alias(c) for c in (*key, "old", "new")],
+        F.col("old").isNotNull().alias("in_old"), F.col("new").isNotNull().alias("in_new"),
+    ))
 
 
 def summary(pairs: DataFrame, table: str) -> DataFrame:
@@ -32,14 +38,14 @@ def summary(pairs: DataFrame, table: str) -> DataFrame:
     All columns are counted in one pass.
     """
     first = pairs.columns[0]
-    both = F.col("old").isNotNull() & F.col("new").isNotNull()
     counts = [
-        F.count_if(F.col("new").isNull()).alias("only_old"), F.count_if(F.col("old").isNull()).alias("only_new"), F.count_if(both).alias("in_both")
+        F.count_if(~F.col("in_new")).alias("only_old"), F.count_if(~F.col("in_old")).alias("only_new"),
+        F.count_if(F.col("in_old") & F.col("in_new")).alias("in_both"),
     ]
     columns = pairs.schema["old"].dataType.names
     for i, name in enumerate(columns):
         was, now = F.col("old")[name], F.col("new")[name]
-        changed = both & ~was.eqNullSafe(now)
+        changed = ~was.eqNullSafe(now)
         counts.append(F.struct(
             F.lit(name).alias("column_name"), F.count_if(changed).alias("changed"), F.count_if(changed & now.isNull()).alias("emptied"),
             F.count_if(changed & was.isNull()).alias("filled"), F.min(F.when(changed, F.col(first))).alias("example"),
@@ -50,13 +56,13 @@ def summary(pairs: DataFrame, table: str) -> DataFrame:
 
 def differences(pairs: DataFrame, table: str) -> DataFrame:
     """Every changed value: table_name, the key as JSON, column_name, old_value and new_value as text."""
-    key = [c for c in pairs.columns if c not in ("old", "new")]
+    key = [c for c in pairs.columns if c not in ("old", "new", "in_old", "in_new")]
     shown = lambda side, name: F.to_json(F.struct(F.col(side)[name].alias("value"))).alias(f"{side}_value")
     changed = [
         F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), F.struct(F.lit(name).alias("column_name"), shown("old", name), shown("new", name)))
         for name in pairs.schema["old"].dataType.names
     ]
-    rows = pairs.where("old is not null and new is not null")
+    rows = pairs.where("old is not null")
     return rows.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*key)).alias("key"), F.inline(F.array_compact(F.array(*changed))))
 
 

@@ -110,6 +110,8 @@ def test_builds_are_compared_by_key_and_column(spark):
     assert rows(compare(old, new).collect()) == rows([("t", "a", 1, 2, 3, 2, 1, 1, "2"), ("t", "tags", 1, 2, 3, 1, 0, 0, "2")])
     assert store.read(builds.DIFFERENCES_TABLE).count() == 3
     assert rows(compare(new, old).collect()) == rows([("t", "a", 2, 1, 3, 2, 1, 1, "2"), ("t", "tags", 2, 1, 3, 1, 0, 0, "2")])
+    stored = builds.compared(old, new, ["id", "month"])
+    assert stored.count() == 6 and [r["id"] for r in stored.where("id is not null or old is not null or new is not null").orderBy("id").collect()] == ["2", "3"]
     same = compare(old, old)
     assert builds.are_equal(same) and not builds.are_equal(compare(old, new))
     assert store.read(builds.DIFFERENCES_TABLE).count() == 3
