@@ -1,24 +1,21 @@
 """Deduplication and versioning.
 
-All three operators are grouped aggregations rather than windows: Spark
+Operators on landed messages are grouped aggregations rather than windows: Spark
 aggregates each input partition before the shuffle (partial aggregation), so
 a key that carries a large share of the rows, such as a crawler's visit,
 still reaches the reducer as one pre-reduced row per map task instead of
-piling every row into one task.
+piling every row into one task. :func:`snapshot` reads typed tables, where a key
+has one row a month, and is a window: each row travels once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order(order: Sequence[str | Column]) -> Column:
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-
-
 def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the newest whole row per key, newest meaning the greatest ``order`` (columns of ``df``).
 
@@ -36,7 +33,7 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def snapshot(
     df: DataFrame,
     key: str,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     value_columns: Sequence[str],
     row_columns: Sequence[str] = (),
 ) -> DataFrame:
@@ -44,12 +41,13 @@ def snapshot(
 
     Each of ``value_columns`` takes the value of the newest row where it is not
     NULL (NULL when it never is); each of ``row_columns`` is taken from the
-    newest row as it is.
+    newest row as it is. Meant for few rows per key: all of them meet in one task.
     """
-    version = _order(order)
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), version)).alias(c) for c in value_columns]
-    aggs += [F.max_by(F.col(c), version).alias(c) for c in row_columns]
-    return df.groupBy(key).agg(*aggs)
+    versions = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
+    whole = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    newest = [F.first(c, ignorenulls=True).over(whole).alias(c) for c in value_columns]
+    rows = df.select(key, *newest, *row_columns, F.row_number().over(versions).alias("_version"))
+    return rows.where("_version = 1").drop("_version")
 
 
 def drop_redelivered(stacked: DataFrame) -> DataFrame:

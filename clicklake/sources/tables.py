@@ -139,9 +139,9 @@ class TableStore:
                 df = df.sortWithinPartitions(*sort_by)
             # an empty partitioned folder would have no file to tell its columns
             if part and not df.isEmpty():
-                df.withColumn(_PART, F.col(part).cast("string")).sortWithinPartitions(_PART).write.partitionBy(_PART).parquet(path)
+                df.withColumn(_PART, F.col(part).cast("string")).sortWithinPartitions(_PART).write.partitionBy(_PART).parquet(path, compression="zstd")
             else:
-                df.write.parquet(path)
+                df.write.parquet(path, compression="zstd")
             if kind == _CHANGE and len(self._state(table)) > self.fold_after:
                 self.fold(table)
         return self.read(table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clicklake import jobs
-from clicklake.operators.versions import latest_version
+from clicklake.operators.versions import latest_version, snapshot
 from clicklake.plans.layers import Layers
 
 
@@ -53,3 +53,12 @@ def test_newest_row_is_the_same_in_any_order_of_arrival(spark):
     for arrived in (rows, rows[::-1]):
         table = spark.createDataFrame(arrived, "id string, version int, raw string, value string").coalesce(1)
         assert [tuple(r) for r in latest_version(table, ["id"], ["version", "raw"]).collect()] == [("k", 1, "x", "second")]
+
+
+def test_snapshot_sends_each_row_once(spark):
+    kind = "id string, version int, a string, b string, tags array<string>"
+    table = spark.createDataFrame([("k", 1, "old", "kept", ["t"]), ("k", 2, "new", None, None), ("k", None, "oldest", "x", []), ("n", 1, None, "", [])], kind)
+    found = snapshot(table, "id", ["version"], ["a", "b"], ["tags"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_" not in plan
+    assert sorted(tuple(r) for r in found.collect()) == [("k", "new", "kept", None), ("n", None, "", [])]
