@@ -333,8 +333,18 @@ def _search(tile: pa.Table, rule: Rule) -> pa.Table:
         sets = None
         size = tile.column("size").to_numpy()
         bitmaps = [np.frombuffer(raw, np.uint64) for raw in tile.column("signature").to_pylist()]
-    edges = spanning_edges(size, Signatures(size, bitmaps), rule, sets)
-    return pa.table({"a": pa.array([nodes[i] for i, _ in edges], pa.int64()), "b": pa.array([nodes[j] for _, j in edges], pa.int64())})
+    least: dict[int, int] = {}  # of each joined node, the smallest that this tile joins it to
+    joined: dict[int, list[int]] = {}
+    for i, j in spanning_edges(size, Signatures(size, bitmaps), rule, sets):
+        joined.setdefault(i, []).append(j)
+    for i in joined:
+        if i in least:
+            continue
+        group = [i]
+        for k in group:
+            group += joined.get(k, [])
+        least |= dict.fromkeys(group, min(nodes[k] for k in group))
+    return pa.table({"a": pa.array([nodes[i] for i in least], pa.int64()), "b": pa.array(list(least.values()), pa.int64())})
 
 
 def _tiled(nodes: DataFrame, weight: Column, most: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicklake.llm import exact_copies, fingerprints, passages, similar_texts
+from clicklake.llm import components, exact_copies, fingerprints, passages, similar_texts
 from clicklake.llm.components import connected_components
 
 LOWEST = -(2**63)
@@ -269,6 +269,19 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(31)}, 50: 50, 51: 50}
 
 
+def test_rounds_plan_few_shuffles(spark, monkeypatch):
+    planned = []
+    stored = components.stored
+
+    def counted(table, name):
+        planned.append(table._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return stored(table, name)
+
+    monkeypatch.setattr(components, "stored", counted)
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long"))
+    assert len(planned) > 2 and max(planned) <= 8  # shuffles, for each of which Spark's driver keeps a thread
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_copies.with_copies(none).count() == 0
