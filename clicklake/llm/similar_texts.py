@@ -43,6 +43,7 @@ _LEAST_OUTLINE_BITS = 256
 _PAIRED_NODES = 64
 _TILE_NODES = 4096
 _TILE_SHINGLES = 2_000_000
+_KEY_BITS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -358,6 +359,19 @@ def _tiled(nodes: DataFrame, weight: Column, most: int) -> DataFrame:
     return placed.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "tile", "other")
 
 
+def _perhaps_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key (a hash, long) ``wanted`` has, and a few others; keeps most other rows out of a join's shuffle.
+
+    Keys are looked up in a broadcast bitmap of fixed size (4 MB), whatever the input.
+    """
+    place = F.pmod(F.col(key), F.lit(_KEY_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return found.where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Each document's shingle count and group, for documents (doc_id, text).
 
@@ -394,8 +408,8 @@ def similar_groups(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     near = _tiled(nodes.join(candidates, "node").select("node", "component", "size", "signature"), F.lit(1), _TILE_NODES)
     possible = connected_components(near.groupBy(pair).applyInArrow(search, "a long, b long").union(linked))
 
-    closer = _tiled(nodes.drop("signature").join(possible, "node"), F.col("size"), _TILE_SHINGLES)
-    full = closer.join(texts, ["doc", "text_key"]).select(*pair, "node", "text")
+    closer = stored(_tiled(nodes.drop("signature").join(possible, "node"), F.col("size"), _TILE_SHINGLES), "possible-groups")
+    full = closer.join(_perhaps_in(texts, closer, "text_key"), ["doc", "text_key"]).select(*pair, "node", "text")
     links = full.groupBy(pair).applyInArrow(search, "a long, b long")
 
     members = members.drop("signature")

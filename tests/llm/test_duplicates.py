@@ -282,6 +282,13 @@ def test_rounds_plan_few_shuffles(spark, monkeypatch):
     assert len(planned) > 2 and max(planned) <= 8  # shuffles, for each of which Spark's driver keeps a thread
 
 
+def test_only_texts_of_possible_groups_are_shuffled(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("text_key"))
+    wanted = rows.where("id % 100 = 0")
+    kept = {r["id"] for r in similar_texts._perhaps_in(rows, wanted, "text_key").collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 250
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_copies.with_copies(none).count() == 0
