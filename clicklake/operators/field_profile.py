@@ -24,17 +24,22 @@ def message_fields(raw: Column) -> Column:
     As in :mod:`clicklake.functions.json_fields`, the text is parsed in front of a
     known last element, which tells a lone object from one with text behind it.
     """
-    both = F.from_json(F.concat(F.lit("["), raw, F.lit(',{"\\u0001end":1}]')), "array<map<string, variant>>", JSON_OPTIONS)
-    first, last = F.map_keys(F.get(both, 0)), F.map_keys(F.get(both, 1))
-    whole = (F.size(both) == 2) & ~F.array_contains(first, _END) & F.array_contains(last, _END)
-    fields = F.map_entries(F.get(both, 0))
-    return F.when(whole, F.filter(fields, lambda field, i: F.array_position(first, field["key"]) == i + 1))
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(',{"\\u0001end":1}]')), "array<map<string, variant>>", JSON_OPTIONS)
 
+    def fields_of(both: Column) -> Column:
+        first, last = F.map_keys(F.get(both, 0)), F.map_keys(F.get(both, 1))
+        whole = (F.size(both) == 2) & ~F.array_contains(first, _END) & F.array_contains(last, _END)
+        fields = F.map_entries(F.get(both, 0))
+        return F.when(whole, F.filter(fields, lambda field, i: F.array_position(first, field["key"]) == i + 1))
 
-def _json_type(value: Column) -> Column:
-    name = F.schema_of_variant(value)
+    # as the argument of a function the parsed text is computed once, not at every use
+    return F.get(F.transform(F.array(parsed), fields_of), 0)
+
+
+def _json_type(name: Column) -> Column:
+    """The kind of a value from its type name, which is NULL for a missing value."""
     return (
-        F.when(value.isNull() | (name == "VOID"), "null")
+        F.when(name.isNull() | (name == "VOID"), "null")
         .when(name == "STRING", "text")
         .when(name == "BOOLEAN", "boolean")
         .when(name.startswith("OBJECT") | name.startswith("ARRAY"), "nested")
@@ -51,10 +56,12 @@ def field_profile(landing: Mapping[str, DataFrame]) -> DataFrame:
     rows = stacked([table.select(F.lit(feed).alias("feed"), message_fields(F.col("raw")).alias("fields")) for feed, table in landing.items()])
     # One more entry without a key stands for the message itself.
     message = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
-    entries = rows.where("fields is not null").select("feed", F.explode(F.concat(message, "fields")).alias("entry"))
-    kind = _json_type(F.col("entry.value"))
-    text = F.when(kind == "text", F.try_variant_get("entry.value", "$", "string"))
-    counted = entries.select("feed", F.col("entry.key").alias("field"), kind.alias("kind"), text.alias("text")).groupBy("feed", "field", "kind", "text").count()
+    # The outer form keeps filters behind it, so no message is parsed a second time for them.
+    entries = rows.select("feed", F.explode_outer(F.concat(message, "fields")).alias("entry")).where("entry is not null")
+    values = entries.select("feed", F.col("entry.key").alias("field"), F.col("entry.value").alias("value"), F.schema_of_variant("entry.value").alias("type"))
+    kinds = values.select("feed", "field", "value", _json_type(F.col("type")).alias("kind"))
+    text = F.when(F.col("kind") == "text", F.try_variant_get("value", "$", "string"))
+    counted = kinds.select("feed", "field", "kind", text.alias("text")).groupBy("feed", "field", "kind", "text").count()
 
     def number(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

@@ -68,6 +68,12 @@ def test_profile_of_odd_messages(spark):
     assert _profile({"geo": repeated.limit(0)}) == {}
 
 
+def test_profile_parses_each_message_once(spark, small_dir):
+    landing = read_all_landing(spark, small_dir)
+    plan = field_profile(landing)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == len(landing)
+
+
 def test_scheduler_series(spark, small_dir, small_duck):
     assert_same(scheduler_series(read_table(spark, small_dir, "statsd_lines")), small_duck, SCHEDULER_SERIES_SQL)
 
