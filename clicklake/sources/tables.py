@@ -137,9 +137,13 @@ class TableStore:
             path = f"{self.location(table)}/{number:09d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
             if sort_by:
                 df = df.sortWithinPartitions(*sort_by)
-            # an empty partitioned folder would have no file to tell its columns
-            if part and not df.isEmpty():
-                df.withColumn(_PART, F.col(part).cast("string")).sortWithinPartitions(_PART).write.partitionBy(_PART).parquet(path, compression="zstd")
+            if part:
+                # Without rows a partitioned folder has no file to tell its columns, so one
+                # without rows comes first. Only the second write marks the folder as complete.
+                columns = self.spark.createDataFrame([], df.schema).coalesce(1)
+                columns.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+                parts = df.withColumn(_PART, F.col(part).cast("string")).sortWithinPartitions(_PART)
+                parts.write.mode("append").partitionBy(_PART).parquet(path, compression="zstd")
             else:
                 df.write.parquet(path, compression="zstd")
             if kind == _CHANGE and len(self._state(table)) > self.fold_after:

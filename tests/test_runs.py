@@ -109,6 +109,21 @@ def test_materialize_replaces_only_requested_days(spark, landing, small_duck):
     assert rows(stored.collect()) == rows(marts.daily_traffic(enriched).collect())
 
 
+def test_partitioned_table_is_computed_once(spark):
+    store, computed = TableStore(spark, _folder("parts")), spark.sparkContext.accumulator(0)
+
+    def seen(n):
+        computed.add(1)
+        return n
+
+    numbers = spark.range(10, numPartitions=2).select(F.udf(seen, "bigint")("id").alias("n"))
+    days = numbers.groupBy((F.col("n") % 3).alias("day")).agg(F.count("*").alias("rows"))
+    assert sorted(tuple(r) for r in store.write(days, "days", partition_by="day").collect()) == [(0, 4), (1, 3), (2, 3)]
+    assert computed.value == 10
+    none = store.write(days.limit(0), "none", partition_by="day")
+    assert none.columns == ["day", "rows"] and none.count() == 0
+
+
 def test_feed_lines_round_trip(spark, landing):
     folder = _folder("lines")
     raw = landing["geo"]
