@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,17 +56,14 @@ class BatchRun:
 
 def write_typed_layer_feed(store: TableStore, landing: DataFrame, spec: typed.FeedSpec,
                            blank_as_null: bool = False) -> list[tuple[str, str]]:
-    """Parse one feed once and write its typed table (sorted by month and key) and its error table.
+    """Parse one feed and write its typed table (sorted by month and key) and its error table.
 
-    The parsed rows are persisted between the two writes so each message is
-    parsed once; a lost cached block is recomputed from the landing table.
+    Each write parses the fields that it needs: the error table only those with a
+    tag. That takes less time than keeping all parsed rows for the second write.
     """
-    parsed = typed.parse_feed(landing, spec, blank_as_null).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(typed.typed_rows(parsed, spec), spec.typed_table, ["part_month", spec.key])
-        store.write(typed.quarantine(parsed), spec.errors_table)
-    finally:
-        parsed.unpersist()
+    parsed = typed.parse_feed(landing, spec, blank_as_null)
+    store.write(typed.typed_rows(parsed, spec), spec.typed_table, ["part_month", spec.key])
+    store.write(typed.quarantine(parsed), spec.errors_table)
     return [("ods", spec.typed_table), ("ods", spec.errors_table)]
 
 

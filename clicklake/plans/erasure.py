@@ -22,8 +22,9 @@ from clicklake.plans import batch
 from clicklake.sources.landing import FEEDS, LANDING_COLUMNS, LANDING_TABLES, read_all_landing, table_path
 from clicklake.sources.tables import TableStore
 
-# An id at every place of a text where one starts, also where ids overlap.
-_ID_ANYWHERE = r"(?=([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}))"
+# An id at every place of a text where one starts, also where ids overlap. Each is
+# found by its first dash, so the other characters of the text are only skipped.
+_ID_ANYWHERE = r"-(?<=(?=([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})).{9})"
 
 
 def _fields(landing: DataFrame, *names: str) -> DataFrame:
@@ -42,20 +43,21 @@ def erased_ids(landing: Mapping[str, DataFrame], users: DataFrame) -> DataFrame:
 
 
 def _ids_in(raw: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(raw), F.lit(_ID_ANYWHERE), F.lit(1))))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(raw), F.lit(_ID_ANYWHERE), F.lit(1))))
 
 
 def remaining(landing: DataFrame, ids: DataFrame) -> DataFrame:
     """Landing rows whose text holds none of the ids, in any letter case; all columns unchanged.
 
     Rows are judged by the set of ids they hold, so the join carries ids, not
-    messages, on the erased side, and messages without any id are not shuffled.
+    messages, on the erased side. A message without any id gets a key of its own, so
+    such messages do not gather in one task.
     """
-    rows = landing.select(*LANDING_COLUMNS, _ids_in(F.col("raw")).alias("ids"))
-    sets = rows.select("ids").distinct().select("ids", F.explode("ids").alias("id"))
+    found = landing.select(*LANDING_COLUMNS, _ids_in(F.col("raw")).alias("ids"))
+    sets = found.select("ids").distinct().select("ids", F.explode_outer("ids").alias("id"))
     erased = sets.join(ids, "id", "left_semi").select("ids").distinct()
-    with_ids = rows.where(F.size("ids") > 0).join(erased, "ids", "left_anti")
-    return with_ids.select(*LANDING_COLUMNS).union(rows.where(F.size("ids") <= 0).select(*LANDING_COLUMNS))
+    rows = found.select(*LANDING_COLUMNS, F.when(F.size("ids") > 0, F.col("ids")).otherwise(F.array(F.md5("raw"))).alias("ids"))
+    return rows.join(erased, "ids", "left_anti").select(*LANDING_COLUMNS)
 
 
 def _rows_before(landing: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,10 +87,12 @@ def erase_users(spark: SparkSession, landing: Mapping[str, DataFrame], users: Da
     Returns one row per table: layer, table_name, rows_before and rows_after.
     Erasing the same users again removes nothing more.
     """
-    ids = erased_ids(landing, users).persist()  # never written: a stored list would remember the users
+    users = users.distinct().persist()  # neither is written: a stored list would remember the users
+    ids = erased_ids(landing, users).persist()
     for feed in FEEDS:
         remaining(landing[feed], ids).write.parquet(table_path(target, LANDING_TABLES[feed]))
     ids.unpersist()
+    users.unpersist()
     kept = read_all_landing(spark, target)
     store = TableStore(spark, target)
     written = batch.write_typed_layer(store, kept) + batch.write_entity_layer(store, as_of)

@@ -73,6 +73,13 @@ def test_ids_are_found_anywhere_in_a_message(spark):
     assert sorted(r["raw"] for r in left.collect()) == ["", other, "no id"]
 
 
+def test_remaining_messages_are_read_once(spark, small_dir):
+    browser = read_all_landing(spark, small_dir)["browser"]
+    left = erasure.remaining(browser, spark.createDataFrame([("",)], "id string"))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("kafka_topic") and plan.count("Relation [") == 2     # the messages, and the ids they hold
+
+
 def test_users(spark, odd_dir, odd_duck, small_dir, small_duck):
     for folder, duck in ((odd_dir, odd_duck), (small_dir, small_duck)):
         layers = Layers.from_folder(spark, folder)
