@@ -73,6 +73,12 @@ def test_ids_are_found_anywhere_in_a_message(spark):
     assert sorted(r["raw"] for r in left.collect()) == ["", other, "no id"]
 
 
+def test_messages_without_text_remain(spark):
+    landing = spark.createDataFrame([(None, "", -1, n, None, None) for n in range(2)], LANDING_SCHEMA)
+    left = erasure.remaining(landing, spark.createDataFrame([("0a0a0a0a-1111-4111-8111-aaaaaaaaaaaa",)], "id string"))
+    assert left.count() == 2
+
+
 def test_remaining_messages_are_read_once(spark, small_dir):
     browser = read_all_landing(spark, small_dir)["browser"]
     left = erasure.remaining(browser, spark.createDataFrame([("",)], "id string"))
